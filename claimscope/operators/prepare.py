@@ -89,7 +89,7 @@ def cap_amounts(cl: DataFrame, terms: DataFrame) -> DataFrame:
             "loaded_at",
             "policy_type",
             "claim_amount",
-            F.when(F.col("_cap").isNull(), F.col("claim_amount"))
+            F.when(F.col("_cap").isNull() | F.col("claim_amount").isNull(), F.col("claim_amount"))
             .otherwise(F.least("claim_amount", "_cap"))
             .alias("capped_amount"),
         )

@@ -21,6 +21,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a set of outputs under ``folder`` was finished by ``mark_complete``."""
     return path_exists(spark, f"{folder}/{COMPLETE_MARKER}/_SUCCESS")
