@@ -37,7 +37,12 @@ def latest_intake(valid: DataFrame) -> DataFrame:
 def merge_intake(current: DataFrame, valid: DataFrame) -> DataFrame:
     """Upsert: a claim with an intake row takes its 21 columns from it (and no
     load time yet); other claims keep their current row. The label always
-    comes from the current claim."""
+    comes from the current claim.
+
+    ``valid`` should be a stored or materialized table of validated rows (as
+    the ingest job writes), not the lazy parse: planning the parse's wide
+    validation expressions together with this join is needlessly costly.
+    """
     incoming = latest_intake(valid).select(*[F.col(c).alias(f"_i_{c}") for c in CLAIM_COLUMNS])
     joined = current.join(incoming, current["claim_id"] == incoming["_i_claim_id"], "full_outer")
     has_intake = F.col("_i_claim_id").isNotNull()

@@ -37,49 +37,54 @@ def _clean(field: Column) -> Column:
     return F.when(cleaned != "", cleaned)
 
 
-def _typed(name: str, dtype: T.DataType, text: Column) -> tuple[Column, Column]:
-    """(typed value, whether the text is acceptable for the column)."""
+def _typed(dtype: T.DataType, text: Column) -> Column:
     if isinstance(dtype, T.IntegerType):
-        value = text.try_cast("int")
-        ok = text.isNull() | (text.rlike(INTEGER_TEXT) & value.isNotNull())
-    elif isinstance(dtype, T.DoubleType):
-        value = text.try_cast("double")
-        ok = text.isNull() | (text.rlike(DECIMAL_TEXT) & value.isNotNull())
-    elif isinstance(dtype, T.DateType):
-        value = F.try_to_date(text, "yyyy-MM-dd")
-        ok = text.isNotNull() & text.rlike(DATE_TEXT) & value.isNotNull()
-    else:
-        value, ok = text, F.lit(True)
-    return value, ok
+        return text.try_cast("int")
+    if isinstance(dtype, T.DoubleType):
+        return text.try_cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.try_to_date(text, "yyyy-MM-dd")
+    return text
+
+
+def _acceptable(dtype: T.DataType, text: Column, value: Column) -> Column:
+    """Whether a field's text is acceptable for its column: NULL or a plain
+    number for numeric columns, a real yyyy-MM-dd date for the claim date."""
+    if isinstance(dtype, T.IntegerType):
+        return text.isNull() | (text.rlike(INTEGER_TEXT) & value.isNotNull())
+    if isinstance(dtype, T.DoubleType):
+        return text.isNull() | (text.rlike(DECIMAL_TEXT) & value.isNotNull())
+    return text.isNotNull() & text.rlike(DATE_TEXT) & value.isNotNull()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every non-header, non-empty line with its typed fields, ``valid`` flag
-    and the first failed check as ``reason`` (NULL when valid)."""
+    """Every non-header, non-empty line with its typed fields and the first
+    failed check as ``reason`` (NULL when the line is valid).
+
+    Built as a few narrow projections that refer to earlier columns by name,
+    so every expression stays small.
+    """
     line = F.regexp_replace(F.col("line"), "\r$", "")
     body = lines.filter(F.col("line_no") > 1).withColumn("_text", line).filter(F.col("_text") != "")
     body = body.withColumn("_fields", F.transform(F.split(F.col("_text"), FIELD_SPLIT, -1), _clean))
-    body = body.select("file_name", "line_no", "line", F.size("_fields").alias("_n"),
-                       *[F.get(F.col("_fields"), i).alias(f"_t_{n}") for i, (n, _) in enumerate(CLAIM_FIELDS)])
-    values, checks = {}, []
-    for name, dtype in CLAIM_FIELDS:
-        value, ok = _typed(name, dtype, F.col(f"_t_{name}"))
-        values[name] = value.cast(dtype)
-        if not isinstance(dtype, T.StringType):
-            checks.append((ok, f"bad {name}"))
+    texts = body.select(
+        "file_name", "line_no", "line", F.size("_fields").alias("_n"),
+        *[F.get(F.col("_fields"), i).alias(f"_t_{n}") for i, (n, _) in enumerate(CLAIM_FIELDS)],
+    )
+    typed = texts.select("*", *[_typed(t, F.col(f"_t_{n}")).cast(t).alias(n) for n, t in CLAIM_FIELDS])
+    checked_fields = [(n, t) for n, t in CLAIM_FIELDS if not isinstance(t, T.StringType)]
+    checked = typed.select(
+        "*", *[_acceptable(t, F.col(f"_t_{n}"), F.col(n)).alias(f"_ok_{n}") for n, t in checked_fields]
+    )
     reason = (
         F.when(F.col("_n") != len(CLAIM_FIELDS), F.concat(F.lit("expected 21 fields, got "), F.col("_n").cast("string")))
         .when(F.col("_t_claim_id").isNull(), F.lit("missing claim_id"))
         .when(~F.coalesce(F.col("_t_policy_type").isin(POLICY_TYPES), F.lit(False)), F.lit("bad policy_type"))
     )
-    for ok, label in checks:
-        reason = reason.when(~ok, F.lit(label))
-    reason = reason.when(F.coalesce(values["claim_amount"] < 0, F.lit(False)), F.lit("negative claim_amount"))
-    return body.select(
-        "file_name", "line_no", "line",
-        *[values[n].alias(n) for n, _ in CLAIM_FIELDS],
-        reason.alias("reason"),
-    )
+    for n, _ in checked_fields:
+        reason = reason.when(~F.col(f"_ok_{n}"), F.lit(f"bad {n}"))
+    reason = reason.when(F.coalesce(F.col("claim_amount") < 0, F.lit(False)), F.lit("negative claim_amount"))
+    return checked.select("file_name", "line_no", "line", *[n for n, _ in CLAIM_FIELDS], reason.alias("reason"))
 
 
 def valid_claims(parsed: DataFrame) -> DataFrame:
