@@ -83,6 +83,9 @@ def fit_models(spark: SparkSession, cur: DataFrame, use_labels: bool = True,
     Returns the models, the persisted standardized features of ``cur`` (with
     is_fraud carried along) and the stratified split (or None)."""
     carry = ("is_fraud",) if "is_fraud" in cur.columns else ()
+    # The current claims feed the vocabularies, the amount quantile, the
+    # features and the split: compute them once.
+    cur = sinks.materialize(cur)
     z, vocab, threshold, scaling = model_features(cur, carry=carry)
     z = sinks.materialize(z)
     forest = iso.fit_isolation_forest(z, feat.FEATURES, trees=trees, sample=sample, seed=seed)
