@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimscope.functions.quantiles import exact_quantile
+
 # Categorical claim columns numbered by their sorted distinct values.
 CATEGORY_COLUMNS = ["policy_type", "claim_type", "claim_status", "province"]
 
@@ -130,11 +132,10 @@ def risk_composite(cl: DataFrame) -> DataFrame:
     return cl.select(*KEYS, risk_composite_col().alias("risk_composite"))
 
 
-def amount_threshold(cl: DataFrame, quantile: float = HIGH_AMOUNT_QUANTILE) -> Column:
-    """Exact, linearly interpolated quantile of all non-null amounts, as a
-    scalar subquery. Spark's exact ``percentile`` keeps one counter per distinct
-    amount, which stays small for money with two decimals."""
-    return cl.agg(F.percentile("claim_amount", quantile)).scalar()
+def amount_threshold(cl: DataFrame, quantile: float = HIGH_AMOUNT_QUANTILE) -> float | None:
+    """Exact, linearly interpolated quantile of all non-null amounts, found by
+    distributed refinement (see ``functions.quantiles``)."""
+    return exact_quantile(cl, "claim_amount", quantile)
 
 
 def approx_amount_threshold(cl: DataFrame, quantile: float = HIGH_AMOUNT_QUANTILE, accuracy: int = 10_000) -> Column:
@@ -149,7 +150,7 @@ def _flag_above(threshold: Column) -> Column:
 
 def high_amount_flag(cl: DataFrame, quantile: float = HIGH_AMOUNT_QUANTILE) -> DataFrame:
     """1 when the amount is strictly above the batch's exact ``quantile``."""
-    t = amount_threshold(cl, quantile)
+    t = F.lit(amount_threshold(cl, quantile)).cast("double")
     return cl.select(*KEYS, "claim_amount", _flag_above(t).alias("high_amount_flag"))
 
 
@@ -172,7 +173,9 @@ def feature_matrix(cl: DataFrame, vocab: dict[str, list[str]] | None = None,
     ``vocab`` and ``threshold`` default to values fitted on ``cl`` itself.
     """
     vocab = vocab or fit_vocabularies(cl)
-    t = amount_threshold(cl) if threshold is None else (F.lit(threshold) if isinstance(threshold, float) else threshold)
+    if threshold is None:
+        threshold = amount_threshold(cl)
+    t = threshold if isinstance(threshold, Column) else F.lit(threshold).cast("double")
     derived = {
         "risk_composite": risk_composite_col(),
         "amount_per_processing_day": amount_per_processing_day(),

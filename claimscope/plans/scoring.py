@@ -68,8 +68,7 @@ def model_features(cur: DataFrame, vocab=None, threshold=None, scaling=None, uns
     """Standardized model features of ``cur``, fitting whatever is not given."""
     vocab = vocab or feat.fit_vocabularies(cur)
     if threshold is None:
-        value = cur.agg(F.percentile("claim_amount", feat.HIGH_AMOUNT_QUANTILE)).first()[0]
-        threshold = None if value is None else float(value)
+        threshold = feat.amount_threshold(cur)
     t = F.lit(threshold).cast("double")
     fm = feat.feature_matrix(cur, vocab, t, carry=carry, unseen=unseen)
     scaling = scaling or feat.fit_scaling(fm)

@@ -10,9 +10,9 @@ never lost or counted twice.
   late rows (loaded long after their claim date) update their own month.
 * ``stream_monthly_fraud_trend``: claim rows joined to the stored scores (a
   stream-static join), then the same monthly aggregation of risk fields.
-* ``stream_current_claims``: an upsert of each micro-batch's newest version of
-  every claim into the current-claims table; an older version arriving later
-  never replaces a newer one.
+* ``stream_current_claims``: each micro-batch appends its newest version of
+  every claim to the current-claims table, and readers take the latest version
+  per claim; an older version arriving later never replaces a newer one.
 """
 
 from __future__ import annotations
@@ -121,21 +121,38 @@ def stream_monthly_fraud_trend(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.read_latest(spark, base, spark.createDataFrame([], MONTHLY_FRAUD_SCHEMA).schema).orderBy("month")
 
 
-def upsert_current(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """The newest version of every claim across the stored table and a batch."""
-    return prepare.dedupe_claims(current.select(*CLAIMS_MASTER_COLUMNS).unionByName(batch.select(*CLAIMS_MASTER_COLUMNS)))
-
-
 def stream_current_claims(spark: SparkSession, path: str) -> DataFrame:
-    """Keep the current-claims table up to date from the claim stream; returns
-    the latest committed version of the table."""
+    """Keep the current-claims table up to date from the claim stream and
+    return its current rows.
+
+    Each micro-batch appends only its own newest version of every claim it
+    carries, as the partition ``batch_id=<n>`` (a replayed batch overwrites
+    the same partition), so a batch costs its own size, not the table's.
+    Reading the table takes the latest ``loaded_at`` per claim across all
+    batches, so an older version arriving later never wins and exact repeats
+    change nothing. ``compact_current_claims`` folds the batches into one.
+    """
     folder = job_dir(spark, "stream_current_claims", path)
-    base = f"{folder}/current_claims"
+    table = f"{folder}/current_claims"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        prepare.dedupe_claims(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    _run(claim_stream(spark, path).writeStream.foreachBatch(append), f"{folder}/checkpoint")
+    return read_current_claims(spark, table)
+
+
+def read_current_claims(spark: SparkSession, table: str) -> DataFrame:
+    """Current rows of a current-claims table written by the stream."""
+    if not sinks.path_exists(spark, table):
+        return spark.createDataFrame([], CLAIMS_MASTER)
+    rows = spark.read.schema(CLAIMS_MASTER).option("basePath", table).parquet(table)
+    return prepare.dedupe_claims(rows.select(*CLAIMS_MASTER_COLUMNS))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        previous = snapshots.read_version(spark, base, CLAIMS_MASTER, snapshots.latest_version(spark, base, below=version))
-        snapshots.write_version(upsert_current(previous, batch), base, version)
 
-    _run(claim_stream(spark, path).writeStream.foreachBatch(merge), f"{folder}/checkpoint")
-    return snapshots.read_latest(spark, base, CLAIMS_MASTER)
+def compact_current_claims(spark: SparkSession, table: str, target: str) -> DataFrame:
+    """Write the current rows of a stream-maintained table to ``target`` as one
+    deduplicated table, for readers that should not dedupe on every read."""
+    current = read_current_claims(spark, table)
+    current.write.mode("overwrite").parquet(target)
+    return spark.read.schema(CLAIMS_MASTER).parquet(target)

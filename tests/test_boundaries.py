@@ -275,3 +275,18 @@ def test_score_summary_ignores_null_band(spark):
     assert (row.low, row.medium, row.high, row.critical, row.flagged, row.investigation) == (0, 0, 0, 1, 1, 1)
     summary_rows = {r.risk_category: r.claims for r in scoring.risk_summary(prepare.score_fields(cs)).collect()}
     assert summary_rows == {None: 1, "Critical": 1}
+
+
+def test_exact_quantile_matches_sorting_with_a_hot_value(spark):
+    import numpy as np
+
+    from claimscope.functions.quantiles import exact_quantile
+
+    rng = np.random.default_rng(5)
+    values = list(np.round(rng.lognormal(7, 1.2, 3000), 2))
+    values[:1000] = [250.0] * 1000
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "claim_amount double")
+    for q in (0.2, 0.5, 0.9):
+        got = exact_quantile(df, "claim_amount", q, probes=16, final_rows=40)
+        assert got == pytest.approx(float(np.quantile(values, q)), rel=1e-12)
+    assert exact_quantile(df.filter("claim_amount is null"), "claim_amount", 0.9) is None
