@@ -100,6 +100,41 @@ def policy_split(cl: DataFrame) -> DataFrame:
     )
 
 
+# Keys of the claim sections of the dashboard, each a grouping set of one aggregate.
+SECTION_KEYS = ["claim_type", "month", "province", "policy_type", "claim_status"]
+
+
+def section_totals(cl: DataFrame) -> DataFrame:
+    """Per-key totals of every claim section in one scan and one shuffle: a
+    grouping-sets aggregate over claim type, month, province, policy type and
+    status, plus the empty set for the portfolio figures. ``_g_<key>`` is 0 on
+    the rows grouped by that key. The result has one row per key value."""
+    keyed = cl.select(
+        "claim_type", month_key("claim_date").alias("month"), "province", "policy_type", "claim_status",
+        "claim_amount", "payout_amount", "processing_days",
+    )
+    sets = [[F.col(k)] for k in SECTION_KEYS] + [[]]
+    return keyed.groupingSets(sets, *SECTION_KEYS).agg(
+        *[F.grouping(k).alias(f"_g_{k}") for k in SECTION_KEYS],
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.rint(F.col("claim_amount") * F.lit(100.0)).cast("bigint")).alias("amount_cents"),
+        F.count("claim_amount").alias("amounts"),
+        F.sum(F.rint(F.col("payout_amount") * F.lit(100.0)).cast("bigint")).alias("payout_cents"),
+        F.sum("processing_days").alias("processing_total"),
+        F.count("processing_days").alias("processings"),
+        F.count_if(F.col("claim_status") == "Approved").alias("approved"),
+    )
+
+
+def _section(totals: DataFrame, key: str) -> DataFrame:
+    """Rows of one keyed section, NULL key left out, amount 0 when none."""
+    return totals.filter((F.col(f"_g_{key}") == 0) & F.col(key).isNotNull()).select(
+        key,
+        F.col("rows").alias("count"),
+        F.coalesce((F.col("amount_cents") / F.lit(100.0)).cast("double"), F.lit(0.0)).alias("amount"),
+    )
+
+
 def _records(df: DataFrame, order: list[str]) -> F.Column:
     """Scalar subquery: the rows of a small section as an ordered array of structs."""
     cols = df.columns
@@ -122,18 +157,50 @@ def dashboard_document(spark: SparkSession, cl: DataFrame, cu: DataFrame, fs: Da
     Sections: overview, claimsByType, monthlyTrend, riskDistribution (map),
     provinceData, highRiskClaims, featureImportance (first ``top_features``;
     empty without a fitted classifier), policySplit (map), statusDistribution (map).
-    Each section is a small aggregate evaluated as a scalar subquery, so the
-    document is assembled without joining the sections.
+
+    Claims are read once: ``section_totals`` computes every claim section and
+    the portfolio figures in a single grouping-sets aggregate, cached (one row
+    per key value; each section prunes different columns, so without the cache
+    every section would plan its own scan). Each section is then a scalar
+    subquery over that small result, over the stored scores or over the scored
+    claims, so the document is assembled without joining the sections.
     """
-    overview = portfolio_overview(cl, cu, fs, sc)
-    overview_struct = overview.select(F.struct(*overview.columns).alias("o")).scalar()
-    by_type = _records(claim_type_totals(cl), ["type"])
-    monthly = _records(recent_months(cl), ["month"])
+    totals = section_totals(cl).cache()
+    totals.count()
+    whole = totals.filter(sum(F.col(f"_g_{k}") for k in SECTION_KEYS) == len(SECTION_KEYS))
+    customers = cu.agg(F.count(F.lit(1))).scalar()
+    high_risk = fs.agg(F.count_if(F.col("risk_category").isin(HIGH_RISK_CATEGORIES))).scalar()
+    flagged_amount = sc.agg(
+        round_half_even(exact_sum_or_zero(F.when(F.col("flagged_for_review"), F.col("claim_amount"))), 2)
+    ).scalar()
+
+    def money(c: str) -> F.Column:
+        return F.coalesce((F.col(c) / F.lit(100.0)).cast("double"), F.lit(0.0))
+
+    overview = whole.select(
+        F.struct(
+            F.col("rows").alias("totalClaims"),
+            customers.alias("totalCustomers"),
+            round_half_even(money("amount_cents"), 2).alias("totalClaimAmount"),
+            round_half_even(money("payout_cents"), 2).alias("totalPayout"),
+            round_half_even(F.coalesce(F.try_divide(money("amount_cents"), F.col("amounts").cast("double")),
+                                       F.lit(0.0)), 2).alias("avgClaimAmount"),
+            round_half_even(F.coalesce(F.try_divide(F.col("processing_total").cast("double"),
+                                                    F.col("processings").cast("double")), F.lit(0.0)), 1)
+            .alias("avgProcessingDays"),
+            round_half_even(F.coalesce(pct(F.col("approved"), F.col("rows")), F.lit(0.0)), 1).alias("approvalRate"),
+            high_risk.alias("highRiskCount"),
+            flagged_amount.alias("flaggedAmount"),
+        )
+    ).scalar()
+    by_type = _records(_section(totals, "claim_type").withColumnRenamed("claim_type", "type"), ["type"])
+    latest = _section(totals, "month").orderBy(F.col("month").desc()).limit(12)
+    monthly = _records(latest, ["month"])
+    provinces = _records(_section(totals, "province"), ["province"])
+    policies = _counts_map(_section(totals, "policy_type"), "policy_type")
+    statuses = _counts_map(_section(totals, "claim_status"), "claim_status")
     risk = _counts_map(analytics.risk_distribution(fs), "risk_category")
-    provinces = _records(province_totals(cl), ["province"])
     flagged = _records(flagged_sample(sc), ["claim_id"])
-    policies = _counts_map(policy_split(cl), "policy_type")
-    statuses = _counts_map(analytics.status_distribution(cl), "claim_status")
     if importance is not None:
         top = importance.orderBy(F.col("importance").desc(), "feature").limit(top_features)
         features = _records(top.withColumn("_neg", -F.col("importance")), ["_neg", "feature"])
@@ -141,7 +208,7 @@ def dashboard_document(spark: SparkSession, cl: DataFrame, cu: DataFrame, fs: Da
     else:
         features = F.array().cast("array<struct<feature:string,importance:double>>")
     doc = F.struct(
-        overview_struct.alias("overview"),
+        overview.alias("overview"),
         by_type.alias("claimsByType"),
         monthly.alias("monthlyTrend"),
         risk.alias("riskDistribution"),
