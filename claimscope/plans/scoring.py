@@ -94,7 +94,8 @@ def fit_models(spark: SparkSession, cur: DataFrame, use_labels: bool = True,
         weights = feat.balanced_weights(split)
         classes = weights.select("is_fraud").distinct().count()
         if classes == 2:
-            train = z.drop("is_fraud").join(weights, "claim_id", "inner")
+            # The forest passes over its input several times: materialize it.
+            train = sinks.materialize(z.drop("is_fraud").join(weights, "claim_id", "inner"))
             model = clf.fit_fraud_classifier(train, feat.FEATURES, seed=seed)
     return ScoringModels(vocab, threshold, scaling, forest, model), z, split
 
