@@ -126,12 +126,11 @@ def settle_claims(cl: DataFrame, cu: DataFrame, terms: DataFrame,
     )
 
 
-def date_dimension(spark: SparkSession, start: str = "2023-01-01", end: str = "2025-12-31") -> DataFrame:
-    """One row per calendar day, both ends included: year, quarter, month and
-    its name, ISO week, weekday (Monday = 0) and its name, weekend flag."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("date")
-    )
+def calendar(bounds: DataFrame) -> DataFrame:
+    """One row per day from ``start`` to ``end`` (both included) of each bounds
+    row: year, quarter, month and its name, ISO week, weekday (Monday = 0) and
+    its name, and a weekend flag."""
+    days = bounds.select(F.explode(F.sequence(F.col("start"), F.col("end"))).alias("date"))
     dow = (F.dayofweek("date") + 5) % 7
     return days.select(
         "date",
@@ -146,6 +145,16 @@ def date_dimension(spark: SparkSession, start: str = "2023-01-01", end: str = "2
     )
 
 
+def date_dimension(spark: SparkSession, start: str = "2023-01-01", end: str = "2025-12-31") -> DataFrame:
+    """Calendar table between two dates, both included."""
+    return calendar(spark.range(1).select(F.to_date(F.lit(start)).alias("start"), F.to_date(F.lit(end)).alias("end")))
+
+
+def claim_calendar(cl: DataFrame) -> DataFrame:
+    """Calendar table covering every claim date, from the first to the last."""
+    return calendar(cl.agg(F.min("claim_date").alias("start"), F.max("claim_date").alias("end")))
+
+
 def dataset_summary(cl: DataFrame, cu: DataFrame) -> DataFrame:
     """Customer count, claim rows, distinct claims and the labelled fraud rate."""
     labelled = cl.agg(

@@ -52,6 +52,11 @@ def settle_claims(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def date_dimension(spark: SparkSession, path: str) -> DataFrame:
+    """Calendar table covering the claim dates, for joining reports to days."""
+    return prepare.claim_calendar(tables.claims(spark, path))
+
+
 def dataset_summary(spark: SparkSession, path: str) -> DataFrame:
     return prepare.dataset_summary(tables.claims(spark, path), tables.policyholders(spark, path))
 
