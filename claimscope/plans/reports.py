@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimscope.operators import analytics, fraud, portfolio, prepare, scoring, summary
 from claimscope.sources import tables
 
-# Reference date for tenure figures when none is given.
+# Date at which tenure is measured when none is given.
 DEFAULT_AS_OF = "2025-07-01"
 
 
