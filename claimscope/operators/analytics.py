@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.calendar import dashboard_age_band, month_key
+from claimscope.functions.joins import lookup_join
 from claimscope.functions.money import exact_avg, exact_sum_or_zero, pct
 from claimscope.functions.risk import HIGH_RISK_CATEGORIES
 
@@ -325,9 +326,8 @@ def approx_credit_score_quartiles(sel: DataFrame, cu: DataFrame, accuracy: int =
     """Approximate credit-score quartiles per tier for very large selections:
     each quartile is an observation whose rank is within n / ``accuracy`` of
     the exact rank. n, min and max are exact."""
-    obs = sel.select("customer_id").join(
-        cu.select("customer_id", "premium_tier", "credit_score"), "customer_id", "inner"
-    ).filter(F.col("premium_tier").isNotNull() & F.col("credit_score").isNotNull())
+    obs = lookup_join(sel.select("customer_id"), cu.select("customer_id", "premium_tier", "credit_score"),
+                      "customer_id", "inner").filter(F.col("premium_tier").isNotNull() & F.col("credit_score").isNotNull())
     stats = obs.groupBy("premium_tier").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("credit_score").alias("min"),

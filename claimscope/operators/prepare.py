@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimscope.functions.joins import checked_broadcast
+from claimscope.functions.joins import checked_broadcast, lookup_join
 from claimscope.functions.money import pct
 from claimscope.functions.risk import with_risk_fields
 from claimscope.sources.schemas import CLAIMS_MASTER_COLUMNS
@@ -50,11 +50,10 @@ def eligible_claims(cl: DataFrame, cu: DataFrame) -> DataFrame:
         F.col("has_auto_policy").alias("_auto"),
         F.col("has_home_policy").alias("_home"),
     )
-    cond = (cl["customer_id"] == holders["customer_id"]) & (
-        ((cl["policy_type"] == "Auto") & F.coalesce(holders["_auto"], F.lit(False)))
-        | ((cl["policy_type"] == "Home") & F.coalesce(holders["_home"], F.lit(False)))
+    holds = ((F.col("policy_type") == "Auto") & F.coalesce(F.col("_auto"), F.lit(False))) | (
+        (F.col("policy_type") == "Home") & F.coalesce(F.col("_home"), F.lit(False))
     )
-    return cl.join(holders, cond, "left_semi").select(*CLAIMS_MASTER_COLUMNS)
+    return lookup_join(cl, holders, "customer_id", "inner").filter(holds).select(*CLAIMS_MASTER_COLUMNS)
 
 
 def enrich_claims(cl: DataFrame, cu: DataFrame) -> DataFrame:
@@ -66,7 +65,8 @@ def enrich_claims(cl: DataFrame, cu: DataFrame) -> DataFrame:
         "premium_tier",
         "customer_since",
     )
-    return cl.select("claim_id", "loaded_at", "customer_id", "claim_date").join(cust, "customer_id", "inner").select(
+    facts = cl.select("claim_id", "loaded_at", "customer_id", "claim_date")
+    return lookup_join(facts, cust, "customer_id", "inner").select(
         "claim_id",
         "loaded_at",
         "customer_id",
@@ -109,11 +109,8 @@ def settle_claims(cl: DataFrame, cu: DataFrame, terms: DataFrame,
     schedule = checked_broadcast(
         terms.groupBy("policy_type", "premium_tier").agg(F.min("deductible").alias("_deductible"))
     )
-    joined = (
-        cl.select("claim_id", "loaded_at", "customer_id", "policy_type", "claim_amount")
-        .join(tiers, "customer_id", "left")
-        .join(schedule, ["policy_type", "premium_tier"], "left")
-    )
+    facts = cl.select("claim_id", "loaded_at", "customer_id", "policy_type", "claim_amount")
+    joined = lookup_join(facts, tiers, "customer_id", "left").join(schedule, ["policy_type", "premium_tier"], "left")
     deductible = F.coalesce(F.col("_deductible"), F.lit(default_deductible)).cast("int")
     amount = F.col("claim_amount")
     payout = F.when(amount.isNotNull(), F.round(F.greatest(F.lit(0.0), amount - deductible), 2))

@@ -290,3 +290,23 @@ def test_exact_quantile_matches_sorting_with_a_hot_value(spark):
         got = exact_quantile(df, "claim_amount", q, probes=16, final_rows=40)
         assert got == pytest.approx(float(np.quantile(values, q)), rel=1e-12)
     assert exact_quantile(df.filter("claim_amount is null"), "claim_amount", 0.9) is None
+
+
+def test_lookup_join_splits_hot_keys_without_changing_rows(spark):
+    from claimscope.functions.joins import hot_keys, lookup_join
+
+    # Customer HOT files half of all claims; one claim has no customer.
+    rows = [{"claim_id": cid(i), "customer_id": "HOT" if i % 2 else f"C{i % 7}"} for i in range(400)]
+    rows.append({"claim_id": cid(999), "customer_id": None})
+    cl = claims(spark, *rows).select("claim_id", "customer_id")
+    people = customers(spark, *[{"customer_id": c, "premium_tier": t} for c, t in
+                                [("HOT", "Gold"), ("C0", "Silver"), ("C2", None), ("C4", "Bronze")]])
+    dim = people.select("customer_id", "premium_tier")
+    assert hot_keys(cl, "customer_id", share=0.3) == ["HOT"]
+    def rows_of(df):
+        return sorted((tuple("" if v is None else v for v in r) for r in df.collect()))
+
+    for how in ("inner", "left", "left_semi"):
+        split = lookup_join(cl, dim, "customer_id", how, share=0.3)
+        plain = cl.join(dim, "customer_id", how).select(*split.columns)
+        assert rows_of(split) == rows_of(plain), how
