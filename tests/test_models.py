@@ -110,3 +110,26 @@ def test_unsupervised_job_has_no_classifier_outputs(spark, scratch):
     assert scores.filter(F.col("ml_fraud_probability").isNotNull()).count() == 0
     assert scores.filter(F.col("risk_score") != F.rint(F.col("anomaly_score") * 10) / 10).count() == 0
     assert not sinks.path_exists(spark, os.path.join(out, "feature_importance"))
+
+
+def test_batch_statistics_do_not_depend_on_partitioning(spark):
+    from claimscope.operators import features
+    from claimscope.sources import tables
+
+    cl = tables.claims(spark, table_dir("sf0.001"))
+    one, many = cl.repartition(1), cl.repartition(9)
+    def flags(df):
+        return sorted((r.claim_id, str(r.loaded_at), r.high_amount_flag) for r in features.high_amount_flag(df).collect())
+
+    assert flags(one) == flags(many)
+    a = {(r.claim_id, str(r.loaded_at)): r.claim_amount for r in
+         features.standardize_features(features.feature_matrix(one)).collect()}
+    b = {(r.claim_id, str(r.loaded_at)): r.claim_amount for r in
+         features.standardize_features(features.feature_matrix(many)).collect()}
+    assert a.keys() == b.keys()
+    assert all(a[k] == pytest.approx(b[k], rel=1e-9, abs=1e-12) for k in a)
+    df = _points(spark, n=200)
+    model = iso.fit_isolation_forest(df, ["a", "b", "c"], trees=10, sample=64, seed=3)
+    s1 = {r.claim_id: r.anomaly_score for r in iso.anomaly_scores(spark, df.repartition(1), model).collect()}
+    s2 = {r.claim_id: r.anomaly_score for r in iso.anomaly_scores(spark, df.repartition(6), model).collect()}
+    assert s1 == s2
