@@ -16,6 +16,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from claimscope import __version__
+
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -56,8 +58,10 @@ def work_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Output folder of ``job`` for the input folder ``source``.
 
-    Keyed by a digest of the source path so that runs over different inputs
-    never read each other's outputs.
+    Keyed by a digest of the source path and the library version, so that
+    runs over different inputs, or by another version of these jobs, never
+    reuse each other's outputs.
     """
-    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    key = f"{__version__}:{source.rstrip('/')}"
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{work_dir(spark)}/claimscope/{job}/{digest}"

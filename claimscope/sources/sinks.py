@@ -43,8 +43,17 @@ def mark_complete(spark: SparkSession, folder: str, note: str = "") -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with UTF-8 CSV files carrying a header row."""
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    """Overwrite ``path`` with UTF-8 CSV files carrying a header row. Values are
+    written exactly: Spark's CSV writer trims blanks by default, which would
+    turn a stored ' Denied' into 'Denied'."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

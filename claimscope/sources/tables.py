@@ -8,6 +8,8 @@ pruning and filter pushdown reach the scan and no schema inference runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimscope.sources.schemas import TABLE_SCHEMAS
 
@@ -17,14 +19,30 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headered CSV files and type their columns by header name.
+
+    Columns are matched by name, not position, so files that leave a column
+    out (published claims carry no fraud label) still line up; a missing
+    column reads as NULL.
+    """
+    raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    present = set(raw.columns)
+    return raw.select(
+        *[
+            (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema (Parquet, or headered CSV)."""
     schema = TABLE_SCHEMAS[name]
-    reader = spark.read.schema(schema)
     path = table_path(base, name, fmt)
     if fmt == "csv":
-        return reader.option("header", True).option("encoding", "UTF-8").csv(path)
-    return reader.format(fmt).load(path)
+        return read_csv_table(spark, path, schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def read_tables(spark: SparkSession, base: str, fmt: str = "parquet",

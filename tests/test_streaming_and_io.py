@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from claimscope.operators import analytics, fraud, portfolio, prepare
 from claimscope.plans import publish
 from claimscope.sources import sinks
@@ -86,3 +88,17 @@ def test_dashboard_document_sections(spark, scratch):
     assert doc.policySplit == {"Auto": 30}
     text = spark.read.text(os.path.join(scratch, "doc", "dashboard")).first()[0]
     assert text.startswith("{") and '"overview"' in text
+
+
+def test_csv_round_trip_by_header_name(spark, scratch):
+    from claimscope.sources import tables
+
+    cl = claims(
+        spark,
+        {"claim_id": cid(1), "claim_type": "Water Damage", "claim_amount": 1234.56, "is_fraud": True},
+        {"claim_id": cid(2), "claim_amount": None, "claim_status": " Denied", "loaded_at": dt.datetime(2024, 5, 1, 8, 30)},
+    )
+    sinks.publish_tables({"claims_master": cl}, scratch)
+    back = tables.read_csv_table(spark, os.path.join(scratch, "claims_master"), cl.schema)
+    want = [tuple(r) for r in cl.withColumn("is_fraud", F.lit(None).cast("boolean")).collect()]
+    assert_rows_match([tuple(r) for r in back.collect()], want)
