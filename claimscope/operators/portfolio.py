@@ -142,8 +142,8 @@ def customer_claim_frequency(cu: DataFrame, cl: DataFrame, k: int = 50) -> DataF
 
 
 def claims_by_age_group(cu: DataFrame, cl: DataFrame) -> DataFrame:
-    """Claim count and average amount per customer age band of the SQL reports
-    (under 25 '18-24' ... '65+'; a missing age counts as '65+')."""
+    """Claim count and average amount per customer age band of the portfolio
+    reports (under 25 '18-24' ... '65+'; a missing age counts as '65+')."""
     per_customer = claims_per_customer(cl)
     ages = cu.select("customer_id", report_age_band("age").alias("age_group"))
     return (
