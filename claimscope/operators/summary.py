@@ -135,9 +135,10 @@ def _section(totals: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _records(df: DataFrame, order: list[str]) -> F.Column:
-    """Scalar subquery: the rows of a small section as an ordered array of structs."""
-    cols = df.columns
+def _records(df: DataFrame, order: list[str], values: list[str] | None = None) -> F.Column:
+    """Scalar subquery: the rows of a small section, ordered by ``order``, as an
+    array of structs of the ``values`` columns (all columns by default)."""
+    cols = values or df.columns
     keyed = df.select(F.struct(*[F.col(c) for c in order]).alias("_k"), F.struct(*cols).alias("_v"))
     return keyed.agg(F.transform(F.array_sort(F.collect_list(F.struct("_k", "_v"))), lambda x: x["_v"])).scalar()
 
@@ -203,8 +204,7 @@ def dashboard_document(spark: SparkSession, cl: DataFrame, cu: DataFrame, fs: Da
     flagged = _records(flagged_sample(sc), ["claim_id"])
     if importance is not None:
         top = importance.orderBy(F.col("importance").desc(), "feature").limit(top_features)
-        features = _records(top.withColumn("_neg", -F.col("importance")), ["_neg", "feature"])
-        features = F.transform(features, lambda x: F.struct(x["feature"].alias("feature"), x["importance"].alias("importance")))
+        features = _records(top.withColumn("_neg", -F.col("importance")), ["_neg", "feature"], ["feature", "importance"])
     else:
         features = F.array().cast("array<struct<feature:string,importance:double>>")
     doc = F.struct(

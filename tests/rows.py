@@ -1,4 +1,7 @@
-"""Builders of small claim, customer and score tables for the tests."""
+"""Builders of small claim, customer and score tables for the tests.
+
+Every name, id and value here is made up for the tests.
+"""
 
 import datetime as dt
 

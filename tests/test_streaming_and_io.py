@@ -102,3 +102,15 @@ def test_csv_round_trip_by_header_name(spark, scratch):
     back = tables.read_csv_table(spark, os.path.join(scratch, "claims_master"), cl.schema)
     want = [tuple(r) for r in cl.withColumn("is_fraud", F.lit(None).cast("boolean")).collect()]
     assert_rows_match([tuple(r) for r in back.collect()], want)
+
+
+def test_dashboard_document_carries_stored_importances(spark, scratch):
+    from claimscope.operators import summary
+    from tests.rows import customers as people
+
+    cl = claims(spark, {"claim_id": cid(1)})
+    cs = scores(spark, {"claim_id": cid(1), "anomaly_score": 80.0})
+    imp = spark.createDataFrame([(f"f{i}", float(i) / 66) for i in range(12)], "feature string, importance double")
+    doc = summary.dashboard_document(spark, cl, people(spark, {}), prepare.score_fields(cs),
+                                     prepare.scored_claims(cl, cs), importance=imp).first().document
+    assert [f.feature for f in doc.featureImportance] == [f"f{i}" for i in range(11, 1, -1)]
