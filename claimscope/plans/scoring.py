@@ -86,7 +86,7 @@ def fit_models(spark: SparkSession, cur: DataFrame, use_labels: bool = True,
     # features and the split: compute them once.
     cur = sinks.materialize(cur)
     z, vocab, threshold, scaling = model_features(cur, carry=carry)
-    z = sinks.materialize(z)
+    z = sinks.spread(z)
     forest = iso.fit_isolation_forest(z, feat.FEATURES, trees=trees, sample=sample, seed=seed)
     model, split = None, None
     if use_labels and carry:
@@ -95,7 +95,7 @@ def fit_models(spark: SparkSession, cur: DataFrame, use_labels: bool = True,
         classes = weights.select("is_fraud").distinct().count()
         if classes == 2:
             # The forest passes over its input several times: materialize it.
-            train = sinks.materialize(z.drop("is_fraud").join(weights, "claim_id", "inner"))
+            train = sinks.spread(z.drop("is_fraud").join(weights, "claim_id", "inner"))
             model = clf.fit_fraud_classifier(train, feat.FEATURES, seed=seed)
     return ScoringModels(vocab, threshold, scaling, forest, model), z, split
 

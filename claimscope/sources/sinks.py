@@ -93,3 +93,18 @@ def materialize(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with at least one partition per core of the cluster.
+
+    Adaptive execution merges small shuffle outputs into few partitions, which
+    suits a single pass but leaves cores idle in iterative work (model fitting,
+    Python scoring) that reads the same rows many times. Partitions are only
+    ever added, never merged, so large inputs keep their own layout.
+    """
+    df = materialize(df)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = materialize(df.repartition(cores))
+    return df
