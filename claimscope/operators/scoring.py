@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimscope.functions.money import exact_avg, pct
+
 from claimscope.functions.risk import (
     INVESTIGATE_THRESHOLD,
     REVIEW_THRESHOLD,
@@ -72,3 +74,34 @@ def risk_summary(scores: DataFrame) -> DataFrame:
         )
         .orderBy(rank)
     )
+
+
+def score_drift(cs: DataFrame) -> DataFrame:
+    """Per stored scoring run: scored claims, mean anomaly score, fraud
+    probability and risk score, the share of each risk band and of flagged
+    claims (percent of the run's rows), and the change of the mean risk score
+    and of the Critical share against the previous run (NULL for the first).
+
+    Runs are aggregated first, so comparing neighbouring runs orders one row
+    per run, never the scores themselves.
+    """
+    scored = cs.select(
+        "run_id", "anomaly_score", "ml_fraud_probability", blended_risk_score().alias("risk_score")
+    ).withColumn("risk_category", risk_band("risk_score"))
+    rows = F.count(F.lit(1))
+    per_run = scored.groupBy("run_id").agg(
+        rows.alias("scored"),
+        F.avg("anomaly_score").alias("avg_anomaly_score"),
+        F.avg("ml_fraud_probability").alias("avg_fraud_probability"),
+        exact_avg("risk_score", 1).alias("avg_risk_score"),
+        *[pct(F.count_if(F.col("risk_category") == band), rows).alias(f"{band.lower()}_share")
+          for band in ("Low", "Medium", "High", "Critical")],
+        pct(F.count_if(F.col("risk_score") >= F.lit(REVIEW_THRESHOLD)), rows).alias("flagged_share"),
+    )
+    order = Window.orderBy("run_id")
+    return per_run.select(
+        "*",
+        F.lag("run_id").over(order).alias("previous_run_id"),
+        (F.col("avg_risk_score") - F.lag("avg_risk_score").over(order)).alias("avg_risk_change"),
+        (F.col("critical_share") - F.lag("critical_share").over(order)).alias("critical_share_change"),
+    ).orderBy("run_id")

@@ -101,6 +101,12 @@ def risk_summary(spark: SparkSession, path: str) -> DataFrame:
     return scoring.risk_summary(prepare.score_fields(tables.claim_scores(spark, path)))
 
 
+def score_drift(spark: SparkSession, path: str) -> DataFrame:
+    """Per stored scoring run: score means, risk band and flagged shares, and
+    their change against the previous run, to watch the models drift."""
+    return scoring.score_drift(tables.claim_scores(spark, path))
+
+
 # Portfolio ----------------------------------------------------------------
 
 def claims_by_policy_type(spark: SparkSession, path: str) -> DataFrame:
