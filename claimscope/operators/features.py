@@ -237,7 +237,7 @@ def standardize_features(fm: DataFrame, stats: ScalingStats | None = None) -> Da
 
 # The split counts rows in 2 ** SPLIT_BITS hash buckets per class instead of
 # sorting each class globally.
-SPLIT_BITS = 12
+SPLIT_BITS = 16
 
 
 def stratified_split(cur: DataFrame, test: float = 0.2, seed: int = 42, label: str = "is_fraud") -> DataFrame:
