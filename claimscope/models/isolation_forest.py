@@ -1,9 +1,9 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) on Spark.
 
 Fitting never moves the whole table: a bounded pool of at most
-``trees * sample`` rows is taken by smallest hash of the key (a distributed
-top-k), each tree gets ``sample`` of those rows, and every tree is grown in its
-own group by ``applyInPandas``. The fitted forest is a small node table
+``trees * sample`` rows is taken by smallest hash of the key (a hash-threshold
+filter, then an exact top-k of the few survivors), each tree gets ``sample`` of
+those rows, and every tree is grown in its own group by ``applyInPandas``. The fitted forest is a small node table
 (at most ``2 * sample - 1`` nodes per tree).
 
 Scoring broadcasts the node arrays and walks every Arrow batch through all
@@ -142,6 +142,31 @@ def score_batch(x: np.ndarray, forest: dict[str, np.ndarray]) -> np.ndarray:
     return np.power(2.0, -path / norm)
 
 
+# Hash-threshold prefilter of the pool: keep about this multiple of the pool
+# size before the exact top-k, so no task ever merges more than a few pools.
+POOL_MARGIN = 1.5
+
+
+def _smallest_by_hash(df: DataFrame, h: F.Column, k: int, n: int, key: str) -> DataFrame:
+    """The ``k`` rows with the smallest hash ``h`` (ties by key), exactly.
+
+    A plain ordered limit merges every partition's top ``k`` in one task,
+    which grows with the number of partitions. The hash is uniform, so rows
+    below a threshold chosen for about POOL_MARGIN * k survivors contain the
+    ``k`` smallest; the ordered limit then runs on that small remainder. The
+    threshold widens until at least ``k`` rows pass.
+    """
+    hashed = df.withColumn("_h", h)
+    share = POOL_MARGIN * k / max(n, 1)
+    while share < 1.0:
+        cut = int(-(2 ** 63) + share * 2 ** 64)
+        candidates = hashed.filter(F.col("_h") < F.lit(cut))
+        if candidates.count() >= k:
+            return candidates.orderBy("_h", key).limit(k)
+        share *= 2
+    return hashed.orderBy("_h", key).limit(k)
+
+
 def _tree_rows(df: DataFrame, trees: int, sample: int, seed: int, key: str) -> tuple[DataFrame, int]:
     """Training rows tagged with their tree: a pool of the ``trees * sample``
     rows with the smallest hash of (seed, key), then tree t takes the pool ranks
@@ -151,7 +176,7 @@ def _tree_rows(df: DataFrame, trees: int, sample: int, seed: int, key: str) -> t
     psi = min(sample, n)
     pool_size = min(n, trees * psi)
     h = F.xxhash64(F.lit(seed), F.lit("pool"), F.col(key))
-    pool = df.withColumn("_h", h).orderBy("_h", key).limit(pool_size)
+    pool = _smallest_by_hash(df, h, pool_size, n, key)
     # The pool holds at most trees * sample rows, so ranking it in one task is bounded.
     pool = pool.withColumn("_r", F.row_number().over(Window.orderBy("_h", key)) - 1)
     member = F.filter(
