@@ -99,7 +99,9 @@ def stream_monthly_fraud_trend(spark: SparkSession, path: str) -> DataFrame:
     stored scores; unscored claims never count."""
     folder = job_dir(spark, "stream_monthly_fraud_trend", path)
     base = f"{folder}/monthly"
-    scores = tables.claim_scores(spark, path).select("claim_id", "anomaly_score", "ml_fraud_probability")
+    # The stored scores are the static side of every micro-batch's join: keep
+    # the three needed columns cached instead of rescanning the table per batch.
+    scores = tables.claim_scores(spark, path).select("claim_id", "anomaly_score", "ml_fraud_probability").persist()
     scored = with_risk_fields(claim_stream(spark, path).join(scores, "claim_id", "inner"))
     state = scored.groupBy(month_key("claim_date").alias("month")).agg(
         F.count(F.lit(1)).alias("total_claims"),
@@ -118,6 +120,7 @@ def stream_monthly_fraud_trend(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce((F.col("_flagged_cents") / F.lit(100.0)).cast("double"), F.lit(0.0)).alias("flagged_amount"),
     )
     _run(trend.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(base)), f"{folder}/checkpoint")
+    scores.unpersist()
     return snapshots.read_latest(spark, base, spark.createDataFrame([], MONTHLY_FRAUD_SCHEMA).schema).orderBy("month")
 
 
