@@ -133,3 +133,17 @@ def test_batch_statistics_do_not_depend_on_partitioning(spark):
     s1 = {r.claim_id: r.anomaly_score for r in iso.anomaly_scores(spark, df.repartition(1), model).collect()}
     s2 = {r.claim_id: r.anomaly_score for r in iso.anomaly_scores(spark, df.repartition(6), model).collect()}
     assert s1 == s2
+
+
+def test_a_stopped_run_is_redone_not_skipped(spark, scratch):
+    path = table_dir("sf0.001")
+    out = os.path.join(scratch, "stopped")
+    # A run that stopped after writing part of its outputs leaves no completion marker.
+    spark.createDataFrame([("CLM0", 1.0)], "claim_id string, anomaly_score double").write.mode("overwrite").csv(
+        os.path.join(out, "scores")
+    )
+    assert not sinks.is_complete(spark, out)
+    scoring.run_scoring(spark, path, use_labels=False, out=out)
+    assert sinks.is_complete(spark, out)
+    assert scoring.read_scores(spark, out).filter("claim_id = 'CLM0'").count() == 0
+    assert scoring.read_scores(spark, out).count() > 1

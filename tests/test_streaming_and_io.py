@@ -114,3 +114,19 @@ def test_dashboard_document_carries_stored_importances(spark, scratch):
     doc = summary.dashboard_document(spark, cl, people(spark, {}), prepare.score_fields(cs),
                                      prepare.scored_claims(cl, cs), importance=imp).first().document
     assert [f.feature for f in doc.featureImportance] == [f"f{i}" for i in range(11, 1, -1)]
+
+
+def test_compacted_current_claims_equal_the_latest_versions(spark, scratch):
+    cl = claims(
+        spark,
+        {"claim_id": cid(1), "claim_status": "Under Review", "loaded_at": dt.datetime(2024, 1, 1)},
+        {"claim_id": cid(1), "claim_status": "Approved", "loaded_at": dt.datetime(2024, 3, 1)},
+        {"claim_id": cid(2), "loaded_at": dt.datetime(2024, 1, 1)},
+    )
+    _write_folder(spark, scratch, cl, scores(spark, {"claim_id": cid(1)}), customers(spark, {}))
+    claims_stream.stream_current_claims(spark, scratch)
+    from claimscope.session import job_dir
+
+    table = f"{job_dir(spark, 'stream_current_claims', scratch)}/current_claims"
+    compacted = claims_stream.compact_current_claims(spark, table, os.path.join(scratch, "compacted"))
+    assert_rows_match(compacted.collect(), prepare.dedupe_claims(cl).collect())
