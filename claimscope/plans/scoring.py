@@ -192,6 +192,12 @@ def run_scoring(spark: SparkSession, path: str, use_labels: bool = True, if_miss
     return out
 
 
+def scoring_pipeline(spark: SparkSession, path: str, use_labels: bool = True, if_missing: bool = False) -> DataFrame:
+    """The end-to-end scoring job: fit, score, flag and publish, then return
+    the scores. With ``if_missing`` a complete earlier run is kept as it is."""
+    return read_scores(spark, run_scoring(spark, path, use_labels=use_labels, if_missing=if_missing))
+
+
 def read_scores(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(SCORES_SCHEMA).option("header", True).csv(f"{out}/scores")
 

@@ -72,6 +72,10 @@ def publish_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "csv")
             out.write.mode("overwrite").format(fmt).save(path)
 
 
+# Writing the reporting tables is publishing them: the label never leaves.
+write_tables = publish_tables
+
+
 def export_name(as_of: str | dt.date) -> str:
     """Folder name of a claim export dated ``as_of``: claims_export_YYYYMMDD."""
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
