@@ -35,7 +35,7 @@ def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                share: float = HOT_KEY_SHARE) -> DataFrame:
+                share: float = HOT_KEY_SHARE, reuse: bool = False) -> DataFrame:
     """Join fact rows to a dimension that has one row per ``key``.
 
     One customer can file a large share of all claims; shuffling by that key
@@ -44,7 +44,14 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     as the dimension is unique per key) are broadcast, so those facts join
     map-side. All other facts take the ordinary shuffled join. ``how`` is
     'inner', 'left' or 'left_semi'.
+
+    Finding the hot keys reads the facts once more. When they come straight
+    from a scan that re-read costs one column; with ``reuse`` (facts that are
+    the output of a join or other costly plan) they are persisted first, so
+    that plan runs once.
     """
+    if reuse:
+        facts = facts.persist()
     hot = hot_keys(facts, key, share)
     if not hot:
         return facts.join(dim, key, how)

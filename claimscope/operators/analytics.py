@@ -326,8 +326,10 @@ def approx_credit_score_quartiles(sel: DataFrame, cu: DataFrame, accuracy: int =
     """Approximate credit-score quartiles per tier for very large selections:
     each quartile is an observation whose rank is within n / ``accuracy`` of
     the exact rank. n, min and max are exact."""
-    obs = lookup_join(sel.select("customer_id"), cu.select("customer_id", "premium_tier", "credit_score"),
-                      "customer_id", "inner").filter(F.col("premium_tier").isNotNull() & F.col("credit_score").isNotNull())
+    people = cu.select("customer_id", "premium_tier", "credit_score")
+    obs = lookup_join(sel.select("customer_id"), people, "customer_id", "inner", reuse=True).filter(
+        F.col("premium_tier").isNotNull() & F.col("credit_score").isNotNull()
+    )
     stats = obs.groupBy("premium_tier").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("credit_score").alias("min"),

@@ -165,7 +165,7 @@ def new_customer_high_claims(sc: DataFrame, cu: DataFrame, days: int = 90, amoun
     (negative ages count) for more than ``amount``, with the customer start date."""
     picked = sc.filter((F.col("policy_age_days") < days) & (F.col("claim_amount") > F.lit(float(amount))))
     return (
-        lookup_join(picked, cu.select("customer_id", "customer_since"), "customer_id", "inner")
+        lookup_join(picked, cu.select("customer_id", "customer_since"), "customer_id", "inner", reuse=True)
         .select("claim_id", "customer_id", "claim_amount", "policy_age_days", "customer_since", "risk_score")
         .orderBy(F.col("claim_amount").desc(), F.col("claim_id"))
     )
