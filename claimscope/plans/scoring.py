@@ -1,8 +1,8 @@
 """The fraud scoring job and the incremental scorer.
 
 ``score_claims`` fits every model on the current claims, scores every claim,
-blends and flags the scores and publishes one complete set of outputs under
-the session's shared working folder:
+blends and flags the scores and publishes one complete set of outputs in a
+new ``run=<millis>`` folder under the session's shared working folder:
 
     scores/                 claim_id, anomaly_score, ml_fraud_probability, risk fields (CSV)
     feature_importance/     only when a classifier was fitted (CSV)
@@ -11,8 +11,8 @@ the session's shared working folder:
     model/                  forest nodes, fitted statistics and the classifier
     _COMPLETE/              written last
 
-A run whose outputs are complete is skipped; a run stopped part-way leaves no
-marker, so the next run rewrites every output.
+A complete earlier run is reused as it is; a run stopped part-way leaves an
+unmarked folder that no reader takes, and the next run starts a new folder.
 """
 
 from __future__ import annotations
@@ -170,12 +170,20 @@ def load_models(spark: SparkSession, folder: str) -> ScoringModels:
 
 def run_scoring(spark: SparkSession, path: str, use_labels: bool = True, if_missing: bool = True,
                 out: str | None = None) -> str:
-    """Fit, score and publish; returns the output folder. With ``if_missing``
-    a complete earlier run for the same input is kept as it is."""
+    """Fit, score and publish; returns the folder of the run's outputs.
+
+    Each run writes into a new ``run=<millis>`` folder under ``out`` and marks
+    it complete last, so a complete set is never overwritten and a stopped run
+    never leaves a partial set that readers would take. With ``if_missing``
+    the newest complete run for the same input is returned as it is.
+    """
     name = "score_claims" if use_labels else "score_claims_unsupervised"
-    out = out or job_dir(spark, name, path)
-    if if_missing and sinks.is_complete(spark, out):
-        return out
+    base = out or job_dir(spark, name, path)
+    if if_missing:
+        latest = sinks.latest_complete_run(spark, base)
+        if latest:
+            return latest
+    out = sinks.new_run_folder(base)
     claims = tables.claims(spark, path)
     cur = prepare.dedupe_claims(claims)
     models, z, split = fit_models(spark, cur, use_labels=use_labels)

@@ -7,6 +7,7 @@ code works on a local disk, HDFS or an object store.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,32 @@ def mark_complete(spark: SparkSession, folder: str, note: str = "") -> None:
     ).text(f"{folder}/{COMPLETE_MARKER}")
 
 
+def new_run_folder(base: str) -> str:
+    """A fresh folder for one run of a job under ``base``: ``run=<millis>``."""
+    return f"{base.rstrip('/')}/run={int(time.time() * 1000)}"
+
+
+def latest_complete_run(spark: SparkSession, base: str) -> str | None:
+    """The newest run folder under ``base`` whose outputs are complete, if any.
+
+    Runs never overwrite each other, so a run stopped part-way only leaves an
+    unmarked folder behind and readers keep using the last complete run.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(base)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    runs = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("run=") and name[4:].isdigit():
+            folder = f"{base.rstrip('/')}/{name}"
+            if is_complete(spark, folder):
+                runs.append((int(name[4:]), folder))
+    return max(runs)[1] if runs else None
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with UTF-8 CSV files carrying a header row. Values are
     written exactly: Spark's CSV writer trims blanks by default, which would

@@ -76,9 +76,10 @@ def test_classifier_separates_and_importances_sum_to_one(spark):
 
 def test_scoring_job_outputs_and_quality(spark, scratch):
     path = table_dir("sf0.001")
-    out = os.path.join(scratch, "score")
-    scoring.run_scoring(spark, path, use_labels=True, out=out)
+    base = os.path.join(scratch, "score")
+    out = scoring.run_scoring(spark, path, use_labels=True, out=base)
     assert sinks.is_complete(spark, out)
+    assert sinks.latest_complete_run(spark, base) == out
     scores = scoring.read_scores(spark, out)
     cur = spark.read.parquet(os.path.join(path, "claims_master.parquet")).select("claim_id", "is_fraud").distinct()
     assert scores.count() == cur.select("claim_id").distinct().count()
@@ -97,15 +98,12 @@ def test_scoring_job_outputs_and_quality(spark, scratch):
     )
     assert metrics.roc_auc(labelled, score="anomaly_score").first().auc >= 0.7
     # A complete run is kept as it is.
-    marker = spark.read.text(os.path.join(out, "_COMPLETE")).first()[0]
-    scoring.run_scoring(spark, path, use_labels=True, out=out)
-    assert spark.read.text(os.path.join(out, "_COMPLETE")).first()[0] == marker
+    assert scoring.run_scoring(spark, path, use_labels=True, out=base) == out
 
 
 def test_unsupervised_job_has_no_classifier_outputs(spark, scratch):
     path = table_dir("sf0.001")
-    out = os.path.join(scratch, "anomaly-only")
-    scoring.run_scoring(spark, path, use_labels=False, out=out)
+    out = scoring.run_scoring(spark, path, use_labels=False, out=os.path.join(scratch, "anomaly-only"))
     scores = scoring.read_scores(spark, out)
     assert scores.filter(F.col("ml_fraud_probability").isNotNull()).count() == 0
     assert scores.filter(F.col("risk_score") != F.rint(F.col("anomaly_score") * 10) / 10).count() == 0
@@ -137,13 +135,15 @@ def test_batch_statistics_do_not_depend_on_partitioning(spark):
 
 def test_a_stopped_run_is_redone_not_skipped(spark, scratch):
     path = table_dir("sf0.001")
-    out = os.path.join(scratch, "stopped")
-    # A run that stopped after writing part of its outputs leaves no completion marker.
+    base = os.path.join(scratch, "stopped")
+    # A run that stopped after writing part of its outputs leaves an unmarked folder.
+    stopped = os.path.join(base, "run=1")
     spark.createDataFrame([("CLM0", 1.0)], "claim_id string, anomaly_score double").write.mode("overwrite").csv(
-        os.path.join(out, "scores")
+        os.path.join(stopped, "scores")
     )
-    assert not sinks.is_complete(spark, out)
-    scoring.run_scoring(spark, path, use_labels=False, out=out)
-    assert sinks.is_complete(spark, out)
+    assert sinks.latest_complete_run(spark, base) is None
+    out = scoring.run_scoring(spark, path, use_labels=False, out=base)
+    assert out != stopped and sinks.is_complete(spark, out)
+    assert sinks.latest_complete_run(spark, base) == out
     assert scoring.read_scores(spark, out).filter("claim_id = 'CLM0'").count() == 0
     assert scoring.read_scores(spark, out).count() > 1
