@@ -159,7 +159,7 @@ def dashboard_document(spark: SparkSession, cl: DataFrame, cu: DataFrame, fs: Da
     provinceData, highRiskClaims, featureImportance (first ``top_features``;
     empty without a fitted classifier), policySplit (map), statusDistribution (map).
 
-    Claims are read once: ``section_totals`` computes every claim section and
+    The claim sections share one scan: ``section_totals`` computes them and
     the portfolio figures in a single grouping-sets aggregate, cached (one row
     per key value; each section prunes different columns, so without the cache
     every section would plan its own scan). Each section is then a scalar
