@@ -13,8 +13,9 @@ storage that survives the loss of any executor.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimscope import __version__
 
@@ -44,17 +45,30 @@ def build_session(app: str = "claimscope", master: str | None = None,
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables: ``spark.checkpoint.dir``.
+    """The shared folder for written tables and checkpoints: ``spark.checkpoint.dir``.
 
-    Falls back to the session's warehouse folder when no checkpoint folder is
-    configured, never to a machine-local temporary folder.
+    A cluster session without that setting is an error, since executors could
+    not read each other's files. A local session, where every task shares one
+    machine, gets a new temporary folder instead.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir")
+        if not (context.master == "local" or context.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="claimscope-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def settled(frame: DataFrame) -> DataFrame:
+    """``frame`` computed once and kept in the shared checkpoint folder, so that
+    later steps neither compute it again nor depend on any executor."""
+    work_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Output folder of ``job`` for the input folder ``source``.
 

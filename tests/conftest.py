@@ -25,10 +25,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        # A new folder for each test session: no test can pass on outputs of an earlier one.
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="claimscope-checkpoints-"))
     )
     session = builder.getOrCreate()
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="claimscope-checkpoints-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
