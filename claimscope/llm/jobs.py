@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.llm.contamination import benchmark_passages
 from claimscope.llm.duplicates import near_duplicates
+from claimscope.llm.html_text import visible_text
+from claimscope.llm.language_model import language_model_scores
 from claimscope.llm.packing import pack_sequences
 from claimscope.llm.quality import fit_quality, score_quality
 from claimscope.llm.samples import fold
@@ -28,6 +30,18 @@ def vocabulary(folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_text()
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of all pages."""
+    return visible_text(table(spark, folder, "pages"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of all documents; a tenth is kept from training for evaluation."""
+    docs, held_out = table(spark, folder, "documents"), fold("doc_id", 10) == 0
+    scored = language_model_scores(docs, docs.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 ids, a row a piece."""
     return pack_sequences(table(spark, folder, "documents"), vocabulary(), with_ids=False).drop("ids")
