@@ -1,61 +1,16 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Joining facts to a dimension."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows a derived lookup may have to be broadcast.
-DEFAULT_BROADCAST_ROWS = 100_000
 
-
-def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The frame is cached and counted first (it is expected to be a small
-    aggregate or lookup), so the check costs one pass over it and later use
-    reads the cached rows. Beyond the bound the frame is returned unmarked and
-    the planner falls back to a shuffled join.
-    """
-    cached = small.cache()
-    n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached
-
-
-# A key holding at least this share of the fact rows is joined separately.
-HOT_KEY_SHARE = 0.001
-
-
-def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Keys holding at least ``share`` of the rows of ``facts``. There can be
-    at most 1 / ``share`` of them, so the list is bounded whatever the data."""
-    total = facts.agg(F.count(F.lit(1))).scalar()
-    counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return [r[0] for r in counts.filter(F.col("_rows") >= F.lit(share) * total).select(key).collect()]
-
-
-def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                share: float = HOT_KEY_SHARE, reuse: bool = False) -> DataFrame:
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join fact rows to a dimension that has one row per ``key``.
 
-    One customer can file a large share of all claims; shuffling by that key
-    would send all of its rows to one task. Keys holding at least ``share`` of
-    the facts are found first; their dimension rows (at most 1 / ``share``,
-    as the dimension is unique per key) are broadcast, so those facts join
-    map-side. All other facts take the ordinary shuffled join. ``how`` is
-    'inner', 'left' or 'left_semi'.
-
-    Finding the hot keys reads the facts once more. When they come straight
-    from a scan that re-read costs one column; with ``reuse`` (facts that are
-    the output of a join or other costly plan) they are persisted first, so
-    that plan runs once.
+    One customer can file a large share of all claims. Both sides are shuffled by
+    the key as they are, so adaptive execution splits the partition of such a
+    customer over several tasks; each table is read once and nothing is cached.
+    ``how`` is 'inner', 'left' or 'left_semi'.
     """
-    if reuse:
-        facts = facts.persist()
-    hot = hot_keys(facts, key, share)
-    if not hot:
-        return facts.join(dim, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_part = facts.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, how)
-    cold_part = facts.filter(~is_hot).join(dim.filter(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    return facts.join(dim, key, how)

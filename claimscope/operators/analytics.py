@@ -327,7 +327,7 @@ def approx_credit_score_quartiles(sel: DataFrame, cu: DataFrame, accuracy: int =
     each quartile is an observation whose rank is within n / ``accuracy`` of
     the exact rank. n, min and max are exact."""
     people = cu.select("customer_id", "premium_tier", "credit_score")
-    obs = lookup_join(sel.select("customer_id"), people, "customer_id", "inner", reuse=True).filter(
+    obs = lookup_join(sel.select("customer_id"), people, "customer_id").filter(
         F.col("premium_tier").isNotNull() & F.col("credit_score").isNotNull()
     )
     stats = obs.groupBy("premium_tier").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.calendar import month_key
-from claimscope.functions.joins import checked_broadcast, lookup_join
+from claimscope.functions.joins import lookup_join
 from claimscope.functions.money import exact_avg, exact_sum, pct, sum_when
 from claimscope.functions.risk import HIGH_RISK_CATEGORIES, REVIEW_THRESHOLD
 from claimscope.sources.schemas import CLAIMS_MASTER_COLUMNS
@@ -142,11 +142,10 @@ def amount_outliers(cl: DataFrame, spread: str = "variance", z: float = 2.0, k:
         (F.avg(amount * amount) - F.avg(amount) * F.avg(amount)).alias("_variance"),
         F.stddev_pop(amount).alias("_stddev"),
     )
-    stats = checked_broadcast(stats)
     width = F.col("_variance") if spread == "variance" else F.col("_stddev")
     return (
         cl.select("claim_type", "claim_id", "claim_amount")
-        .join(stats, "claim_type", "inner")
+        .join(F.broadcast(stats), "claim_type", "inner")  # a row per claim type
         .filter(amount > F.col("_mean") + F.lit(float(z)) * width)
         .select(
             "claim_type",
@@ -165,7 +164,7 @@ def new_customer_high_claims(sc: DataFrame, cu: DataFrame, days: int = 90, amoun
     (negative ages count) for more than ``amount``, with the customer start date."""
     picked = sc.filter((F.col("policy_age_days") < days) & (F.col("claim_amount") > F.lit(float(amount))))
     return (
-        lookup_join(picked, cu.select("customer_id", "customer_since"), "customer_id", "inner", reuse=True)
+        lookup_join(picked, cu.select("customer_id", "customer_since"), "customer_id")
         .select("claim_id", "customer_id", "claim_amount", "policy_age_days", "customer_since", "risk_score")
         .orderBy(F.col("claim_amount").desc(), F.col("claim_id"))
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimscope.functions.joins import checked_broadcast, lookup_join
+from claimscope.functions.joins import lookup_join
 from claimscope.functions.money import pct
 from claimscope.functions.risk import with_risk_fields
 from claimscope.sources.schemas import CLAIMS_MASTER_COLUMNS
@@ -80,7 +80,7 @@ def enrich_claims(cl: DataFrame, cu: DataFrame) -> DataFrame:
 def cap_amounts(cl: DataFrame, terms: DataFrame) -> DataFrame:
     """Cap each amount at its policy type's limit; a type without a limit, or a
     missing amount, keeps its value."""
-    limits = checked_broadcast(terms.groupBy("policy_type").agg(F.min("amount_cap").alias("_cap")))
+    limits = F.broadcast(terms.groupBy("policy_type").agg(F.min("amount_cap").alias("_cap")))
     return (
         cl.select("claim_id", "loaded_at", "policy_type", "claim_amount")
         .join(limits, "policy_type", "left")
@@ -106,7 +106,7 @@ def settle_claims(cl: DataFrame, cu: DataFrame, terms: DataFrame,
     the payout max(0, amount - deductible) to cents, halves away from zero.
     Status is ignored, as in the claims system."""
     tiers = cu.select("customer_id", "premium_tier")
-    schedule = checked_broadcast(
+    schedule = F.broadcast(
         terms.groupBy("policy_type", "premium_tier").agg(F.min("deductible").alias("_deductible"))
     )
     facts = cl.select("claim_id", "loaded_at", "customer_id", "policy_type", "claim_amount")

@@ -14,6 +14,7 @@ from claimscope.functions.calendar import month_key
 from claimscope.functions.money import exact_avg, exact_sum_or_zero, pct
 from claimscope.functions.risk import HIGH_RISK_CATEGORIES, REVIEW_THRESHOLD, round_half_even
 from claimscope.operators import analytics
+from claimscope.session import settled
 
 
 def portfolio_overview(cl: DataFrame, cu: DataFrame, fs: DataFrame, sc: DataFrame) -> DataFrame:
@@ -166,8 +167,7 @@ def dashboard_document(spark: SparkSession, cl: DataFrame, cu: DataFrame, fs: Da
     subquery over that small result, over the stored scores or over the scored
     claims, so the document is assembled without joining the sections.
     """
-    totals = section_totals(cl).cache()
-    totals.count()
+    totals = settled(section_totals(cl))
     whole = totals.filter(sum(F.col(f"_g_{k}") for k in SECTION_KEYS) == len(SECTION_KEYS))
     customers = cu.agg(F.count(F.lit(1))).scalar()
     high_risk = fs.agg(F.count_if(F.col("risk_category").isin(HIGH_RISK_CATEGORIES))).scalar()

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimscope.functions.joins import checked_broadcast
 from claimscope.operators import prepare
 from claimscope.session import job_dir
 from claimscope.sources import intake, sinks, snapshots, tables
@@ -40,19 +39,15 @@ def merge_intake(current: DataFrame, valid: DataFrame) -> DataFrame:
     load time yet); other claims keep their current row. The label always
     comes from the current claim.
 
-    Intake deliveries are small next to the claims table, so the latest intake
-    row per claim is broadcast after a size check: current claims pick up
-    their replacement in a map-side lookup, and only the claim ids of the
-    current table are shuffled to find the claims that are new. Beyond the size
-    bound the same plan runs as shuffled joins.
+    Both joins are by claim id; adaptive execution broadcasts the intake where it
+    turns out small.
 
     ``valid`` should be a stored or materialized table of validated rows (as
     the ingest job writes), not the lazy parse: planning the parse's wide
     validation expressions together with these joins is needlessly costly.
     """
     incoming = latest_intake(valid).select(*[F.col(c).alias(f"_i_{c}") for c in CLAIM_COLUMNS])
-    lookup = checked_broadcast(incoming)
-    replaced = current.join(lookup, current["claim_id"] == lookup["_i_claim_id"], "left")
+    replaced = current.join(incoming, current["claim_id"] == incoming["_i_claim_id"], "left")
     has_intake = F.col("_i_claim_id").isNotNull()
     updated = replaced.select(
         *[F.when(has_intake, F.col(f"_i_{c}")).otherwise(F.col(c)).alias(c) for c in CLAIM_COLUMNS],

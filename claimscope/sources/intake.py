@@ -64,7 +64,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Built as a few narrow projections that refer to earlier columns by name,
     so every expression stays small.
     """
-    line = F.regexp_replace(F.col("line"), "\r$", "")
+    line = F.regexp_replace(F.col("line"), r"\r\z", "")
     body = lines.filter(F.col("line_no") > 1).withColumn("_text", line).filter(F.col("_text") != "")
     body = body.withColumn("_fields", F.transform(F.split(F.col("_text"), FIELD_SPLIT, -1), _clean))
     texts = body.select(

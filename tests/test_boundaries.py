@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimscope.models import metrics
 from claimscope.operators import analytics, features, fraud, portfolio, prepare, scoring, summary
+from tests.conftest import table_dir
 from tests.rows import cid, claims, customers, scores, terms
 
 
@@ -292,21 +293,21 @@ def test_exact_quantile_matches_sorting_with_a_hot_value(spark):
     assert exact_quantile(df.filter("claim_amount is null"), "claim_amount", 0.9) is None
 
 
-def test_lookup_join_splits_hot_keys_without_changing_rows(spark):
-    from claimscope.functions.joins import hot_keys, lookup_join
-
-    # Customer HOT files half of all claims; one claim has no customer.
-    rows = [{"claim_id": cid(i), "customer_id": "HOT" if i % 2 else f"C{i % 7}"} for i in range(400)]
-    rows.append({"claim_id": cid(999), "customer_id": None})
-    cl = claims(spark, *rows).select("claim_id", "customer_id")
-    people = customers(spark, *[{"customer_id": c, "premium_tier": t} for c, t in
-                                [("HOT", "Gold"), ("C0", "Silver"), ("C2", None), ("C4", "Bronze")]])
-    dim = people.select("customer_id", "premium_tier")
-    assert hot_keys(cl, "customer_id", share=0.3) == ["HOT"]
-    def rows_of(df):
-        return sorted((tuple("" if v is None else v for v in r) for r in df.collect()))
-
-    for how in ("inner", "left", "left_semi"):
-        split = lookup_join(cl, dim, "customer_id", how, share=0.3)
-        plain = cl.join(dim, "customer_id", how).select(*split.columns)
-        assert rows_of(split) == rows_of(plain), how
+def test_results_follow_a_table_that_changes_during_a_session(spark, scratch):
+    from claimscope.plans import reports
+
+    claims_path, terms_path = f"{scratch}/claims_master.parquet", f"{scratch}/policy_terms.parquet"
+    claims(spark, {"claim_id": cid(1), "policy_type": "Auto", "claim_amount": 900.0}).write.parquet(claims_path)
+    for cap in (500.0, 100.0):
+        terms = spark.createDataFrame([("Auto", "Gold", 250, cap)],
+                                      "policy_type string, premium_tier string, deductible int, amount_cap double")
+        terms.write.mode("overwrite").parquet(terms_path)
+        assert [r["capped_amount"] for r in reports.cap_amounts(spark, scratch).collect()] == [cap]
+
+
+def test_plan_of_eligible_claims_reads_each_table_once(spark):
+    from claimscope.plans import reports
+
+    plan = reports.eligible_claims(spark, table_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2, plan
+
