@@ -28,10 +28,11 @@ band. Groups of thousands of copies don't make thousands squared of pairs:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.llm.graph import components, relabelled
@@ -176,6 +177,19 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float, size: int) ->
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+@contextmanager
+def _plain_planning(spark: SparkSession) -> Iterator[None]:
+    """Without inferred constraints: over many stored steps with renamed ids their
+    number explodes, and the planning of one join takes minutes and gigabytes."""
+    name = "spark.sql.constraintPropagation.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, size: int = 5) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a Jaccard
     similarity of at least ``similarity``, directly or through others.
@@ -187,6 +201,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, size: int = 5) ->
     no part: their component_id is null and kept is true. Repeated rows with one
     doc_id are one document and get equal results.
     """
+    with _plain_planning(docs.sparkSession):
+        return _grouped(docs, similarity, size)
+
+
+def _grouped(docs: DataFrame, similarity: float, size: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = settled(texts.mapInArrow(
         lambda batches: _signed(batches, size),
