@@ -10,29 +10,20 @@ At the default threshold of 0.75 a pair has one chance in 190,000 to share no
 band. Groups of thousands of copies don't make thousands squared of pairs:
 
 1. Equal sets are one class, represented by its smallest document id.
-2. The centre of a band bucket is the member that meets most others over all its
-   bands: for edited copies that is their original. Each class is compared with
-   the foremost of its centres; then, as far as they aren't in its component yet,
-   with the other centres and with its neighbours in each bucket, sorted by the
-   bands that follow, where the most similar members stand side by side.
+2. In each band bucket, every member is compared with the smallest member only.
 3. In buckets that then still hold more than one component, members outside the
-   component of the centre are compared with all others that aren't in their
+   component of the smallest are compared with all others that aren't in their
    own component. Pairs left out lie in one component already, so no link that
-   could join two components is lost. Two bits of each register travel with the
-   members, so that pairs far below the threshold end in the join itself; and so
-   does the number of shingles that a member has in common with any other, which
-   must be enough for the similarity (of edited copies too far from their
-   original, it never is).
+   could join two components is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.llm.graph import components, relabelled
@@ -72,38 +63,20 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
     return np.clip((equal - chance) / (1 - chance), 0, 1)
 
 
-def sketch(signature: np.ndarray) -> np.ndarray:
-    """The two lowest bits of each register, packed into integers."""
-    return np.packbits(np.unpackbits((signature & 3).astype(np.uint8)[:, None], axis=1)[:, 6:]).view(np.int64)
-
-
-def may_be_similar(similarity: float) -> Column:
-    """Whether sizes and sketches (n_a, n_b, s_a, s_b) allow the similarity: unequal
-    registers differ in one of their two bits on average; five standard
-    deviations above that number are let pass."""
-    unequal = REGISTERS * (1 - similarity)
-    most = unequal + 5 * (unequal * (1.5 - (1 - similarity))) ** 0.5
-    differing = sum((F.bit_count(F.get("s_a", F.lit(k)).bitwiseXOR(F.get("s_b", F.lit(k)))) for k in range(REGISTERS // 32)), F.lit(0))
-    return (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * similarity) & (differing <= most)
-
-
 def _signed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, rows = hash_words(batch.column(1))
-        sizes, sums, checks, bands, sketches = [], [], [], [], []
+        sizes, sums, checks, bands = [], [], [], []
         for begin, end in zip(rows[:-1], rows[1:]):
             items = shingles(words[begin:end], size)
             sizes.append(len(items))
             sums.append(items.sum(dtype=np.uint64))
             checks.append(mixed(items ^ MASKS[0]).sum(dtype=np.uint64))
-            signature = registers(items) if len(items) else None
-            bands.append(None if signature is None else signature.view(np.int64))
-            sketches.append(None if signature is None else sketch(signature))
+            bands.append(registers(items).view(np.int64) if len(items) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
-             pa.array(np.array(checks, np.uint64).view(np.int64)), pa.array(bands, pa.list_(pa.int64())),
-             pa.array(sketches, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "sum", "check", "bands", "sketch"])
+             pa.array(np.array(checks, np.uint64).view(np.int64)), pa.array(bands, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "sum", "check", "bands"])
 
 
 def _column_matrix(column: pa.Array) -> np.ndarray:
@@ -131,32 +104,6 @@ def _likely(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame
             .mapInArrow(estimate, "a bigint, b bigint"))
 
 
-def _shared_items(open_ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """doc_id and own_items: how many of its shingles no other of ``open_ids`` has."""
-    def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, rows = hash_words(batch.column(1))
-            own = [shingles(words[a:b], size).view(np.int64) for a, b in zip(rows[:-1], rows[1:])]
-            if own:
-                ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in own])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own)), pa.array(ids)], names=["item", "doc_id"])
-
-    each = texts.join(open_ids, "doc_id").select("doc_id", "text").mapInArrow(items, "item bigint, doc_id bigint")
-    alone = each.groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("_last")).filter("doc_id = _last")
-    return alone.groupBy("doc_id").agg(F.count("item").alias("own_items"))
-
-
-def _side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's doc_id with those of the next three rows, where the bucket is the
-    same and the component another."""
-    for batch in batches:
-        bucket, doc_id, own = (column.to_numpy() for column in batch.columns)
-        for k in (1, 2, 3):
-            open_rows = (bucket[k:] == bucket[:-k]) & (own[k:] != own[:-k])
-            a, b = doc_id[k:][open_rows], doc_id[:-k][open_rows]
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
-
-
 def _linked(pairs: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
     """Pairs (a, b) whose full shingle sets are similar enough."""
     percent = round(similarity * 10_000)
@@ -177,19 +124,6 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float, size: int) ->
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-@contextmanager
-def _plain_planning(spark: SparkSession) -> Iterator[None]:
-    """Without inferred constraints: over many stored steps with renamed ids their
-    number explodes, and the planning of one join takes minutes and gigabytes."""
-    name = "spark.sql.constraintPropagation.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, size: int = 5) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a Jaccard
     similarity of at least ``similarity``, directly or through others.
@@ -201,77 +135,43 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, size: int = 5) ->
     no part: their component_id is null and kept is true. Repeated rows with one
     doc_id are one document and get equal results.
     """
-    with _plain_planning(docs.sparkSession):
-        return _grouped(docs, similarity, size)
-
-
-def _grouped(docs: DataFrame, similarity: float, size: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = settled(texts.mapInArrow(
         lambda batches: _signed(batches, size),
-        "doc_id bigint, n_shingles bigint, sum bigint, check bigint, bands array<bigint>, "
-        "sketch array<bigint>"))
+        "doc_id bigint, n_shingles bigint, sum bigint, check bigint, bands array<bigint>"))
 
     content = ["n_shingles", "sum", "check"]
     with_words = signed.filter("doc_id is not null and n_shingles > 0")
     classes = settled(with_words.groupBy(content).agg(F.min("doc_id").alias("class_id")))
     members = with_words.select("doc_id", *content).join(classes, content).select("doc_id", "class_id").distinct()
     chosen = settled(with_words.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-                     .dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "bands", "sketch"))
+                     .dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "bands"))
 
     # Buckets of one band that hold more than one class, with their members.
-    in_bands = (chosen.select("doc_id", "n_shingles", "sketch", "bands", F.posexplode("bands").alias("band", "key"))
-                .withColumn("following", F.array(*(F.get("bands", (F.col("band") + k) % (REGISTERS // BAND)) for k in (1, 2)))).drop("bands")
-                .withColumn("bucket", F.xxhash64("band", "key")).drop("band", "key"))
-    shared = settled(in_bands.groupBy("bucket").agg(F.count("doc_id").alias("met")).filter("met > 1"))
+    in_bands = (chosen.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
+                .select("doc_id", "n_shingles", F.xxhash64("band", "key").alias("bucket")))
+    shared = settled(in_bands.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                     .filter("first <> last").select("bucket", "first"))
     rows = settled(in_bands.join(shared, "bucket"))
-    meets = settled(rows.groupBy("doc_id").agg(F.sum("met").alias("meets")))
-    rank = F.struct("meets", (-F.col("doc_id")).alias("minus_id"))
-    centres = settled(rows.select("bucket", "doc_id").join(meets, "doc_id").groupBy("bucket").agg(F.max(rank).alias("centre")))
-    rows = settled(rows.drop("met").join(centres, "bucket").withColumn("first", -F.col("centre.minus_id")))
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        return settled(_linked(_likely(pairs, chosen, similarity), texts, similarity, size))
-
-    def placed(labels: DataFrame) -> DataFrame:
-        """The component of each member and of its bucket's centre."""
-        own = relabelled(rows.withColumn("own", F.col("doc_id")), "own", labels)
-        return settled(relabelled(own.withColumn("main", F.col("first")), "main", labels))
-
-    to_first = rows.filter("doc_id <> first").groupBy(F.col("doc_id").alias("a")).agg((-F.max("centre")["minus_id"]).alias("b"))
-    links = compared(to_first)
+    to_first = settled(rows.filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+                       .distinct())
+    links = settled(_linked(_likely(to_first, chosen, similarity), texts, similarity, size))
     labels = components(links)
-    members_now = placed(labels)
-    other_firsts = members_now.filter("own <> main").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    beside = (members_now.repartitionByRange("bucket", "following").sortWithinPartitions("bucket", "following")
-              .select("bucket", "doc_id", "own").mapInArrow(_side_by_side, "a bigint, b bigint"))
-    more = compared(other_firsts.unionByName(beside).distinct().join(to_first, ["a", "b"], "left_anti"))
-    if not more.isEmpty():
-        links = links.unionByName(more)
-        labels = components(links)
-        members_now = placed(labels)
-
-    # What the comparisons with the centres have left open.
-    # A bucket matters only if it holds more than one component.
-    mixed = members_now.groupBy("bucket").agg(F.min("own").alias("_least"), F.max("own").alias("_most"), F.min("n_shingles").alias("fewest")).filter("_least <> _most")
-    members_now = settled(members_now.join(settled(mixed.select("bucket", "fewest")), "bucket"))
-    own_items = settled(_shared_items(members_now.select("doc_id").distinct(), texts, size))
-    members_now = members_now.join(own_items, "doc_id", "left").withColumn(
-        "in_common", F.col("n_shingles") - F.coalesce("own_items", F.lit(0)))
-    # Not even the smallest member could be similar enough to one with too few in common.
-    smallest = F.greatest(F.col("fewest"), F.col("n_shingles") * similarity)
-    members_now = settled(members_now.filter(
-        F.col("in_common") >= (F.col("n_shingles") + smallest) * (similarity / (1 + similarity)) - 1e-6))
-    outside = members_now.filter("own <> main").select(
-        "bucket", F.col("doc_id").alias("a"), F.col("own").alias("own_a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("s_a"),
-        F.col("in_common").alias("c_a"))
-    others = members_now.filter("doc_id <> first").select(
-        "bucket", F.col("doc_id").alias("b"), F.col("own").alias("own_b"), "main", F.col("n_shingles").alias("n_b"), F.col("sketch").alias("s_b"),
-        F.col("in_common").alias("c_b"))
-    enough = F.least("c_a", "c_b") >= (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity)) - 1e-6
+
+    # What the comparison with the first of each bucket has left open.
+    placed = relabelled(rows.withColumn("own", F.col("doc_id")), "own", labels)
+    placed = relabelled(placed.withColumn("main", F.col("first")), "main", labels)
+    placed = settled(placed.select("bucket", "doc_id", "n_shingles", "own", "main"))
+    outside = placed.filter("own <> main").select("bucket", F.col("doc_id").alias("a"), F.col("own").alias("own_a"),
+                                                F.col("n_shingles").alias("size_a"))
+    others = placed.select("bucket", F.col("doc_id").alias("b"), F.col("own").alias("own_b"), "main",
+                           F.col("n_shingles").alias("size_b"))
     open_pairs = (outside.join(others, "bucket").filter("own_a <> own_b and (own_b = main or a < b)")
-                  .filter(enough & may_be_similar(similarity)).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    more = compared(open_pairs)
+                  .filter((F.col("size_a") >= F.col("size_b") * similarity) & (F.col("size_b") >= F.col("size_a") * similarity))
+                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+                  .join(to_first, ["a", "b"], "left_anti"))
+    more = settled(_linked(_likely(open_pairs, chosen, similarity), texts, similarity, size))
     if not more.isEmpty():
         labels = components(links.unionByName(more))
 
