@@ -30,43 +30,43 @@ def vocabulary(folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_text()
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, path: str) -> DataFrame:
     """The visible text of all pages."""
-    return visible_text(table(spark, folder, "pages"))
+    return visible_text(table(spark, path, "pages"))
 
 
-def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+def document_likelihoods(spark: SparkSession, path: str) -> DataFrame:
     """Log-probability of all documents; a tenth is kept from training for evaluation."""
-    docs, held_out = table(spark, folder, "documents"), fold("doc_id", 10) == 0
+    docs, held_out = table(spark, path, "documents"), fold("doc_id", 10) == 0
     scored = language_model_scores(docs, docs.filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+def packed_documents(spark: SparkSession, path: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 ids, a row a piece."""
-    return pack_sequences(table(spark, folder, "documents"), vocabulary(), with_ids=False).drop("ids")
+    return pack_sequences(table(spark, path, "documents"), vocabulary(), with_ids=False).drop("ids")
 
 
-def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+def contaminated_documents(spark: SparkSession, path: str) -> DataFrame:
     """Every occurrence of a benchmark text in the documents."""
-    return benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return benchmark_passages(table(spark, path, "documents"), table(spark, path, "benchmark"))
 
 
-def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_documents(spark: SparkSession, path: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
-    return near_duplicates(table(spark, folder, "documents"))
+    return near_duplicates(table(spark, path, "documents"))
 
 
-def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """Quality scores of all documents; a fifth is kept from the fit for evaluation."""
-    docs = table(spark, folder, "documents")
-    model = fit_quality(docs.filter(fold("doc_id", 5) != 0), table(spark, folder, "labels"))
+    docs = table(spark, path, "documents")
+    model = fit_quality(docs.filter(fold("doc_id", 5) != 0), table(spark, path, "labels"))
     return score_quality(docs, model).withColumn("held_out", fold("doc_id", 5) == 0)
 
 
-def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+def document_toxicity(spark: SparkSession, path: str) -> DataFrame:
     """Toxicity scores of all documents; a fifth is kept from the fit for evaluation."""
-    docs = table(spark, folder, "documents")
-    model = fit_toxicity(docs.filter(fold("doc_id", 5) != 0), table(spark, folder, "labels"))
+    docs = table(spark, path, "documents")
+    model = fit_toxicity(docs.filter(fold("doc_id", 5) != 0), table(spark, path, "labels"))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "passages")

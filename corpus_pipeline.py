@@ -66,12 +66,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``; stage results are written
+def run(spark: SparkSession, path: str) -> DataFrame:
+    """Apply all stages to the documents in ``path``; stage results are written
     under the session's shared checkpoint folder, a new folder for each run."""
     out = f"{work_dir(spark)}/corpus/{uuid.uuid4().hex}"
-    docs = table(spark, folder, "documents")
+    docs = table(spark, path, "documents")
     for number, (name, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{out}/{number}-{name}")
+        stage(spark, docs, path).write.parquet(f"{out}/{number}-{name}")
         docs = spark.read.parquet(f"{out}/{number}-{name}")
     return docs
