@@ -54,7 +54,6 @@ def test_customer_reports_aggregate_before_joining(spark, path):
     assert text.count("partial_count") >= 1
 
 
-def test_hot_customers_join_map_side(spark, path):
+def test_joining_claims_to_customers_reads_each_table_once(spark, path):
     text = formatted(reports.enrich_claims(spark, path))
-    assert "BroadcastHashJoin" in text
-    assert "Union" in text
+    assert text.split("\n\n")[0].count("Scan parquet") == 2 and "Union" not in text and "InMemoryTableScan" not in text
