@@ -14,7 +14,9 @@ band. Groups of thousands of copies don't make thousands squared of pairs:
 3. In buckets that then still hold more than one component, members outside the
    component of the smallest are compared with all others that aren't in their
    own component. Pairs left out lie in one component already, so no link that
-   could join two components is lost.
+   could join two components is lost. A pair meets once, in its first common
+   band, and only if both have enough shingles in common with any other member;
+   edited copies too far from their original to link don't.
 """
 
 from __future__ import annotations
@@ -26,9 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.graph import components, relabelled
+from claimscope.llm.graph import components, relabelled, stored
 from claimscope.llm.words import hash_words, mixed, shingles
-from claimscope.session import settled
 
 REGISTERS = 128
 BAND = 4
@@ -124,6 +125,22 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float, size: int) ->
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _alone(ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """For each of ``ids`` (doc_id) how many of its shingles no other of them has."""
+    def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, rows = hash_words(batch.column(1))
+            for doc_id, begin, end in zip(batch.column(0).to_pylist(), rows[:-1], rows[1:]):
+                own = shingles(words[begin:end], size).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), doc_id))],
+                                                 names=["item", "doc_id"])
+
+    each = texts.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(items, "item bigint, doc_id bigint")
+    alone = (each.groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+             .filter("doc_id = last").groupBy("doc_id").agg(F.count("item").alias("alone")))
+    return ids.join(alone, "doc_id", "left").select("doc_id", F.coalesce("alone", F.lit(0)).alias("alone"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, size: int = 5) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a Jaccard
     similarity of at least ``similarity``, directly or through others.
@@ -136,42 +153,50 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, size: int = 5) ->
     doc_id are one document and get equal results.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = settled(texts.mapInArrow(
+    signed = stored(texts.mapInArrow(
         lambda batches: _signed(batches, size),
         "doc_id bigint, n_shingles bigint, sum bigint, check bigint, bands array<bigint>"))
 
     content = ["n_shingles", "sum", "check"]
     with_words = signed.filter("doc_id is not null and n_shingles > 0")
-    classes = settled(with_words.groupBy(content).agg(F.min("doc_id").alias("class_id")))
+    classes = stored(with_words.groupBy(content).agg(F.min("doc_id").alias("class_id")))
     members = with_words.select("doc_id", *content).join(classes, content).select("doc_id", "class_id").distinct()
-    chosen = settled(with_words.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    chosen = stored(with_words.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
                      .dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "bands"))
 
     # Buckets of one band that hold more than one class, with their members.
     in_bands = (chosen.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
-                .select("doc_id", "n_shingles", F.xxhash64("band", "key").alias("bucket")))
-    shared = settled(in_bands.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                .select("doc_id", "n_shingles", "band", F.xxhash64("band", "key").alias("bucket")))
+    shared = stored(in_bands.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                      .filter("first <> last").select("bucket", "first"))
-    rows = settled(in_bands.join(shared, "bucket"))
+    rows = stored(in_bands.join(shared, "bucket"))
 
-    to_first = settled(rows.filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    to_first = stored(rows.filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
                        .distinct())
-    links = settled(_linked(_likely(to_first, chosen, similarity), texts, similarity, size))
+    links = stored(_linked(_likely(to_first, chosen, similarity), texts, similarity, size))
     labels = components(links)
 
     # What the comparison with the first of each bucket has left open.
     placed = relabelled(rows.withColumn("own", F.col("doc_id")), "own", labels)
-    placed = relabelled(placed.withColumn("main", F.col("first")), "main", labels)
-    placed = settled(placed.select("bucket", "doc_id", "n_shingles", "own", "main"))
-    outside = placed.filter("own <> main").select("bucket", F.col("doc_id").alias("a"), F.col("own").alias("own_a"),
-                                                F.col("n_shingles").alias("size_a"))
-    others = placed.select("bucket", F.col("doc_id").alias("b"), F.col("own").alias("own_b"), "main",
-                           F.col("n_shingles").alias("size_b"))
-    open_pairs = (outside.join(others, "bucket").filter("own_a <> own_b and (own_b = main or a < b)")
-                  .filter((F.col("size_a") >= F.col("size_b") * similarity) & (F.col("size_b") >= F.col("size_a") * similarity))
-                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    placed = stored(relabelled(placed.withColumn("main", F.col("first")), "main", labels))
+    several = placed.groupBy("bucket").agg(F.min("own").alias("least"), F.max("own").alias("most")).filter("least <> most")
+    placed = stored(placed.join(several, "bucket", "left_semi"))
+    common = (_alone(stored(placed.select("doc_id").distinct()), texts, size).join(chosen, "doc_id")
+              .withColumn("in_common", F.col("n_shingles") - F.col("alone"))
+              .filter(F.col("in_common") >= F.col("n_shingles") * similarity - 1e-6).select("doc_id", "in_common", "bands"))
+    placed = stored(placed.join(common, "doc_id").select("bucket", "band", "doc_id", "n_shingles", "in_common", "own", "main", "bands"))
+    ends = [placed.select("bucket", *(F.col(name).alias(f"{name}_{end}") for name in placed.columns if name != "bucket"))
+            for end in ("a", "b")]
+    # Sets of n and m items have a similarity of t or more if they share t / (1 + t) * (n + m).
+    needed = (F.col("n_shingles_a") + F.col("n_shingles_b")) * (similarity / (1 + similarity)) - 1e-6
+    first_common = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True) - 1
+    open_pairs = (ends[0].filter("own_a <> main_a").join(ends[1], "bucket")
+                  .filter("own_a <> own_b and (own_b = main_b or doc_id_a < doc_id_b)")
+                  .filter(F.least("in_common_a", "in_common_b", "n_shingles_a", "n_shingles_b") >= needed)
+                  .filter(first_common == F.col("band_a"))
+                  .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
                   .join(to_first, ["a", "b"], "left_anti"))
-    more = settled(_linked(_likely(open_pairs, chosen, similarity), texts, similarity, size))
+    more = stored(_linked(_likely(open_pairs, chosen, similarity), texts, similarity, size))
     if not more.isEmpty():
         labels = components(links.unionByName(more))
 

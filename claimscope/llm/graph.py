@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.session import settled
+from claimscope.session import work_dir
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written as a table under the shared checkpoint folder and read
+    again. Unlike a checkpoint, the table doesn't hand on what the planner inferred
+    about its columns, which over many steps with renamed ids outgrows the data."""
+    path = f"{work_dir(frame.sparkSession)}/steps/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -16,10 +27,10 @@ def _oriented(edges: DataFrame) -> DataFrame:
 
 def _flattened(parents: DataFrame) -> DataFrame:
     """Follow (node, root) pointers to their ends, doubling the reach each time."""
-    parents = settled(parents)
+    parents = stored(parents)
     while True:
         above = parents.select(F.col("node").alias("root"), F.col("root").alias("_next"))
-        step = settled(parents.join(above, "root", "left")
+        step = stored(parents.join(above, "root", "left")
                        .select("node", F.coalesce("_next", "root").alias("root"),
                                F.col("_next").isNotNull().alias("_moved")))
         parents = step.drop("_moved")
@@ -40,14 +51,14 @@ def components(edges: DataFrame) -> DataFrame:
     Every round hangs each node below its smallest neighbour, follows those
     pointers to their ends and contracts the edges to what still joins different
     trees, so the number of rounds grows with the logarithm of the number of
-    nodes. Each state is stored in the checkpoint folder. Only emptiness tests
+    nodes. Each state is a table in the checkpoint folder. Only emptiness tests
     reach the driver.
     """
-    edges = settled(_oriented(edges))
+    edges = stored(_oriented(edges))
     labels = None
     while True:
         roots = _flattened(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
-        labels = roots if labels is None else settled(relabelled(labels, "root", roots).unionByName(roots))
+        labels = roots if labels is None else stored(relabelled(labels, "root", roots).unionByName(roots))
         if roots.isEmpty():
             return labels
-        edges = settled(_oriented(relabelled(relabelled(edges, "a", roots), "b", roots)))
+        edges = stored(_oriented(relabelled(relabelled(edges, "a", roots), "b", roots)))
