@@ -14,9 +14,10 @@ band. Groups of thousands of copies don't make thousands squared of pairs:
 3. In buckets that then still hold more than one component, members outside the
    component of the smallest are compared with all others that aren't in their
    own component. Pairs left out lie in one component already, so no link that
-   could join two components is lost. A pair meets once, in its first common
-   band, and only if both have enough shingles in common with any other member;
-   edited copies too far from their original to link don't.
+   could join two components is lost. Members are compared only if the shingles
+   that many of them have would do for a link, or together with the rarer ones
+   that just these two share. Edited copies too far from their original to link
+   to it have too few of the first and hardly any of the second.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ from claimscope.llm.words import hash_words, mixed, shingles
 REGISTERS = 128
 BAND = 4
 MANTISSA_BITS = 10
+# Shingles of at most so many open members are counted pair by pair. Any number gives
+# the same links; it only shifts work between the two ways of finding open pairs.
+RARE = 16
 _random = np.random.default_rng(11)
 MASKS = _random.integers(0, 2**63, REGISTERS, dtype=np.uint64)
 FACTORS = _random.integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -125,8 +129,9 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float, size: int) ->
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _alone(ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """For each of ``ids`` (doc_id) how many of its shingles no other of them has."""
+def _rare_items(ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """(item, met, doc_id): the shingles of ``ids`` (doc_id) that at most RARE of
+    them have, and how many do."""
     def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, rows = hash_words(batch.column(1))
@@ -135,10 +140,52 @@ def _alone(ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), doc_id))],
                                                  names=["item", "doc_id"])
 
-    each = texts.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(items, "item bigint, doc_id bigint")
-    alone = (each.groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-             .filter("doc_id = last").groupBy("doc_id").agg(F.count("item").alias("alone")))
-    return ids.join(alone, "doc_id", "left").select("doc_id", F.coalesce("alone", F.lit(0)).alias("alone"))
+    own_texts = texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    each = stored(own_texts.mapInArrow(items, "item bigint, doc_id bigint"))
+    rare = each.groupBy("item").agg(F.count("doc_id").alias("met")).filter(F.col("met") <= RARE)
+    return each.join(rare, "item").select("item", "met", "doc_id")
+
+
+def _ends(members: DataFrame, key: str) -> list[DataFrame]:
+    """``members`` twice, for a join on ``key``, with _a and _b after other names."""
+    return [members.select(key, *(F.col(name).alias(f"{name}_{end}") for name in members.columns if name != key))
+            for end in ("a", "b")]
+
+
+def _open_pairs(placed: DataFrame, chosen: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be similar enough, from
+    ``placed``: the members of each bucket with their component (own) and that of
+    the smallest member (main)."""
+    several = placed.groupBy("bucket").agg(F.min("own").alias("least"), F.max("own").alias("most")).filter("least <> most")
+    placed = stored(placed.join(several, "bucket", "left_semi"))
+    members = stored(placed.select("doc_id", "n_shingles", "own").distinct())
+    rare = stored(_rare_items(members.select("doc_id"), texts, size))
+    counts = rare.groupBy("doc_id").agg(F.count("item").alias("rare"), F.count_if(F.col("met") == 1).alias("alone"))
+    members = stored(members.join(counts, "doc_id", "left")
+                     .withColumn("frequent", F.col("n_shingles") - F.coalesce("rare", F.lit(0)))
+                     .withColumn("shared", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("rare", "alone"))
+    # Sets of n and m items have a similarity of t or more if they share t / (1 + t) * (n + m).
+    needed = (F.col("n_shingles_a") + F.col("n_shingles_b")) * (similarity / (1 + similarity)) - 1e-6
+    pair = [F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")]
+
+    # Frequent shingles alone would do: once for each pair, in its first common band.
+    able = (members.filter(F.col("frequent") >= F.col("n_shingles") * similarity - 1e-6).select("doc_id", "frequent")
+            .join(chosen.select("doc_id", "bands"), "doc_id"))
+    one, other = _ends(stored(placed.join(able, "doc_id")), "bucket")
+    first_common = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True) - 1
+    by_frequent = (one.filter("own_a <> main_a").join(other, "bucket")
+                   .filter("own_a <> own_b and (own_b = main_b or doc_id_a < doc_id_b)")
+                   .filter(F.least("frequent_a", "frequent_b") >= needed)
+                   .filter(first_common == F.col("band_a")).select(*pair))
+
+    # Or the rare ones that they share make up for what is missing.
+    able = members.filter(F.col("shared") >= F.col("n_shingles") * similarity - 1e-6)
+    one, other = _ends(stored(rare.filter("met > 1").select("item", "doc_id").join(able, "doc_id")), "item")
+    by_rare = (one.join(other, "item").filter("doc_id_a > doc_id_b and own_a <> own_b")
+               .filter(F.least("shared_a", "shared_b") >= needed)
+               .groupBy(*pair, F.least("frequent_a", "frequent_b").alias("frequent"), needed.alias("needed"))
+               .agg(F.count("item").alias("rare")).filter("frequent + rare >= needed").select("a", "b"))
+    return by_frequent.unionByName(by_rare).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, size: int = 5) -> DataFrame:
@@ -179,23 +226,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, size: int = 5) ->
     # What the comparison with the first of each bucket has left open.
     placed = relabelled(rows.withColumn("own", F.col("doc_id")), "own", labels)
     placed = stored(relabelled(placed.withColumn("main", F.col("first")), "main", labels))
-    several = placed.groupBy("bucket").agg(F.min("own").alias("least"), F.max("own").alias("most")).filter("least <> most")
-    placed = stored(placed.join(several, "bucket", "left_semi"))
-    common = (_alone(stored(placed.select("doc_id").distinct()), texts, size).join(chosen, "doc_id")
-              .withColumn("in_common", F.col("n_shingles") - F.col("alone"))
-              .filter(F.col("in_common") >= F.col("n_shingles") * similarity - 1e-6).select("doc_id", "in_common", "bands"))
-    placed = stored(placed.join(common, "doc_id").select("bucket", "band", "doc_id", "n_shingles", "in_common", "own", "main", "bands"))
-    ends = [placed.select("bucket", *(F.col(name).alias(f"{name}_{end}") for name in placed.columns if name != "bucket"))
-            for end in ("a", "b")]
-    # Sets of n and m items have a similarity of t or more if they share t / (1 + t) * (n + m).
-    needed = (F.col("n_shingles_a") + F.col("n_shingles_b")) * (similarity / (1 + similarity)) - 1e-6
-    first_common = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True) - 1
-    open_pairs = (ends[0].filter("own_a <> main_a").join(ends[1], "bucket")
-                  .filter("own_a <> own_b and (own_b = main_b or doc_id_a < doc_id_b)")
-                  .filter(F.least("in_common_a", "in_common_b", "n_shingles_a", "n_shingles_b") >= needed)
-                  .filter(first_common == F.col("band_a"))
-                  .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
-                  .join(to_first, ["a", "b"], "left_anti"))
+    open_pairs = stored(_open_pairs(placed, chosen, texts, similarity, size).join(to_first, ["a", "b"], "left_anti"))
     more = stored(_linked(_likely(open_pairs, chosen, similarity), texts, similarity, size))
     if not more.isEmpty():
         labels = components(links.unionByName(more))
