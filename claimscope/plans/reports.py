@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.operators import analytics, fraud, portfolio, prepare, scoring, summary
+from claimscope.operators import analytics, audits, fraud, portfolio, prepare, scoring, summary
 from claimscope.sources import tables
 
 # Date at which tenure is measured when none is given.
@@ -412,3 +412,26 @@ def flagged_sample(spark: SparkSession, path: str, k: int = 20) -> DataFrame:
 def policy_split(spark: SparkSession, path: str) -> DataFrame:
     """Rows per non-null policy type, most frequent first."""
     return summary.policy_split(tables.claims(spark, path))
+
+
+# Audits -------------------------------------------------------------------
+
+def eligible_claims_by_customer(spark: SparkSession, path: str) -> DataFrame:
+    """Per customer, the claims filed under a policy type that the customer does not hold."""
+    return audits.eligible_claims_by_customer(tables.claims(spark, path), tables.policyholders(spark, path))
+
+
+def loss_ratio(spark: SparkSession, path: str, start: str = "2023-07-01", end: str = "2025-06-30") -> DataFrame:
+    """Approved payouts over earned premium per province and premium tier, both days included."""
+    return audits.loss_ratio(tables.read_table(spark, path, "policies"), tables.claims(spark, path),
+                             tables.policyholders(spark, path), start, end)
+
+
+def history_indicators(spark: SparkSession, path: str) -> DataFrame:
+    """Fraud indicators of each current claim derived from the customer's earlier claims."""
+    return audits.history_indicators(tables.claims(spark, path))
+
+
+def review_thresholds(spark: SparkSession, path: str) -> DataFrame:
+    """Claims sent to review and known fraud caught at every whole review threshold."""
+    return audits.review_thresholds(tables.claims(spark, path), tables.claim_scores(spark, path))

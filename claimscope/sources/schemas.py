@@ -92,6 +92,17 @@ POLICY_TERMS = T.StructType(
     ]
 )
 
+POLICIES = T.StructType(
+    [
+        T.StructField("policy_term_id", T.LongType(), True),
+        T.StructField("customer_id", T.StringType(), True),
+        T.StructField("policy_type", T.StringType(), True),
+        T.StructField("term_start", T.DateType(), True),
+        T.StructField("term_end", T.DateType(), True),
+        T.StructField("annual_premium", T.DoubleType(), True),
+    ]
+)
+
 # Columns a scored claim carries after the risk derivation.
 SCORE_DERIVED = [
     "anomaly_score",
@@ -108,4 +119,5 @@ TABLE_SCHEMAS = {
     "claim_scores": CLAIM_SCORES,
     "claims_csv": CLAIMS_CSV,
     "policy_terms": POLICY_TERMS,
+    "policies": POLICIES,
 }
