@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimscope.operators import prepare
+from claimscope.plans import reports
 from claimscope.session import job_dir
 from claimscope.sources import intake, sinks, snapshots, tables
 from claimscope.sources.schemas import CLAIM_COLUMNS, CLAIMS_MASTER, CLAIMS_MASTER_COLUMNS
@@ -63,15 +63,28 @@ def merge_intake(current: DataFrame, valid: DataFrame) -> DataFrame:
     return updated.select(*CLAIMS_MASTER_COLUMNS).unionByName(new.select(*CLAIMS_MASTER_COLUMNS))
 
 
+def with_newer_claims(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """``stored`` with the rows of ``current`` that it lacks or holds in an older
+    version. A stored row without a load time came from an intake file and stays."""
+    known = stored.select("claim_id", F.col("loaded_at").alias("_stored_at"), F.lit(True).alias("_known"))
+    newer = (current.join(known, "claim_id", "left").filter("_known is null or loaded_at > _stored_at")
+             .select(*CLAIMS_MASTER_COLUMNS))
+    kept = stored.join(newer.select("claim_id"), "claim_id", "left_anti")
+    return kept.select(*CLAIMS_MASTER_COLUMNS).unionByName(newer)
+
+
 def merge_claim_intake(spark: SparkSession, path: str) -> DataFrame:
-    """Merge validated intake rows into the current claims and store the result
-    as the next version of the current-claims table. Intake rows come from the
-    table the ingest job writes (it runs first); the merge is a pure function
-    of the delivered tables, so rerunning it stores identical rows."""
+    """Merge validated intake rows into the stored claims table and return its new
+    version. The table starts as the current claims; each later merge builds on
+    what the last one left, so claims of earlier deliveries stay. Merging the same
+    intake again stores identical rows. Intake rows come from the table the ingest
+    job writes (it runs first)."""
     valid = ingest_claims_csv(spark, path)
-    current = prepare.dedupe_claims(tables.claims(spark, path))
-    merged = merge_intake(current, valid)
+    current = reports.dedupe_claims(spark, path)
     base = f"{job_dir(spark, 'merge_claim_intake', path)}/current_claims"
-    version = (snapshots.latest_version(spark, base) or 0) + 1
-    snapshots.write_version(merged, base, version)
+    last = snapshots.latest_version(spark, base)
+    if last:
+        current = with_newer_claims(snapshots.read_version(spark, base, CLAIMS_MASTER, last), current)
+    version = (last or 0) + 1
+    snapshots.write_version(merge_intake(current, valid), base, version)
     return snapshots.read_version(spark, base, CLAIMS_MASTER, version)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.operators import analytics, audits, fraud, portfolio, prepare, scoring, summary
-from claimscope.sources import tables
+from claimscope.session import job_dir
+from claimscope.sources import snapshots, tables
+from claimscope.sources.schemas import CLAIMS_MASTER
 
 # Date at which tenure is measured when none is given.
 DEFAULT_AS_OF = "2025-07-01"
@@ -27,8 +29,12 @@ def _selection(spark: SparkSession, path: str, start=None, end=None, policy_type
 # Preparation --------------------------------------------------------------
 
 def dedupe_claims(spark: SparkSession, path: str) -> DataFrame:
-    """Current version of each claim: the row with the latest ``loaded_at``."""
-    return prepare.dedupe_claims(tables.claims(spark, path))
+    """Current version of each claim: the row with the latest ``loaded_at``, written
+    as the next version of the table of current claims and read from there."""
+    table = f"{job_dir(spark, 'dedupe_claims', path)}/current_claims"
+    version = (snapshots.latest_version(spark, table) or 0) + 1
+    snapshots.write_version(prepare.dedupe_claims(tables.claims(spark, path)), table, version)
+    return snapshots.read_version(spark, table, CLAIMS_MASTER, version)
 
 
 def scored_claims(spark: SparkSession, path: str) -> DataFrame:

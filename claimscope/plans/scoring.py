@@ -11,8 +11,9 @@ new ``run=<millis>`` folder under the session's shared working folder:
     model/                  forest nodes, fitted statistics and the classifier
     _COMPLETE/              written last
 
-A complete earlier run is reused as it is; a run stopped part-way leaves an
-unmarked folder that no reader takes, and the next run starts a new folder.
+A complete earlier run over the same claim files is reused as it is; once a file
+is added or replaced, the models are fitted again. A run stopped part-way leaves
+an unmarked folder that no reader takes, and the next run starts a new folder.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ from claimscope.models import metrics
 from claimscope.operators import features as feat
 from claimscope.operators import prepare
 from claimscope.session import job_dir
-from claimscope.sources import sinks, tables
+from claimscope.sources import sinks, snapshots, tables
+from claimscope.sources.schemas import TABLE_SCHEMAS
 
 # Isolation forest settings.
 FOREST_TREES = 200
@@ -168,6 +170,15 @@ def load_models(spark: SparkSession, folder: str) -> ScoringModels:
     return ScoringModels(params["vocab"], params["threshold"], scaling, forest, model)
 
 
+def latest_run(spark: SparkSession, path: str, name: str = "score_claims", out: str | None = None) -> str | None:
+    """Folder of the newest complete run if the claim files are still those that
+    it was fitted on, else None."""
+    latest = sinks.latest_complete_run(spark, out or job_dir(spark, name, path))
+    if latest and sinks.completion_note(spark, latest) == tables.file_state(tables.claims(spark, path)):
+        return latest
+    return None
+
+
 def run_scoring(spark: SparkSession, path: str, use_labels: bool = True, if_missing: bool = True,
                 out: str | None = None) -> str:
     """Fit, score and publish; returns the folder of the run's outputs.
@@ -175,16 +186,17 @@ def run_scoring(spark: SparkSession, path: str, use_labels: bool = True, if_miss
     Each run writes into a new ``run=<millis>`` folder under ``out`` and marks
     it complete last, so a complete set is never overwritten and a stopped run
     never leaves a partial set that readers would take. With ``if_missing``
-    the newest complete run for the same input is returned as it is.
+    the newest complete run is returned as it is while the claim files are
+    those that it read.
     """
     name = "score_claims" if use_labels else "score_claims_unsupervised"
-    base = out or job_dir(spark, name, path)
     if if_missing:
-        latest = sinks.latest_complete_run(spark, base)
+        latest = latest_run(spark, path, name, out)
         if latest:
             return latest
-    out = sinks.new_run_folder(base)
+    out = sinks.new_run_folder(out or job_dir(spark, name, path))
     claims = tables.claims(spark, path)
+    state = tables.file_state(claims)
     cur = prepare.dedupe_claims(claims)
     models, z, split = fit_models(spark, cur, use_labels=use_labels)
     scores = sinks.materialize(score(spark, z, models))
@@ -196,7 +208,7 @@ def run_scoring(spark: SparkSession, path: str, use_labels: bool = True, if_miss
         sinks.write_csv(report, f"{out}/classification_report")
     sinks.publish_tables({"claims": claims, "customers": tables.policyholders(spark, path)}, out)
     _save_models(spark, models, f"{out}/model")
-    sinks.mark_complete(spark, out)
+    sinks.mark_complete(spark, out, state)
     return out
 
 
@@ -220,33 +232,42 @@ def score_claims_unsupervised(spark: SparkSession, path: str) -> DataFrame:
     return read_scores(spark, run_scoring(spark, path, use_labels=False))
 
 
+def all_scores(spark: SparkSession, path: str, added: str) -> DataFrame:
+    """The delivered claim scores and those of the runs stored under ``added``."""
+    scores = tables.claim_scores(spark, path)
+    runs = [snapshots.version_path(added, run) for run in snapshots.committed_versions(spark, added)]
+    if runs:
+        scores = scores.unionByName(spark.read.schema(TABLE_SCHEMAS["claim_scores"]).parquet(*runs))
+    return scores
+
+
 def score_new_claims(spark: SparkSession, path: str) -> DataFrame:
-    """Score the current claims loaded after the latest stored score, with the
-    models of the complete scoring run (fitted first if there is none), and
-    store them as the next run of claim_scores.
-
-    New claims are encoded, flagged and scaled with the stored vocabularies,
-    threshold, statistics and anomaly bounds, so their scores are comparable
-    with earlier runs; a category never seen in training gets its own code.
-    Rerunning replaces the stored run instead of appending it twice.
+    """Score the current claims that have no score yet, append their scores as the
+    next run and return the whole scores table, added runs included.
+
+    The models are those of the newest complete scoring run (fitted first if there
+    is none). New claims are encoded, flagged and scaled with its vocabularies,
+    threshold, statistics and anomaly bounds, so their scores are comparable with
+    earlier runs; a category never seen in training gets its own code. A call with
+    nothing new adds nothing, and a claim that was sent again keeps its score.
     """
-    out = run_scoring(spark, path, use_labels=True)
+    added = f"{job_dir(spark, 'score_new_claims', path)}/claim_scores"
+    scores = all_scores(spark, path, added)
+    current = prepare.dedupe_claims(tables.claims(spark, path))
+    fresh = sinks.materialize(current.join(scores.select("claim_id"), "claim_id", "left_anti"))
+    if fresh.isEmpty():
+        return scores
+    out = sinks.latest_complete_run(spark, job_dir(spark, "score_claims", path)) or run_scoring(spark, path)
     models = load_models(spark, f"{out}/model")
-    stored = tables.claim_scores(spark, path)
-    last = stored.agg(F.max("scored_at"), F.max("run_id")).first()
-    cur = prepare.dedupe_claims(tables.claims(spark, path))
-    fresh = cur if last[0] is None else cur.filter(F.col("loaded_at") > F.lit(last[0]))
     z, _, _, _ = model_features(fresh, models.vocab, models.threshold, models.scaling, unseen="keep")
-    run_id = (last[1] or 0) + 1
+    last = scores.agg(F.max("run_id")).first()[0] or 0
+    run = max(last, snapshots.latest_version(spark, added) or 0) + 1
     new_scores = score(spark, z, models, fit_bounds=False).select(
         "claim_id",
-        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.lit(run).cast("bigint").alias("run_id"),
         "anomaly_score",
         "ml_fraud_probability",
         F.localtimestamp().alias("scored_at"),
     )
-    target = f"{job_dir(spark, 'score_new_claims', path)}/claim_scores/run_id={run_id}"
-    new_scores.drop("run_id").write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(
-        "claim_id", F.lit(run_id).cast("bigint").alias("run_id"), "anomaly_score", "ml_fraud_probability", "scored_at"
-    )
+    snapshots.write_version(new_scores, added, run)
+    return all_scores(spark, path, added)

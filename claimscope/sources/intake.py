@@ -21,19 +21,19 @@ from pyspark.sql import types as T
 
 from claimscope.sources.schemas import CLAIM_FIELDS
 
-# Commas followed by an even number of double quotes up to the end of the
-# line lie outside quotes.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A comma and the field after it, read from left to right: quoted parts may hold
+# commas, and a quote that is never closed reaches to the end of the line.
+FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 POLICY_TYPES = ["Auto", "Home"]
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
 def _clean(field: Column) -> Column:
-    cleaned = F.regexp_replace(F.regexp_replace(field, '"', ""), r"^[ \t]+|[ \t]+$", "")
+    cleaned = F.regexp_replace(F.regexp_replace(field, '"', ""), r"^[ \t]+|[ \t]+\z", "")
     return F.when(cleaned != "", cleaned)
 
 
@@ -66,7 +66,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.regexp_replace(F.col("line"), r"\r\z", "")
     body = lines.filter(F.col("line_no") > 1).withColumn("_text", line).filter(F.col("_text") != "")
-    body = body.withColumn("_fields", F.transform(F.split(F.col("_text"), FIELD_SPLIT, -1), _clean))
+    body = body.withColumn("_fields", F.transform(F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD), 1), _clean))
     texts = body.select(
         "file_name", "line_no", "line", F.size("_fields").alias("_n"),
         *[F.get(F.col("_fields"), i).alias(f"_t_{n}") for i, (n, _) in enumerate(CLAIM_FIELDS)],

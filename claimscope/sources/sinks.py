@@ -43,6 +43,11 @@ def mark_complete(spark: SparkSession, folder: str, note: str = "") -> None:
     ).text(f"{folder}/{COMPLETE_MARKER}")
 
 
+def completion_note(spark: SparkSession, folder: str) -> str:
+    """The note that ``mark_complete`` left with a finished set of outputs."""
+    return spark.read.text(f"{folder}/{COMPLETE_MARKER}").first()[0]
+
+
 def new_run_folder(base: str) -> str:
     """A fresh folder for one run of a job under ``base``: ``run=<millis>``."""
     return f"{base.rstrip('/')}/run={int(time.time() * 1000)}"

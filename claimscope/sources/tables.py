@@ -56,6 +56,15 @@ def read_tables(spark: SparkSession, base: str, fmt: str = "parquet",
     return frames
 
 
+def file_state(table: DataFrame) -> str:
+    """A digest of the files behind ``table``: their paths, sizes and change times.
+    It changes whenever a file is added, removed or replaced. No column is read."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = table.select(file.alias("file")).distinct()
+    count, total = files.agg(F.count("file"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return f"{count} files, {total}"
+
+
 def claims(spark: SparkSession, base: str) -> DataFrame:
     """Claim rows as delivered: repeats and re-sent versions included."""
     return read_table(spark, base, "claims_master")

@@ -10,15 +10,15 @@ never lost or counted twice.
   late rows (loaded long after their claim date) update their own month.
 * ``stream_monthly_fraud_trend``: claim rows joined to the stored scores (a
   stream-static join), then the same monthly aggregation of risk fields.
-* ``stream_current_claims``: each micro-batch appends its newest version of
-  every claim to the current-claims table, and readers take the latest version
-  per claim; an older version arriving later never replaces a newer one.
+* ``stream_current_claims``: each micro-batch is merged into the current-claims
+  table by claim id; an older version arriving later never replaces a newer one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimscope.functions.calendar import month_key
 from claimscope.functions.risk import HIGH_RISK_CATEGORIES, with_risk_fields
@@ -27,6 +27,11 @@ from claimscope.session import job_dir
 from claimscope.sources import sinks, snapshots, tables
 from claimscope.sources.schemas import CLAIMS_MASTER, CLAIMS_MASTER_COLUMNS
 
+# Partitions of the current-claims table; a micro-batch replaces those it touches.
+CLAIM_BUCKETS = 256
+CLAIM_BUCKET = f"cast(pmod(xxhash64(claim_id), {CLAIM_BUCKETS}) as int)"
+STORED_CLAIMS = T.StructType([*CLAIMS_MASTER.fields, T.StructField("bucket", T.IntegerType())])
+
 MONTHLY_TREND_SCHEMA = "month string, claim_count bigint, total_amount double, avg_amount double"
 MONTHLY_FRAUD_SCHEMA = (
     "month string, total_claims bigint, high_risk_claims bigint, avg_risk_score double, flagged_amount double"
@@ -124,38 +129,44 @@ def stream_monthly_fraud_trend(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.read_latest(spark, base, spark.createDataFrame([], MONTHLY_FRAUD_SCHEMA).schema).orderBy("month")
 
 
-def stream_current_claims(spark: SparkSession, path: str) -> DataFrame:
-    """Keep the current-claims table up to date from the claim stream and
-    return its current rows.
-
-    Each micro-batch appends only its own newest version of every claim it
-    carries, as the partition ``batch_id=<n>`` (a replayed batch overwrites
-    the same partition), so a batch costs its own size, not the table's.
-    Reading the table takes the latest ``loaded_at`` per claim across all
-    batches, so an older version arriving later never wins and exact repeats
-    change nothing. ``compact_current_claims`` folds the batches into one.
+def upsert_claims(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Bring the current-claims table under ``folder`` up to date with one micro-batch.
+
+    The table is partitioned by a hash of the claim id, and only partitions that the
+    batch touches are read and replaced. Their new rows are stored first: if the
+    batch is stopped while it replaces partitions, its replay takes those rows
+    instead of reading partitions that may be incomplete.
     """
-    folder = job_dir(spark, "stream_current_claims", path)
-    table = f"{folder}/current_claims"
+    spark = batch.sparkSession
+    table, merged = f"{folder}/current_claims", f"{folder}/merged"
+    if batch_id not in snapshots.committed_versions(spark, merged):
+        newest = sinks.materialize(prepare.dedupe_claims(batch).withColumn("bucket", F.expr(CLAIM_BUCKET)))
+        if sinks.path_exists(spark, table):
+            touched = [row.bucket for row in newest.select("bucket").distinct().collect()]
+            newest = newest.unionByName(stored_claims(spark, table).filter(F.col("bucket").isin(touched)))
+        rows = prepare.dedupe_claims(newest.select(*CLAIMS_MASTER_COLUMNS)).withColumn("bucket", F.expr(CLAIM_BUCKET))
+        snapshots.write_version(rows, merged, batch_id)
+    rows = snapshots.read_version(spark, merged, STORED_CLAIMS, batch_id)
+    (rows.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        prepare.dedupe_claims(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    _run(claim_stream(spark, path).writeStream.foreachBatch(append), f"{folder}/checkpoint")
-    return read_current_claims(spark, table)
+def stored_claims(spark: SparkSession, table: str) -> DataFrame:
+    """The current-claims table with its partition column, bucket."""
+    return spark.read.schema(STORED_CLAIMS).parquet(table)
 
 
-def read_current_claims(spark: SparkSession, table: str) -> DataFrame:
-    """Current rows of a current-claims table written by the stream."""
-    if not sinks.path_exists(spark, table):
-        return spark.createDataFrame([], CLAIMS_MASTER)
-    rows = spark.read.schema(CLAIMS_MASTER).option("basePath", table).parquet(table)
-    return prepare.dedupe_claims(rows.select(*CLAIMS_MASTER_COLUMNS))
+def stream_current_claims(spark: SparkSession, path: str) -> DataFrame:
+    """Keep the current-claims table up to date from the claim stream and return
+    its rows: one per claim, the version with the latest ``loaded_at``, in whatever
+    order versions arrived. Exact repeats change nothing."""
+    folder = job_dir(spark, "stream_current_claims", path)
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        upsert_claims(batch, batch_id, folder)
 
-def compact_current_claims(spark: SparkSession, table: str, target: str) -> DataFrame:
-    """Write the current rows of a stream-maintained table to ``target`` as one
-    deduplicated table, for readers that should not dedupe on every read."""
-    current = read_current_claims(spark, table)
-    current.write.mode("overwrite").parquet(target)
-    return spark.read.schema(CLAIMS_MASTER).parquet(target)
+    _run(claim_stream(spark, path).writeStream.foreachBatch(upsert), f"{folder}/checkpoint")
+    table = f"{folder}/current_claims"
+    if not sinks.path_exists(spark, table):
+        return spark.createDataFrame([], CLAIMS_MASTER)
+    return stored_claims(spark, table).select(*CLAIMS_MASTER_COLUMNS)

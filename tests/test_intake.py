@@ -110,3 +110,31 @@ def test_merge_prefers_latest_intake_and_keeps_label(spark):
     assert merged["CLM1"].is_fraud is True and merged["CLM1"].loaded_at is None
     assert merged["CLM2"].loaded_at == dt.datetime(2024, 1, 2)
     assert merged["CLM3"].is_fraud is None
+
+
+def test_fields_are_read_from_left_to_right(spark):
+    lines = [HEADER, GOOD + "\r\r", GOOD.replace("Collision", '"Collision'), '"a,b",c' + "," * 19]
+    frame = spark.createDataFrame([("made-up.csv", n, line) for n, line in enumerate(lines, start=1)],
+                                  "file_name string, line_no int, line string")
+    reasons = {r.line_no: r.reason for r in intake.parse_lines(frame).collect()}
+    assert reasons[3] == "expected 21 fields, got 4"
+    assert reasons[4] == "bad policy_type"
+    assert reasons[2] is not None
+
+
+def test_a_second_delivery_builds_on_the_first(spark, scratch):
+    def deliver(*lines):
+        rows = [("made-up.csv", n, line) for n, line in enumerate([HEADER, *lines], start=1)]
+        spark.createDataFrame(rows, "file_name string, line_no int, line string").write.mode("overwrite").parquet(
+            f"{scratch}/claims_csv.parquet")
+        return {r.claim_id: r.claim_status for r in intake_job.merge_claim_intake(spark, scratch).collect()}
+
+    claims(spark, {"claim_id": "CLM1", "claim_status": "Denied"}).write.parquet(f"{scratch}/claims_master.parquet")
+    first = {"CLM1": "Denied", "CLM0000000101": "Approved"}
+    assert deliver(GOOD) == first
+    assert deliver(GOOD) == first
+    other = GOOD.replace("CLM0000000101", "CLM0000000102")
+    assert deliver(other) == first | {"CLM0000000102": "Approved"}
+    claims(spark, {"claim_id": "CLM3", "claim_status": "Closed"}).write.mode("append").parquet(
+        f"{scratch}/claims_master.parquet")
+    assert deliver(other) == first | {"CLM0000000102": "Approved", "CLM3": "Closed"}

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from claimscope.models import classifier as clf
 from claimscope.models import isolation_forest as iso
 from claimscope.models import metrics
-from claimscope.plans import scoring
-from claimscope.sources import sinks
+from claimscope.plans import modeling, scoring
+from claimscope.sources import sinks, tables
 from tests.conftest import table_dir
 
 
@@ -147,3 +147,34 @@ def test_a_stopped_run_is_redone_not_skipped(spark, scratch):
     assert sinks.latest_complete_run(spark, base) == out
     assert scoring.read_scores(spark, out).filter("claim_id = 'CLM0'").count() == 0
     assert scoring.read_scores(spark, out).count() > 1
+
+
+def test_auc_of_scores_that_lie_close_together(spark):
+    rows = [(i % 7 == 0, i * 1e-9 + (1e-7 if i % 7 == 0 else 0.0)) for i in range(3000)] + [(True, 99.0), (False, 99.0)]
+    got = metrics.roc_auc(spark.createDataFrame(rows, "is_fraud boolean, ml_fraud_probability double"), buckets=20)
+    fraud, other = ([s for y, s in rows if y is label] for label in (True, False))
+    won = sum((a > b) + (a == b) / 2 for a in fraud for b in other)
+    row = got.first()
+    assert abs(row.auc - won / len(fraud) / len(other)) < 1e-12
+    assert (row.positives, row.negatives) == (len(fraud), len(other))
+
+
+def test_models_and_scores_follow_new_claims(spark, scratch):
+    source = table_dir("sf0.001")
+    for name in ("claims_master", "claim_scores", "policyholders"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    first = scoring.run_scoring(spark, scratch)
+    scored = scoring.score_new_claims(spark, scratch)
+    current = tables.claims(spark, scratch).select("claim_id").distinct()
+    assert current.join(scored, "claim_id", "left_anti").isEmpty()
+    rows = scored.count()
+    assert scoring.score_new_claims(spark, scratch).count() == rows
+
+    # A made-up claim from a province that no earlier claim had.
+    new = tables.claims(spark, scratch).limit(1).withColumn("claim_id", F.lit("CLM-new")).withColumn("province", F.lit("ZZ"))
+    new.write.mode("append").parquet(f"{scratch}/claims_master.parquet")
+    again = scoring.score_new_claims(spark, scratch)
+    assert again.count() == rows + 1 and again.filter("claim_id = 'CLM-new'").count() == 1
+    assert modeling.anomaly_scores(spark, scratch).filter("claim_id = 'CLM-new'").count() == 1
+    assert modeling.fraud_probability(spark, scratch).filter("claim_id = 'CLM-new'").count() == 1
+    assert scoring.run_scoring(spark, scratch) != first

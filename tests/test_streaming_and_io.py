@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from claimscope.operators import analytics, fraud, portfolio, prepare
 from claimscope.plans import publish
-from claimscope.sources import sinks
+from claimscope.session import job_dir
+from claimscope.sources import sinks, tables
 from claimscope.streaming import claims_stream
 from tests.conftest import assert_rows_match
 from tests.rows import cid, claims, customers, scores
@@ -116,17 +117,40 @@ def test_dashboard_document_carries_stored_importances(spark, scratch):
     assert [f.feature for f in doc.featureImportance] == [f"f{i}" for i in range(11, 1, -1)]
 
 
-def test_compacted_current_claims_equal_the_latest_versions(spark, scratch):
-    cl = claims(
+def test_the_stored_current_claims_hold_only_the_latest_versions(spark, scratch):
+    sent = claims(
         spark,
         {"claim_id": cid(1), "claim_status": "Under Review", "loaded_at": dt.datetime(2024, 1, 1)},
         {"claim_id": cid(1), "claim_status": "Approved", "loaded_at": dt.datetime(2024, 3, 1)},
         {"claim_id": cid(2), "loaded_at": dt.datetime(2024, 1, 1)},
     )
-    _write_folder(spark, scratch, cl, scores(spark, {"claim_id": cid(1)}), customers(spark, {}))
+    _write_folder(spark, scratch, sent, scores(spark, {"claim_id": cid(1)}), customers(spark, {}))
     claims_stream.stream_current_claims(spark, scratch)
-    from claimscope.session import job_dir
-
-    table = f"{job_dir(spark, 'stream_current_claims', scratch)}/current_claims"
-    compacted = claims_stream.compact_current_claims(spark, table, os.path.join(scratch, "compacted"))
-    assert_rows_match(compacted.collect(), prepare.dedupe_claims(cl).collect())
+    again = claims(
+        spark,
+        {"claim_id": cid(1), "claim_status": "Denied", "loaded_at": dt.datetime(2024, 2, 1)},
+        {"claim_id": cid(2), "claim_status": "Closed", "loaded_at": dt.datetime(2024, 5, 1)},
+    )
+    again.write.mode("append").parquet(os.path.join(scratch, "claims_master.parquet"))
+    claims_stream.stream_current_claims(spark, scratch)
+    folder = job_dir(spark, "stream_current_claims", scratch)
+    want = prepare.dedupe_claims(sent.unionByName(again)).collect()
+    stored = claims_stream.stored_claims(spark, f"{folder}/current_claims").drop("bucket")
+    assert_rows_match(stored.collect(), want)
+    # A replayed micro-batch leaves the table as it is.
+    claims_stream.upsert_claims(again, 1, folder)
+    assert_rows_match(claims_stream.stored_claims(spark, f"{folder}/current_claims").drop("bucket").collect(), want)
+
+
+def test_feature_importance_is_published_after_a_classifier_was_fitted(spark, scratch):
+    _write_folder(spark, scratch, claims(spark, {"claim_id": cid(1)}), scores(spark, {"claim_id": cid(1)}),
+                  customers(spark, {}))
+    out = os.path.join(scratch, "published")
+    publish.publish_claim_tables(spark, scratch, out=out)
+    assert not os.path.exists(os.path.join(out, "feature_importance"))
+    run = sinks.new_run_folder(job_dir(spark, "score_claims", scratch))
+    sinks.write_csv(spark.createDataFrame([("risk_composite", 1.0)], "feature string, importance double"),
+                    f"{run}/feature_importance")
+    sinks.mark_complete(spark, run, tables.file_state(tables.claims(spark, scratch)))
+    publish.publish_claim_tables(spark, scratch, out=out)
+    assert spark.read.option("header", True).csv(os.path.join(out, "feature_importance")).count() == 1
