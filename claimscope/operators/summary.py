@@ -37,9 +37,7 @@ def portfolio_overview(cl: DataFrame, cu: DataFrame, fs: DataFrame, sc: DataFram
     )
     customers = cu.agg(F.count(F.lit(1))).scalar()
     high_risk = fs.agg(F.count_if(F.col("risk_category").isin(HIGH_RISK_CATEGORIES))).scalar()
-    flagged = sc.agg(
-        round_half_even(exact_sum_or_zero(F.when(F.col("flagged_for_review"), F.col("claim_amount"))), 2)
-    ).scalar()
+    flagged = sc.filter("flagged_for_review").agg(round_half_even(exact_sum_or_zero("claim_amount"), 2)).scalar()
     return claims.select(
         "totalClaims",
         customers.alias("totalCustomers"),
@@ -171,9 +169,8 @@ def dashboard_document(spark: SparkSession, cl: DataFrame, cu: DataFrame, fs: Da
     whole = totals.filter(sum(F.col(f"_g_{k}") for k in SECTION_KEYS) == len(SECTION_KEYS))
     customers = cu.agg(F.count(F.lit(1))).scalar()
     high_risk = fs.agg(F.count_if(F.col("risk_category").isin(HIGH_RISK_CATEGORIES))).scalar()
-    flagged_amount = sc.agg(
-        round_half_even(exact_sum_or_zero(F.when(F.col("flagged_for_review"), F.col("claim_amount"))), 2)
-    ).scalar()
+    flagged_amount = (sc.filter("flagged_for_review")
+                      .agg(round_half_even(exact_sum_or_zero("claim_amount"), 2)).scalar())
 
     def money(c: str) -> F.Column:
         return F.coalesce((F.col(c) / F.lit(100.0)).cast("double"), F.lit(0.0))
