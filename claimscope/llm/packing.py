@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.llm.graph import stored
 from claimscope.llm.words import hash_words
 
 DIMENSIONS = 4
@@ -160,7 +161,8 @@ def pack_sequences(docs: DataFrame, vocabulary: str, length: int = 2048, with_id
             yield _batch(rows)
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    along = texts.withColumn("place", place("text")).repartitionByRange("place", "doc_id")
+    # Stored, since finding the ranges reads every place once before the sort does.
+    along = stored(texts.withColumn("place", place("text"))).repartitionByRange("place", "doc_id")
     return along.sortWithinPartitions("place", "doc_id", "text").select("doc_id", "text").mapInArrow(pack, PIECES)
 
 
