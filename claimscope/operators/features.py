@@ -1,19 +1,21 @@
 """Model features: category codes, derived per-claim features, the composite
 indicator, the 19-feature matrix, scaling, the stratified split and class weights.
 
-Fitted steps (category vocabularies, scaling statistics) are computed by one
-distributed aggregate and returned as small driver-side values, so a model
-fitted on one batch can be applied unchanged to later batches.
+Fitted steps are kept apart from the rows they were fitted on, so a model fitted
+on one batch can be applied unchanged to later batches: category vocabularies as a
+stored table, scaling statistics as one row of numbers.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.quantiles import exact_quantile
+from claimscope.session import work_dir
 
 # Categorical claim columns numbered by their sorted distinct values.
 CATEGORY_COLUMNS = ["policy_type", "claim_type", "claim_status", "province"]
@@ -47,50 +49,44 @@ NEW_CUSTOMER_DAYS = 180
 LOW_DOC_SCORE = 70
 # Quantile of the batch's amounts above which an amount is high.
 HIGH_AMOUNT_QUANTILE = 0.9
-# Largest vocabulary a category column may have.
-MAX_VOCABULARY = 100_000
 
 KEYS = ["claim_id", "loaded_at"]
+VOCABULARY = "column string, value string, code int"
 
 
 # Category codes -------------------------------------------------------------
 
-def fit_vocabularies(cl: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each category column, in one pass.
+def fit_vocabularies(cl: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """(column, value, code): the distinct non-null values of each category column,
+    numbered from 0 in code point order, so 'Approved' and 'approved' differ.
 
-    Values sort by Unicode code point (Spark compares strings by their UTF-8
-    bytes), so 'Approved' and 'approved' get different codes.
+    The result is a stored table: its size is known when it is joined, so Spark
+    broadcasts it only where it is small.
     """
-    row = cl.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
-    vocab = {c: list(row[c] or []) for c in columns}
-    for c, values in vocab.items():
-        if len(values) > MAX_VOCABULARY:
-            raise ValueError(f"{c} has {len(values)} distinct values; not a category column")
-    return vocab
-
-
-def encode_column(col: str, values: list[str], unseen: str = "error") -> Column:
-    """0-based position of the column's value in ``values``; NULL for NULL.
-
-    A value missing from the vocabulary raises with ``unseen='error'`` (the
-    vocabulary was fitted on this batch, so it cannot happen) or gets the next
-    free code with ``unseen='keep'`` (scoring later batches with a stored model).
-    """
-    c = F.col(col)
-    if unseen == "keep":
-        fallback = F.lit(len(values))
-    else:
-        fallback = F.raise_error(F.concat(F.lit(f"unseen {col}: "), c)).cast("int")
-    if not values:
-        return F.when(c.isNotNull(), fallback).cast("int")
-    lookup = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-    return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(F.coalesce(lookup[c], fallback)).cast("int")
-
-
-def encode_categories(cl: DataFrame, vocab: dict[str, list[str]] | None = None) -> DataFrame:
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    values = cl.select(each.alias("_each")).select("_each.*").filter(F.col("value").isNotNull()).distinct()
+    code = F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1
+    path = f"{work_dir(cl.sparkSession)}/claimscope/vocabularies/{uuid.uuid4().hex}"
+    values.withColumn("code", code).write.parquet(path)
+    return cl.sparkSession.read.schema(VOCABULARY).parquet(path)
+
+
+def with_codes(cl: DataFrame, vocab: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """``cl`` with ``<column>_encoded``: the code of the column's value, NULL for
+    NULL. A value that the vocabulary lacks gets the next free code."""
+    for c in columns:
+        own = vocab.filter(F.col("column") == c)
+        codes = own.select(F.col("value").alias(c), F.col("code").alias("_code"))
+        free = own.agg(F.count("code")).scalar().cast("int")
+        encoded = F.when(F.col(c).isNotNull(), F.coalesce("_code", free))
+        cl = cl.join(codes, c, "left").withColumn(f"{c}_encoded", encoded).drop("_code")
+    return cl
+
+
+def encode_categories(cl: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
     """``<column>_encoded`` for each category column, with claim_id and loaded_at."""
-    vocab = vocab or fit_vocabularies(cl)
-    return cl.select(*KEYS, *[encode_column(c, vocab[c]).alias(f"{c}_encoded") for c in CATEGORY_COLUMNS])
+    coded = with_codes(cl, fit_vocabularies(cl) if vocab is None else vocab)
+    return coded.select(*KEYS, *[f"{c}_encoded" for c in CATEGORY_COLUMNS])
 
 
 # Per-claim features ---------------------------------------------------------
@@ -164,15 +160,15 @@ def approx_high_amount_flag(cl: DataFrame, quantile: float = HIGH_AMOUNT_QUANTIL
 
 # Feature matrix -------------------------------------------------------------
 
-def feature_matrix(cl: DataFrame, vocab: dict[str, list[str]] | None = None,
-                   threshold: Column | float | None = None, carry: tuple[str, ...] = (),
-                   unseen: str = "error") -> DataFrame:
+def feature_matrix(cl: DataFrame, vocab: DataFrame | None = None,
+                   threshold: Column | float | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """claim_id, loaded_at, the ``carry`` columns and the 19 features as
     doubles, NULLs filled with 0 after every derived feature is computed.
 
     ``vocab`` and ``threshold`` default to values fitted on ``cl`` itself.
     """
-    vocab = vocab or fit_vocabularies(cl)
+    if vocab is None:
+        vocab = fit_vocabularies(cl)
     if threshold is None:
         threshold = amount_threshold(cl)
     t = threshold if isinstance(threshold, Column) else F.lit(threshold).cast("double")
@@ -182,15 +178,13 @@ def feature_matrix(cl: DataFrame, vocab: dict[str, list[str]] | None = None,
         "high_amount_flag": _flag_above(t),
         "new_customer_flag": new_customer_flag(),
         "low_doc_score_flag": low_doc_score_flag(),
-        "policy_type_encoded": encode_column("policy_type", vocab["policy_type"], unseen),
-        "claim_type_encoded": encode_column("claim_type", vocab["claim_type"], unseen),
-        "province_encoded": encode_column("province", vocab["province"], unseen),
     }
     cols = [
         F.coalesce((derived[f] if f in derived else F.col(f)).cast("double"), F.lit(0.0)).alias(f)
         for f in FEATURES
     ]
-    return cl.select(*KEYS, *carry, *cols)
+    encoded = [c for c in CATEGORY_COLUMNS if f"{c}_encoded" in FEATURES]
+    return with_codes(cl, vocab, encoded).select(*KEYS, *carry, *cols)
 
 
 # Scaling --------------------------------------------------------------------

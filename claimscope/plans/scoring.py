@@ -58,21 +58,22 @@ SCORES_SCHEMA = (
 class ScoringModels:
     """Everything fitted on one batch and reused to score later batches."""
 
-    vocab: dict[str, list[str]]
+    vocab: DataFrame
     threshold: float | None
     scaling: feat.ScalingStats
     forest: iso.IsolationForestModel
     classifier: PipelineModel | None
 
 
-def model_features(cur: DataFrame, vocab=None, threshold=None, scaling=None, unseen: str = "error",
+def model_features(cur: DataFrame, vocab=None, threshold=None, scaling=None,
                    carry: tuple[str, ...] = ()):
     """Standardized model features of ``cur``, fitting whatever is not given."""
-    vocab = vocab or feat.fit_vocabularies(cur)
+    if vocab is None:
+        vocab = feat.fit_vocabularies(cur)
     if threshold is None:
         threshold = feat.amount_threshold(cur)
     t = F.lit(threshold).cast("double")
-    fm = feat.feature_matrix(cur, vocab, t, carry=carry, unseen=unseen)
+    fm = feat.feature_matrix(cur, vocab, t, carry=carry)
     scaling = scaling or feat.fit_scaling(fm)
     return feat.apply_scaling(fm, scaling), vocab, threshold, scaling
 
@@ -141,8 +142,8 @@ def test_metrics(scores: DataFrame, split: DataFrame) -> tuple[DataFrame, DataFr
 
 def _save_models(spark: SparkSession, models: ScoringModels, folder: str) -> None:
     sinks.write_parquet(iso.nodes_frame(spark, models.forest), f"{folder}/forest")
+    sinks.write_parquet(models.vocab, f"{folder}/vocabulary")
     params = {
-        "vocab": models.vocab,
         "threshold": models.threshold,
         "means": models.scaling.means,
         "stddevs": models.scaling.stddevs,
@@ -167,7 +168,8 @@ def load_models(spark: SparkSession, folder: str) -> ScoringModels:
     )
     model = PipelineModel.load(f"{folder}/classifier") if sinks.path_exists(spark, f"{folder}/classifier") else None
     scaling = feat.ScalingStats(params["means"], params["stddevs"])
-    return ScoringModels(params["vocab"], params["threshold"], scaling, forest, model)
+    vocab = spark.read.schema(feat.VOCABULARY).parquet(f"{folder}/vocabulary")
+    return ScoringModels(vocab, params["threshold"], scaling, forest, model)
 
 
 def latest_run(spark: SparkSession, path: str, name: str = "score_claims", out: str | None = None) -> str | None:
@@ -259,7 +261,7 @@ def score_new_claims(spark: SparkSession, path: str) -> DataFrame:
         return scores
     out = sinks.latest_complete_run(spark, job_dir(spark, "score_claims", path)) or run_scoring(spark, path)
     models = load_models(spark, f"{out}/model")
-    z, _, _, _ = model_features(fresh, models.vocab, models.threshold, models.scaling, unseen="keep")
+    z, _, _, _ = model_features(fresh, models.vocab, models.threshold, models.scaling)
     last = scores.agg(F.max("run_id")).first()[0] or 0
     run = max(last, snapshots.latest_version(spark, added) or 0) + 1
     new_scores = score(spark, z, models, fit_bounds=False).select(

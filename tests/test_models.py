@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from claimscope.models import classifier as clf
 from claimscope.models import isolation_forest as iso
 from claimscope.models import metrics
+from claimscope.operators import features
 from claimscope.plans import modeling, scoring
 from claimscope.sources import sinks, tables
 from tests.conftest import table_dir
+from tests.rows import claims
 
 
 def _points(spark, n=600, outliers=5, seed=3):
@@ -178,3 +180,13 @@ def test_models_and_scores_follow_new_claims(spark, scratch):
     assert modeling.anomaly_scores(spark, scratch).filter("claim_id = 'CLM-new'").count() == 1
     assert modeling.fraud_probability(spark, scratch).filter("claim_id = 'CLM-new'").count() == 1
     assert scoring.run_scoring(spark, scratch) != first
+
+
+def test_values_unknown_to_a_vocabulary_get_the_next_code(spark):
+    fitted = claims(spark, {"province": "ON"}, {"province": "AB"}, {"province": "on"}, {"province": None})
+    vocab = features.fit_vocabularies(fitted)
+    rows = features.with_codes(fitted, vocab, ["province"]).select("province", "province_encoded").collect()
+    assert {tuple(r) for r in rows} == {("AB", 0), ("ON", 1), ("on", 2), (None, None)}
+    later = claims(spark, {"province": "ZZ"}, {"province": "ON"})
+    rows = features.with_codes(later, vocab, ["province"]).select("province", "province_encoded").collect()
+    assert {tuple(r) for r in rows} == {("ZZ", 3), ("ON", 1)}
