@@ -27,6 +27,8 @@ EDIT_SHARE = 0.08
 LEAST_LENGTH = 40
 ITEMS_PER_BLOCK = 20_000
 TABLE_BITS = 22
+# Bytes of text searched at once; only a single longer text takes more.
+BYTES_AT_ONCE = 1 << 22
 _bytes = np.arange(256, dtype=np.uint8)
 PLAIN = np.where(IS_SPACE, 32, np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes)).astype(np.uint8)
 
@@ -148,6 +150,16 @@ def _matches(index: PassageIndex, column: pa.Array, edit_share: float) -> Iterat
                 yield row, k, edits, int(at[first + a] - rows[row]), int(at[first + z - 1] - rows[row]) + 1
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of whole rows of at most BYTES_AT_ONCE of text, or one row."""
+    _, starts = text_bytes(batch.column(1))
+    first = 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + BYTES_AT_ONCE, side="right")) - 1)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """Where documents (doc_id, text) contain a whole benchmark text (item_id,
     text) with at most ``edit_share`` of its length in edits.
@@ -170,7 +182,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
-            for batch in batches if index.passages else []:
+            for batch in (part for batch in batches for part in _slices(batch)) if index.passages else []:
                 found = list(_matches(index, batch.column(1), edit_share))
                 if found:
                     row, item, edits, start, end = zip(*found)
