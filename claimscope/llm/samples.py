@@ -14,6 +14,23 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def _labelled(labels: DataFrame, label: str) -> DataFrame:
+    """_id and _label of every id with the label 0 or 1 in column ``label``."""
+    known = (labels.select(F.col("doc_id").cast("bigint").alias("_id"), F.col(label).cast("int").alias("_label"))
+             .filter("_id is not null and _label in (0, 1)"))
+    known = known.groupBy("_id").agg(F.min("_label").alias("_label"), F.max("_label").alias("_most"))
+    return known.filter("_label = _most").drop("_most")
+
+
+def label_weights(labels: DataFrame, label: str, per_class: int) -> np.ndarray:
+    """What a document of ``labelled_sample`` counts for with label 0 and with label
+    1, so that both have the proportion that they have in all of ``labels``. The
+    label that is sampled more densely counts 1."""
+    sizes = {row["_label"]: row["count"] for row in _labelled(labels, label).groupBy("_label").count().collect()}
+    stands_for = np.array([max(sizes.get(value, 0) / per_class, 1.0) for value in (0, 1)])
+    return stands_for / stands_for.min()
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """Documents with label 0 or 1 in column ``label``, at most ``per_class`` of
     each: those whose ids have the smallest hashes. The chosen ids, at most twice
@@ -22,10 +39,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     The result has the columns of ``docs`` and _label. Labels that are null or
     neither 0 nor 1, and ids with contradicting labels, are left out.
     """
-    known = (labels.select(F.col("doc_id").cast("bigint").alias("_id"), F.col(label).cast("int").alias("_label"))
-             .filter("_id is not null and _label in (0, 1)"))
-    known = known.groupBy("_id").agg(F.min("_label").alias("_label"), F.max("_label").alias("_most"))
-    known = known.filter("_label = _most").drop("_most")
+    known = _labelled(labels, label)
     chosen = reduce(DataFrame.unionByName, [
         known.filter(F.col("_label") == value).orderBy(F.xxhash64("_id"), "_id").limit(per_class) for value in (0, 1)])
     return docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("_id")).drop("_id")

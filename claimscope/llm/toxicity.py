@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.samples import labelled_sample, logistic_fit, sigmoid
+from claimscope.llm.samples import label_weights, labelled_sample, logistic_fit, sigmoid
 from claimscope.llm.words import IS_PUNCTUATION, hash_beginnings, hash_words
 from claimscope.session import settled
 
@@ -100,7 +100,7 @@ def _curve_input(evidence: np.ndarray) -> np.ndarray:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
     """Fit on at most ``per_class`` documents of each label (columns doc_id, text;
-    labels: doc_id, toxic). Only a bounded lexicon and a number for each sampled
+    labels: doc_id, toxic), weighted to the proportion of the labels in all rows. Only a bounded lexicon and a number for each sampled
     document reach the driver. Without both labels, nothing is ever toxic."""
     sample = labelled_sample(docs.select("doc_id", F.col("text").cast("string").alias("text")), labels, "toxic", per_class)
     sample = settled(sample.groupBy(F.sha2("text", 256).alias("_text")).agg(
@@ -122,10 +122,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
     n_clean, n_toxic = (float(x or 0) for x in totals)
     if not n_clean or not n_toxic:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
-    prior, all_prior = (F.col("clean") + F.col("toxic")) * PRIOR_SHARE, (n_clean + n_toxic) * PRIOR_SHARE
-    toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
-    odds = F.log(toxic / (n_toxic + all_prior - toxic)) - F.log(clean / (n_clean + all_prior - clean))
-    lexicon = (counts.filter("toxic > 1").withColumn("odds", odds - 2 * F.sqrt(1 / toxic + 1 / clean))
+    weights = label_weights(labels, "toxic", per_class)
+    of_clean, of_toxic = (float(w) for w in weights)
+    prior = (F.col("clean") * of_clean + F.col("toxic") * of_toxic) * PRIOR_SHARE
+    all_prior = (n_clean * of_clean + n_toxic * of_toxic) * PRIOR_SHARE
+    toxic, clean = F.col("toxic") * of_toxic + prior, F.col("clean") * of_clean + prior
+    odds = F.log(toxic / (n_toxic * of_toxic + all_prior - toxic)) - F.log(clean / (n_clean * of_clean + all_prior - clean))
+    # A weight makes no count more certain: the variance of a weighted count has its square.
+    variance = ((F.col("toxic") * of_toxic ** 2 + prior) / (toxic * toxic)
+                + (F.col("clean") * of_clean ** 2 + prior) / (clean * clean))
+    lexicon = (counts.filter("toxic > 1").withColumn("odds", odds - 2 * F.sqrt(variance))
                .filter(F.col("odds") >= LEAST_ODDS).orderBy(F.desc("odds"), "word").limit(LEXICON).toPandas())
     words = lexicon["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
@@ -156,8 +162,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
     level = np.median(scores) if len(scores) else 1.0
     model.scale = max((scores >= level).sum(), 0.5) / max(clean["n"].sum(), 1) * np.exp(model.decay * level)
     evidence = np.array([_evidence(model, n, [(0, 0, s) for s in found])[0] for n, found in zip(seen["n"], seen["scores"])])
-    label = seen["label"].to_numpy(float)
-    model.curve = logistic_fit(_curve_input(evidence), label, ridge=0.1)
+    label = seen["label"].to_numpy(int)
+    model.curve = logistic_fit(_curve_input(evidence), label, weights[label], ridge=0.1)
     return model
 
 

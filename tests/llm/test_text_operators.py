@@ -159,6 +159,15 @@ def test_classifiers_find_planted_documents(spark):
     assert scored == {k: k % 4 != 0 for k in range(400)}
 
 
+def test_a_smaller_sample_of_the_frequent_label_keeps_the_labels_in_proportion(spark):
+    # An invented word stands for an insult; it is too rare to count beside equally many clean texts.
+    toxic = [prose(60, k) + (" zzinsult" if k % 9 == 0 else "") for k in range(360)]
+    labels = spark.createDataFrame([(k, int(k % 9 == 0), int(k % 9 != 0)) for k in range(360)], "doc_id int, toxic int, quality int")
+    docs = frame(spark, toxic)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, per_class=40)).collect()
+    assert {r["doc_id"]: r["predicted"] for r in scored} == {k: int(k % 9 == 0) for k in range(360)}
+
+
 def test_language_model_beats_word_frequencies_on_unseen_documents(spark):
     # Two invented languages: what was read tells which words can follow.
     texts = [" ".join(np.random.default_rng(k).choice(WORDS[:40] if k % 2 else WORDS[40:80], 80)) for k in range(300)]
