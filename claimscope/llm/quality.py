@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.samples import fold, labelled_sample, logistic_fit, sigmoid
+from claimscope.llm.samples import fold, label_weights, labelled_sample, logistic_fit, sigmoid
 from claimscope.llm.words import hash_words, text_bytes
 
 PER_CLASS = 4_000
@@ -76,15 +76,18 @@ def _log_odds(x: np.ndarray, beta: np.ndarray) -> np.ndarray:
     return np.clip(x @ beta[:-1] + beta[-1], -12, 12)
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, held_out: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """``labels``: 0, 1, or -1 where unknown; ``held_out`` rows only calibrate."""
+def co_train(views: list[np.ndarray], labels: np.ndarray, held_out: np.ndarray, weights: np.ndarray,
+             rounds: int = ROUNDS) -> QualityModel:
+    """``labels``: 0, 1, or -1 where unknown; ``held_out`` rows only calibrate.
+    ``weights``: what a row with label 0, and one with label 1, counts for."""
     known = (labels >= 0) & ~held_out
     if len(set(labels[known])) < 2:
         return QualityModel()
     given = [np.where(known, labels, -1) for _ in views]
-    models = [logistic_fit(x[known], labels[known]) for x in views]
+    weight = np.where(labels >= 0, weights[labels], 0.5)  # A pseudo-label counts half of a label.
+    models = [logistic_fit(x[known], labels[known], weight[known]) for x in views]
     step = max(1, int((labels < 0).sum()) // (4 * rounds))
-    good = labels[known].mean()
+    good = np.average(labels[known], weights=weight[known])
     for _ in range(rounds):
         for k, other in ((0, 1), (1, 0)):
             p = sigmoid(_log_odds(views[k], models[k]))
@@ -92,17 +95,15 @@ def co_train(views: list[np.ndarray], labels: np.ndarray, held_out: np.ndarray,
                 open_rows = np.flatnonzero((labels < 0) & (given[other] < 0) & (sure > 0.9))
                 best = open_rows[np.argsort(-sure[open_rows], kind="stable")[:max(1, int(step * share))]]
                 given[other][best] = value
-        # A pseudo-label counts half of a label.
-        models = [logistic_fit(x[y >= 0], y[y >= 0], np.where(labels[y >= 0] >= 0, 1.0, 0.5))
-                  for x, y in zip(views, given)]
+        models = [logistic_fit(x[y >= 0], y[y >= 0], weight[y >= 0]) for x, y in zip(views, given)]
     rest = held_out & (labels >= 0)
     rest = rest if len(set(labels[rest])) == 2 else known
     odds = [_log_odds(x[rest], m) for x, m in zip(views, models)]
     for k, model in enumerate(models):
-        slope, shift = logistic_fit(odds[k][:, None], labels[rest], ridge=0.1)
+        slope, shift = logistic_fit(odds[k][:, None], labels[rest], weight[rest], ridge=0.1)
         models[k] = np.append(model[:-1] * slope, model[-1] * slope + shift)
     both = np.column_stack([_log_odds(x[rest], m) for x, m in zip(views, models)])
-    return QualityModel(*models, logistic_fit(both, labels[rest], ridge=0.1))
+    return QualityModel(*models, logistic_fit(both, labels[rest], weight[rest], ridge=0.1))
 
 
 def _inputs(docs: DataFrame) -> DataFrame:
@@ -111,8 +112,9 @@ def _inputs(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, pool: int = POOL) -> QualityModel:
-    """Fit on at most ``per_class`` documents of each label and about ``pool``
-    unlabelled ones, chosen by the hash of their ids. ``docs``: doc_id, text,
+    """Fit on at most ``per_class`` documents of each label, weighted to the
+    proportion of the labels in all rows, and about ``pool`` unlabelled ones, chosen
+    by the hash of their ids. ``docs``: doc_id, text,
     source, lang; ``labels``: doc_id, quality (1 is good)."""
     rows = _inputs(docs)
     sample = labelled_sample(rows, labels, "quality", per_class)
@@ -132,7 +134,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS,
     if found.empty:
         return QualityModel()
     x = np.stack([np.frombuffer(v, np.float32) for v in found["features"]]).astype(float)
-    return co_train([x[:, :260], x[:, 260:]], found["label"].to_numpy(int), found["held_out"].to_numpy(bool))
+    return co_train([x[:, :260], x[:, 260:]], found["label"].to_numpy(int), found["held_out"].to_numpy(bool),
+                    label_weights(labels, "quality", per_class))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -168,6 +168,14 @@ def test_a_smaller_sample_of_the_frequent_label_keeps_the_labels_in_proportion(s
     assert {r["doc_id"]: r["predicted"] for r in scored} == {k: int(k % 9 == 0) for k in range(360)}
 
 
+def test_documents_that_are_probably_good_are_kept_whatever_the_sample(spark):
+    # Nothing tells the labels apart: each document is good with a probability of 8 in 9.
+    labels = spark.createDataFrame([(k, int(k % 9 != 0)) for k in range(900)], "doc_id int, quality int")
+    docs = frame(spark, [prose(60, k) for k in range(900)]).withColumns({"source": F.lit("s"), "lang": F.lit(None)})
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels, per_class=100)).toPandas()
+    assert scored["good"].mean() > 0.95 and abs(scored["score"].mean() - 8 / 9) < 0.06
+
+
 def test_language_model_beats_word_frequencies_on_unseen_documents(spark):
     # Two invented languages: what was read tells which words can follow.
     texts = [" ".join(np.random.default_rng(k).choice(WORDS[:40] if k % 2 else WORDS[40:80], 80)) for k in range(300)]
