@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-HIDDEN_BY = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:"[^"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?", re.I)
 SPACES = re.compile(r"[ \t\r\n\f]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {name: re.compile(rf"</{name}[\s/>]", re.I) for name in "script style textarea title iframe noembed noframes xmp".split()}
@@ -47,6 +48,21 @@ class Element:
         self.name, self.children, self.start = name, [], start
 
 
+def attributes_of(tag: str) -> dict[str, str]:
+    """Names and values of the attributes in a start tag; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether the attribute hidden or the element's own style hides it."""
+    declared = sorted(DECLARATION.findall(attributes.get("style", "")), key=lambda x: bool(x[2]))
+    style = {name.lower(): value.lower() for name, value, _ in declared}
+    return "hidden" in attributes or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 def parse(page: str) -> Element:
     """The tree of displayed elements and texts. Deeper than 200 levels, elements
     become siblings. An unclosed comment or tag runs to the end of the page."""
@@ -76,9 +92,9 @@ def parse(page: str) -> Element:
                 hidden = 0 if hidden and k <= hidden else hidden
                 del stack[k:]
                 break
-        attributes = tag[3]
-        dropped = name in NEVER_SHOWN or bool(attributes) and bool(HIDDEN_BY.search(attributes))
-        first = re.search(r"start\s*=\s*[\"']?(-?\d{1,9})", attributes) if name == "ol" and attributes else None
+        attributes = attributes_of(tag[3]) if tag[3] else {}
+        dropped = name in NEVER_SHOWN or is_hidden(attributes)
+        first = re.match(r"\s*(-?\d{1,9})", attributes.get("start", "")) if name == "ol" else None
         element = Element(name, int(first[1]) if first else 1)
         if name in RAW:
             close = RAW[name].search(page, at)

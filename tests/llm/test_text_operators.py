@@ -132,6 +132,16 @@ def test_html_is_laid_out():
     assert html_text.render(html_text.parse("")) == "" and html_text.render(html_text.parse("<div>" * 5000 + "x")) == "x"
 
 
+def test_html_is_hidden_only_by_its_own_attribute_or_style():
+    shown = ['title="10 hidden beaches"', 'class="nav hidden md:flex"', "data-x='style=display:none'", 'data-hidden=1',
+             'style="--display:none"', 'style="display:none;display:block"', "alt = 'a > hidden b'"]
+    for attributes in shown:
+        assert html_text.render(html_text.parse(f"<div {attributes}>x</div>y")) == "x\ny", attributes
+    for attributes in ("hidden", "HIDDEN=''", "id=a hidden/", 'style="color:red; Display : none"', "style=visibility:hidden", 'a="b"hidden'):
+        assert html_text.render(html_text.parse(f"<div {attributes}>x</div>y")) == "y", attributes
+    assert html_text.render(html_text.parse("<ol data-start=7 start=3><li>x</ol>")) == "3. x"
+
+
 def test_maximal_segments_match_their_definition():
     for seed in range(40):
         own = np.random.default_rng(seed)
