@@ -3,15 +3,18 @@
 Word counts cover the whole training corpus. The most frequent words are the
 model's vocabulary; its other words share one symbol, and their counts tell them
 apart (unseen words together get the share that words seen once have). A gated
-recurrent network is trained on a bounded sample by backpropagation through
-windows of 32 words, with a softmax over classes of words and one inside each
-class. In scoring, the state is carried from window to window to the document's
+recurrent network is trained by backpropagation through windows of 32 words, with
+a softmax over classes of words and one inside each class. It starts from a small
+sample; then all tasks train copies of it on all documents, and the copies are
+averaged after each quarter of the corpus. In scoring, the state is carried from window to window to the document's
 end, for many documents side by side.
 """
 
 from __future__ import annotations
 
+import copy
 import heapq
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.samples import sigmoid
+from claimscope.llm.samples import fold, sigmoid
 from claimscope.llm.words import hash_words
 from claimscope.session import settled
 
@@ -31,6 +34,11 @@ WINDOW = 32
 LANES = 256
 SAMPLE_DOCUMENTS = 1500
 SAMPLE_WORDS = 1_000_000
+ROUNDS = 4
+RATE = 0.004
+# Words that a task trains on at once, and the most of a document in one lane then.
+WORDS_AT_ONCE = 1 << 22
+PART = 1 << 13
 # A word with at least this share of all tokens is known to every task: at most 500,000 words.
 FREQUENT_SHARE = 2e-6
 RARE, END = 0, 1
@@ -117,24 +125,28 @@ class Network:
         down[flat] = grads.pop("states")
         down = down.reshape(states.shape)
         back = np.zeros_like(state)
-        inputs = np.empty((*before.shape, 3 * HIDDEN), np.float32)
+        inputs, inner = (np.empty((*before.shape, 3 * HIDDEN), np.float32) for _ in range(2))
         for t in range(len(before) - 1, -1, -1):
             old, update, reset, new, u = trace[t]
             d = down[t] + back
             d_new = d * update * (1 - new * new)
-            d_gates = np.hstack([d * (new - old) * update * (1 - update), d_new * u * reset * (1 - reset)])
-            inputs[t] = np.hstack([d_gates, d_new])
-            d_state = np.hstack([d_gates, d_new * reset])
-            grads["state"] += old.T @ d_state
-            back = (d * (1 - update) + d_state @ self.p["state"].T) * ~fresh[t][:, None]
-        np.add.at(grads["input"], before.ravel(), inputs.reshape(-1, 3 * HIDDEN))
+            inputs[t, :, :HIDDEN] = d * (new - old) * update * (1 - update)
+            inputs[t, :, HIDDEN:2 * HIDDEN] = d_new * u * reset * (1 - reset)
+            inputs[t, :, 2 * HIDDEN:] = d_new
+            inner[t] = inputs[t]
+            inner[t, :, 2 * HIDDEN:] *= reset
+            back = (d * (1 - update) + inner[t] @ self.p["state"].T) * ~fresh[t][:, None]
+        grads["state"] += np.concatenate([x[0] for x in trace]).T @ inner.reshape(-1, 3 * HIDDEN)
+        order = np.argsort(before.ravel(), kind="stable")
+        read, first = np.unique(before.ravel()[order], return_index=True)
+        grads["input"][read] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
         return {k: g / max(len(flat), 1) for k, g in grads.items()}, states[-1]
 
-    def train(self, documents: list[np.ndarray], passes: int = 2, rate: float = 0.01) -> None:
+    def train(self, documents: list[np.ndarray], passes: int = 2, rate: float = 0.01, width: int = LANES // 4) -> None:
         """Adam over all windows of the documents, the state carried between them."""
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         step = 0
-        windows = [w for _ in range(passes) for w in [list(lanes(documents, len(self.p["word_bias"]), LANES // 4))]]
+        windows = [w for _ in range(passes) for w in [list(lanes(documents, len(self.p["word_bias"]), width))]]
         total = sum(map(len, windows))
         for run in windows:
             state = np.zeros((run[0][0].shape[1], HIDDEN), np.float32)
@@ -214,9 +226,9 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def fit_language_model(docs: DataFrame, counts: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """``counts`` are those of all of ``docs``; the network is trained on the
+    """``counts`` are those of all of ``docs``. The network starts from the
     ``sample_documents`` documents whose ids have the smallest hashes, up to a
-    million words of them."""
+    million words of them, and is then trained on all of ``docs``."""
     tokens, types = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("n")).first())
     frequent = counts.filter((F.col("n") >= tokens * FREQUENT_SHARE) & (F.col("word") != END_WORD)).toPandas()
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True]).head(int(1 / FREQUENT_SHARE))
@@ -248,9 +260,44 @@ def fit_language_model(docs: DataFrame, counts: DataFrame, sample_documents: int
             break
     if sample:
         network.train(sample)
+    for number in range(ROUNDS):
+        part = docs.filter(fold("doc_id", ROUNDS) == number)
+        network.p = averaged_training(part, model, RATE * (1 - number / ROUNDS))
     return model
 
 
+def averaged_training(docs: DataFrame, model: LanguageModel, rate: float) -> dict[str, np.ndarray]:
+    """The network's parameters after each task has trained a copy on all of its
+    documents: the mean of the copies, weighted by their words. Documents of more
+    than 8192 words are read in parts of that length, side by side."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, waiting, size, total = copy.deepcopy(shared.value.network), [], 0, 0
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None and batch.num_rows:
+                for symbols in _encoded(shared.value, batch.column(1))[0]:
+                    waiting.extend(symbols[k:k + PART].astype(np.uint16) for k in range(0, len(symbols), PART))
+                    size += len(symbols)
+            if size >= WORDS_AT_ONCE or batch is None and size:
+                network.train(waiting, 1, rate, LANES if size >= SAMPLE_WORDS else LANES // 4)
+                waiting, size, total = [], 0, total + size
+        if total:
+            flat = np.concatenate([v.ravel() for v in network.p.values()])
+            yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([flat.tobytes()], pa.binary())], names=["words", "parameters"])
+
+    def add(a: tuple, b: tuple) -> tuple:
+        return a[0] + b[0], a[1] + b[1]
+
+    copies = _texts(docs).mapInArrow(learn, "words bigint, parameters binary").rdd
+    words, flat = copies.map(lambda x: (x[0], np.frombuffer(x[1], np.float32) * float(x[0]))).treeAggregate((0, 0.0), add, add, depth=3)
+    if not words:
+        return model.network.p
+    ends = np.cumsum([v.size for v in model.network.p.values()])
+    mean = np.split((flat / words).astype(np.float32), ends[:-1])
+    return {k: x.reshape(v.shape) for (k, v), x in zip(model.network.p.items(), mean)}
+
+
 def _encoded(model: LanguageModel, column: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """Symbols of each document with its end; all words, their counts, first word of each row."""
     words, rows = hash_words(column)
