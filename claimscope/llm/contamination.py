@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.words import IS_SPACE, text_bytes
+from claimscope.llm.words import BASE, BASE_INVERSE, IS_PUNCTUATION, IS_SPACE, powers, text_bytes
 
 Q = 8
 EDIT_SHARE = 0.08
@@ -56,7 +56,8 @@ def _slot(gram: np.ndarray) -> np.ndarray:
 
 @dataclass
 class PassageIndex:
-    """Q-grams of a block of passages, sorted, with the passage and position of each."""
+    """Q-grams of a block of passages, sorted, with the passage and position of each;
+    short: the passages of under 40 bytes with their ids."""
 
     ids: list[int]
     passages: list[bytes]
@@ -64,6 +65,7 @@ class PassageIndex:
     passage: np.ndarray
     position: np.ndarray
     seen: np.ndarray
+    short: dict[bytes, list[int]]
 
     @classmethod
     def build(cls, ids: list[int], texts: list[str]) -> PassageIndex:
@@ -71,6 +73,10 @@ class PassageIndex:
         plain, starts, _ = normalized(data, rows)
         own = [plain[a:b].tobytes().strip(b" ") for a, b in zip(starts[:-1], starts[1:])]
         kept = [k for k, text in enumerate(own) if len(text) >= LEAST_LENGTH]
+        short: dict[bytes, list[int]] = {}
+        for k, text in enumerate(own):
+            if 0 < len(text) < LEAST_LENGTH and ids[k] not in short.setdefault(text, []):
+                short[text].append(ids[k])
         own = [own[k] for k in kept]
         each = [grams(np.frombuffer(text, np.uint8)) for text in own]
         gram = np.concatenate([*each, np.zeros(0, np.uint64)])
@@ -79,7 +85,7 @@ class PassageIndex:
         order = np.argsort(gram, kind="stable")
         seen = np.zeros(1 << TABLE_BITS, dtype=bool)
         seen[_slot(gram)] = True
-        return cls([ids[k] for k in kept], own, gram[order], passage[order], position[order], seen)
+        return cls([ids[k] for k in kept], own, gram[order], passage[order], position[order], seen, short)
 
 
 def aligned(passage: bytes, region: bytes, budget: int) -> tuple[int, int, int] | None:
@@ -112,6 +118,33 @@ def aligned(passage: bytes, region: bytes, budget: int) -> tuple[int, int, int]
     return (edits, start, int(diagonals[best]) + m) if edits <= budget else None
 
 
+def _hashes(data: np.ndarray) -> np.ndarray:
+    """Sums, up to each byte, of a polynomial modulo 2**64 of the bytes."""
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data))[:len(data)])])
+
+
+def _short_matches(index: PassageIndex, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+    """(row, item id, 0, first and last byte in the original text + 1) of the short
+    passages, where they stand as whole words."""
+    data, rows = text_bytes(column)
+    plain, starts, at = normalized(data, rows)
+    if not len(plain) or not index.short:
+        return
+    inside = ~IS_PUNCTUATION[plain]
+    edge = np.ones(len(plain) + 1, dtype=bool)  # No word goes on across these places.
+    edge[1:-1] = ~(inside[1:] & inside[:-1])
+    edge[starts] = True
+    sums, back, places = _hashes(plain), powers(BASE_INVERSE, len(plain)), np.flatnonzero(edge[:-1])
+    for length in sorted({len(text) for text in index.short}):
+        wanted = np.array([_hashes(np.frombuffer(text, np.uint8))[-1] for text in index.short if len(text) == length])
+        first = places[places + length <= len(plain)]
+        first = first[edge[first + length]]
+        for a in first[np.isin((sums[first + length] - sums[first]) * back[first], wanted)].tolist():
+            row, z = int(np.searchsorted(starts, a, side="right")) - 1, a + length
+            for item in index.short.get(plain[a:z].tobytes(), []) if z <= starts[row + 1] else []:
+                yield row, item, 0, int(at[a] - rows[row]), int(at[z - 1] - rows[row]) + 1
+
+
 def _matches(index: PassageIndex, column: pa.Array, edit_share: float) -> Iterator[tuple[int, int, int, int, int]]:
     """(row, passage, edits, first and last byte in the original text + 1)."""
     data, rows = text_bytes(column)
@@ -140,8 +173,8 @@ def _matches(index: PassageIndex, column: pa.Array, edit_share: float) -> Iterat
         begin = (b - 1) * step - int(lengths.max())
         row = int(np.searchsorted(starts, max(begin + m // 2, 0), side="right")) - 1
         for row in {min(max(r, 0), len(column) - 1) for r in (row - 1, row, row + 1)}:
-            first, last = max(begin - step, int(starts[row])), min(begin + 3 * step + m, int(starts[row + 1]))
-            if last - first < m - step or first < done.get((row, k), -1):
+            first, last = max(begin - step, int(starts[row]), done.get((row, k), 0)), min(begin + 3 * step + m, int(starts[row + 1]))
+            if last - first < m - step:
                 continue
             found = aligned(index.passages[k], plain[first:last].tobytes(), int(budgets[k]))
             if found and found[2] > found[1]:
@@ -165,8 +198,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float
     text) with at most ``edit_share`` of its length in edits.
 
     Returns a row per occurrence: doc_id, item_id, edits, start and end (in UTF-8
-    bytes of the document's text). Benchmark texts of under 40 bytes could occur
-    by chance and are left out, as are null and empty texts. The benchmark is a
+    bytes of the document's text). Benchmark texts of under 40 bytes are found only
+    unedited and as whole words; null and empty texts are left out. The benchmark is a
     query set: its texts are read in blocks of about 20,000 and each block is
     sent to all tasks and searched for in every document.
     """
@@ -182,12 +215,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
-            for batch in (part for batch in batches for part in _slices(batch)) if index.passages else []:
-                found = list(_matches(index, batch.column(1), edit_share))
+            for batch in (part for batch in batches for part in _slices(batch)):
+                found = [(row, index.ids[k], *x) for row, k, *x in _matches(index, batch.column(1), edit_share)] if index.passages else []
+                found.extend(_short_matches(index, batch.column(1)))
                 if found:
                     row, item, edits, start, end = zip(*found)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(row)), pa.array([index.ids[k] for k in item], pa.int64()),
+                        [batch.column(0).take(pa.array(row)), pa.array(item, pa.int64()),
                          pa.array(edits, pa.int32()), pa.array(start, pa.int64()), pa.array(end, pa.int64())],
                         names=["doc_id", "item_id", "edits", "start", "end"])
 
