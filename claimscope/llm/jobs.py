@@ -10,14 +10,18 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimscope.llm.contamination import benchmark_passages
 from claimscope.llm.duplicates import near_duplicates
+from claimscope.llm.exact_copies import exact_copies
 from claimscope.llm.html_text import visible_text
 from claimscope.llm.language_model import language_model_scores
 from claimscope.llm.packing import pack_sequences
 from claimscope.llm.quality import fit_quality, score_quality
+from claimscope.llm.ranked_search import ranked_documents
 from claimscope.llm.samples import fold
+from claimscope.llm.token_links import token_links
 from claimscope.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -70,3 +74,22 @@ def document_toxicity(spark: SparkSession, path: str) -> DataFrame:
     model = fit_toxicity(docs.filter(fold("doc_id", 5) != 0), table(spark, path, "labels"))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "passages")
+
+
+def benchmark_neighbours(spark: SparkSession, path: str) -> DataFrame:
+    """The ten best documents for each benchmark text."""
+    return ranked_documents(table(spark, path, "documents"), table(spark, path, "benchmark"))
+
+
+def copied_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The group of exact copies that each document belongs to, with the SHA-256 of
+    its text (ids are unique in the table)."""
+    docs = table(spark, path, "documents")
+    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    return exact_copies(docs).join(digests, "doc_id")
+
+
+def tokenizer_links(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """How the ids of a byte-level and a piece vocabulary correspond in each document."""
+    model = Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return token_links(table(spark, path, "documents"), vocabulary(folder), model)
