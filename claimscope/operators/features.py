@@ -8,6 +8,7 @@ stored table, scaling statistics as one row of numbers.
 
 from __future__ import annotations
 
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.quantiles import exact_quantile
-from claimscope.session import work_dir
+from claimscope.session import settled, work_dir
 
 # Categorical claim columns numbered by their sorted distinct values.
 CATEGORY_COLUMNS = ["policy_type", "claim_type", "claim_status", "province"]
@@ -229,48 +230,84 @@ def standardize_features(fm: DataFrame, stats: ScalingStats | None = None) -> Da
 
 # Split and weights ----------------------------------------------------------
 
-# The split counts rows in 2 ** SPLIT_BITS hash buckets per class instead of
-# sorting each class globally.
+# Labelled claims are counted in 2 ** SPLIT_BITS hash buckets per class to find cut-offs.
 SPLIT_BITS = 16
 
 
+@dataclass(frozen=True)
+class LabelSplit:
+    """A split of labelled claims by hash: those of a class up to its first cut-off are
+    test claims, those up to its second one train. A cut-off is the (hash, claim_id)
+    of a claim, so applying it is a filter that neither sorts nor joins."""
+
+    seed: int
+    label: str
+    sizes: dict[bool, int]
+    tests: dict[bool, int]
+    trained: dict[bool, int]
+    cutoffs: dict[bool, tuple[tuple | None, tuple | None]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, test: float = 0.2, seed: int = 42, most: int | None = None,
+            label: str = "is_fraud") -> LabelSplit:
+        """Of a class of size c, round(test * c) claims (halves up) are for testing and
+        at most ``most`` of the others for training."""
+        h = F.xxhash64(F.lit(seed), F.col("claim_id"))
+        # An arithmetic shift of the signed hash keeps bucket order equal to hash order.
+        keyed = settled(rows.filter(F.col(label).isNotNull()).select("claim_id", F.col(label).alias("own"), h.alias("h")))
+        keyed = keyed.withColumn("bucket", F.shiftright("h", 64 - SPLIT_BITS))
+        counts: dict[bool, list] = {}
+        for own, bucket, n in keyed.groupBy("own", "bucket").count().collect():
+            counts.setdefault(own, []).append((bucket, n))
+
+        def cutoff(own: bool, rank: int) -> tuple | None:
+            """The claim of ``rank``, from 1, within its class."""
+            for bucket, n in sorted(counts[own]):
+                if 0 < rank <= n:
+                    found = keyed.filter((F.col("own") == own) & (F.col("bucket") == bucket)).orderBy("h", "claim_id")
+                    return tuple(found.select("h", "claim_id").offset(rank - 1).first())
+                rank -= n
+            return None
+
+        sizes = {own: sum(n for _, n in each) for own, each in counts.items()}
+        tests = {own: math.floor(test * n + 0.5) for own, n in sizes.items()}
+        trained = {own: min(n - tests[own], n if most is None else most) for own, n in sizes.items()}
+        cutoffs = {own: (cutoff(own, tests[own]), cutoff(own, tests[own] + trained[own])) for own in sizes}
+        return cls(seed, label, sizes, tests, trained, cutoffs)
+
+    def _within(self, which: int) -> Column:
+        found = F.lit(False)
+        for own, cutoffs in self.cutoffs.items():
+            if cutoffs[which] is not None:
+                h, claim_id = cutoffs[which]
+                own_h = F.xxhash64(F.lit(self.seed), F.col("claim_id"))
+                inside = (own_h < h) | ((own_h == h) & (F.col("claim_id") <= claim_id))
+                found = F.when(F.col(self.label) == own, inside).otherwise(found)
+        return found
+
+    def is_test(self) -> Column:
+        return self._within(0)
+
+    def is_trained(self) -> Column:
+        return self._within(1) & ~self._within(0)
+
+    def weight(self) -> Column:
+        """Weights of the claims that train, by which all classes weigh the same and all
+        together as much as the claims that could train."""
+        total = sum(self.sizes.values()) - sum(self.tests.values())
+        found = F.lit(None).cast("double")
+        for own, n in self.trained.items():
+            if n:
+                found = F.when(F.col(self.label) == own, total / (len(self.trained) * n)).otherwise(found)
+        return found
+
+
 def stratified_split(cur: DataFrame, test: float = 0.2, seed: int = 42, label: str = "is_fraud") -> DataFrame:
     """Exact stratified split of labelled claims: in each class of size c, the
     round(test * c) claims (halves up) with the smallest hash of (seed, claim_id)
-    are test claims.
-
-    The choice depends only on seed and claim id. Rather than ranking each
-    class in a single task, rows are counted per (class, hash bucket); a few
-    thousand counts give each bucket's offset, and ranks are only taken within
-    a bucket, so the work spreads over all buckets of both classes.
-    """
-    labelled = cur.filter(F.col(label).isNotNull()).select("claim_id", F.col(label).alias("_label"))
-    # An arithmetic shift of the signed hash keeps bucket order equal to hash order.
-    keyed = labelled.withColumn("_h", F.xxhash64(F.lit(seed), F.col("claim_id"))).withColumn(
-        "_b", F.shiftright("_h", 64 - SPLIT_BITS)
-    )
-    counts = keyed.groupBy("_label", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _bucket_offsets(counts, test)
-    w = Window.partitionBy("_label", "_b").orderBy("_h", "claim_id")
-    ranked = keyed.join(F.broadcast(offsets), ["_label", "_b"], "inner").withColumn("_rank", F.row_number().over(w))
-    return ranked.select(
-        "claim_id",
-        F.col("_label").alias(label),
-        (F.col("_before") + F.col("_rank") <= F.col("_k")).alias("is_test"),
-    )
-
-
-def _bucket_offsets(counts: DataFrame, test: float) -> DataFrame:
-    """Rows before each (class, bucket) and the class's test size. ``counts``
-    has at most 2 * 2 ** SPLIT_BITS rows, so the windows here are small."""
-    order = Window.partitionBy("_label").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("_label")
-    return counts.select(
-        "_label",
-        "_b",
-        F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_before"),
-        F.round(F.lit(float(test)) * F.sum("_n").over(whole)).cast("bigint").alias("_k"),
-    )
+    are test claims. The choice depends only on seed and claim id."""
+    split = LabelSplit.fit(cur, test, seed, label=label)
+    return cur.filter(F.col(label).isNotNull()).select("claim_id", label, split.is_test().alias("is_test"))
 
 
 def balanced_weights(split: DataFrame, label: str = "is_fraud", classes: int = 2) -> DataFrame:

@@ -105,3 +105,43 @@ def score_drift(cs: DataFrame) -> DataFrame:
         (F.col("avg_risk_score") - F.lag("avg_risk_score").over(order)).alias("avg_risk_change"),
         (F.col("critical_share") - F.lag("critical_share").over(order)).alias("critical_share_change"),
     ).orderBy("run_id")
+
+
+def compare_model_versions(ms: DataFrame, current: DataFrame) -> DataFrame:
+    """Released model versions in the order of their first score: how many claims they
+    scored, how well their risk score ranks known fraud (``auc``: the probability that
+    a fraudulent claim scores above a legitimate one, ties counting one half) and how
+    far scores of the same claims moved since the version before.
+
+    Claims are brought together once, for their label in ``current`` and their score
+    by the version before. A score has one decimal, so each version then comes down
+    to at most 1,001 levels, on which all of them are ranked in one pass.
+    """
+    released = ms.groupBy("model_version").agg(F.min("scored_at").alias("since"))
+    released = released.select("model_version", F.row_number().over(Window.orderBy("since", "model_version")).alias("place"))
+    tenths = F.rint(blended_risk_score() * 10).cast("bigint")
+    scored = ms.select("claim_id", "model_version", tenths.alias("score")).join(released, "model_version")
+    scored = scored.withColumn("flagged", F.col("score") >= REVIEW_THRESHOLD * 10)
+    labels = current.select("claim_id", "is_fraud")
+    of_claim = Window.partitionBy("claim_id").orderBy("place")
+    common = F.lag("place").over(of_claim) == F.col("place") - 1
+    moved = scored.join(labels, "claim_id", "left").withColumns({
+        "change": F.when(common, F.col("score") - F.lag("score").over(of_claim)),
+        "flag_change": F.when(common, F.col("flagged") != F.lag("flagged").over(of_claim))})
+    levels = moved.groupBy("model_version", "place", "score").agg(
+        F.count("*").alias("n"), F.count_if("is_fraud").alias("frauds"), F.count_if(~F.col("is_fraud")).alias("others"),
+        F.count("change").alias("common"), F.sum("change").alias("change"), F.count_if("flag_change").alias("flag_changes"))
+    below = Window.partitionBy("model_version").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    # Twice the pairs that a fraud at this level wins, so that ties are whole.
+    wins = F.col("frauds").cast("decimal(38,0)") * (2 * F.coalesce(F.sum("others").over(below), F.lit(0)) + F.col("others"))
+    totals = levels.withColumn("wins", wins).groupBy("model_version", "place").agg(
+        *(F.sum(c).alias(c) for c in ("n", "frauds", "others", "common", "change", "flag_changes", "wins")),
+        F.sum(F.col("score") * F.col("n")).alias("score"), F.sum(F.when(F.col("score") >= REVIEW_THRESHOLD * 10, F.col("n"))).alias("flagged"))
+    later = F.col("place") > 1
+    return totals.orderBy("place").select(
+        "model_version", F.col("n").alias("scored"), (F.col("score") / F.col("n") / 10).alias("avg_risk_score"),
+        (F.coalesce("flagged", F.lit(0)) / F.col("n")).alias("flagged_share"),
+        F.try_divide(F.col("wins").cast("double"), 2.0 * F.col("frauds") * F.col("others")).alias("auc"),
+        F.when(later, F.col("common")).alias("common_claims"),
+        F.when(later, F.round(F.try_divide("change", "common") / 10, 4)).alias("avg_change"),
+        F.when(later, F.col("flag_changes")).alias("flag_changes"))

@@ -65,11 +65,14 @@ def merge_intake(current: DataFrame, valid: DataFrame) -> DataFrame:
 
 def with_newer_claims(stored: DataFrame, current: DataFrame) -> DataFrame:
     """``stored`` with the rows of ``current`` that it lacks or holds in an older
-    version. A stored row without a load time came from an intake file and stays."""
+    version. A stored row without a load time came from an intake file and stays,
+    but every claim in ``current`` has its label from there."""
     known = stored.select("claim_id", F.col("loaded_at").alias("_stored_at"), F.lit(True).alias("_known"))
     newer = (current.join(known, "claim_id", "left").filter("_known is null or loaded_at > _stored_at")
              .select(*CLAIMS_MASTER_COLUMNS))
-    kept = stored.join(newer.select("claim_id"), "claim_id", "left_anti")
+    labels = current.select("claim_id", F.col("is_fraud").alias("_label"), F.lit(True).alias("_labelled"))
+    kept = stored.join(newer.select("claim_id"), "claim_id", "left_anti").join(labels, "claim_id", "left")
+    kept = kept.withColumn("is_fraud", F.when(F.col("_labelled"), F.col("_label")).otherwise(F.col("is_fraud")))
     return kept.select(*CLAIMS_MASTER_COLUMNS).unionByName(newer)
 
 

@@ -17,7 +17,7 @@ from claimscope.models import metrics
 from claimscope.operators import features as feat
 from claimscope.operators import prepare
 from claimscope.plans import scoring
-from claimscope.sources import tables
+from claimscope.sources import sinks, tables
 
 
 # Features -----------------------------------------------------------------
@@ -125,3 +125,38 @@ def classification_report(spark: SparkSession, path: str) -> DataFrame:
         "predicted", F.col("ml_fraud_probability") > F.lit(scoring.DECISION_PERCENT)
     )
     return metrics.classification_report(rows)
+
+
+def backtest_fraud_model(spark: SparkSession, path: str) -> DataFrame:
+    """How well the classifier finds the fraud of each calendar half-year when it has
+    seen only labelled claims dated before it: a row for each half-year but the first.
+
+    Categories, the high-amount threshold, scaling and the forest are all fitted on
+    the earlier claims. Without both classes among them, the measures are null."""
+    half = F.concat(F.year("claim_date"), F.when(F.month("claim_date") < 7, "H1").otherwise("H2"))
+    labelled = prepare.dedupe_claims(tables.claims(spark, path)).filter("is_fraud is not null").withColumn("period", half)
+    labelled = sinks.materialize(labelled)
+    # A row for each half-year.
+    periods = labelled.groupBy("period").agg(F.count("*").alias("n"), F.count_if("is_fraud").alias("frauds")).orderBy("period").collect()
+    rows, before = [], 0
+    for period, n, frauds in periods:
+        if before:
+            rows.append((period, before, n, frauds, *_found_fraud(labelled, period)))
+        before += n
+    return spark.createDataFrame(
+        rows, "period string, train_claims bigint, test_claims bigint, test_frauds bigint, auc double, precision double, recall double")
+
+
+def _found_fraud(labelled: DataFrame, period: str) -> tuple[float | None, float | None, float | None]:
+    """AUC, precision and recall in ``period`` of a classifier fitted on earlier claims."""
+    earlier, during = labelled.filter(F.col("period") < period), labelled.filter(F.col("period") == period)
+    split = feat.LabelSplit.fit(earlier, test=0, seed=scoring.SEED, most=scoring.TRAINING_CLAIMS)
+    if len(split.sizes) < 2:
+        return None, None, None
+    z, *fitted = scoring.model_features(earlier, carry=("is_fraud",))
+    model = scoring.fit_classifier(z, split)
+    z = scoring.model_features(during, *fitted, carry=("is_fraud",))[0]
+    scored = sinks.materialize(clf.fraud_probability(model, z, "is_fraud"))
+    predicted = scored.withColumn("predicted", F.col("ml_fraud_probability") > scoring.DECISION_PERCENT)
+    fraud = metrics.classification_report(predicted).filter("label = 'Fraud'").first()
+    return metrics.roc_auc(scored).first()["auc"], fraud["precision"], fraud["recall"]

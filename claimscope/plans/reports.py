@@ -441,3 +441,8 @@ def history_indicators(spark: SparkSession, path: str) -> DataFrame:
 def review_thresholds(spark: SparkSession, path: str) -> DataFrame:
     """Claims sent to review and known fraud caught at every whole review threshold."""
     return audits.review_thresholds(tables.claims(spark, path), tables.claim_scores(spark, path))
+
+
+def compare_model_versions(spark: SparkSession, path: str) -> DataFrame:
+    """How well each released model version ranks known fraud, and how far scores moved since the one before."""
+    return scoring.compare_model_versions(tables.read_table(spark, path, "model_scores"), prepare.dedupe_claims(tables.claims(spark, path)))

@@ -41,6 +41,9 @@ from claimscope.sources.schemas import TABLE_SCHEMAS
 FOREST_TREES = 200
 FOREST_SAMPLE = 256
 SEED = 42
+# Of each class, at most this many claims train the classifier; the weights make up for
+# those left out.
+TRAINING_CLAIMS = 2_000_000
 # Fraud is predicted when the probability exceeds this many percent.
 DECISION_PERCENT = 50.0
 
@@ -78,6 +81,16 @@ def model_features(cur: DataFrame, vocab=None, threshold=None, scaling=None,
     return feat.apply_scaling(fm, scaling), vocab, threshold, scaling
 
 
+def fit_classifier(z: DataFrame, split: feat.LabelSplit, seed: int = SEED) -> PipelineModel | None:
+    """The classifier fitted on the claims of ``z`` that train by ``split``, or None
+    where only one class does."""
+    if len([n for n in split.trained.values() if n]) < 2:
+        return None
+    # The forest passes over its input several times: materialize it.
+    train = sinks.spread(z.filter(split.is_trained()).withColumn("weight", split.weight()))
+    return clf.fit_fraud_classifier(train, feat.FEATURES, seed=seed)
+
+
 def fit_models(spark: SparkSession, cur: DataFrame, use_labels: bool = True,
                trees: int = FOREST_TREES, sample: int = FOREST_SAMPLE, seed: int = SEED):
     """Fit the scaler, the isolation forest and, with labels, the classifier.
@@ -93,13 +106,9 @@ def fit_models(spark: SparkSession, cur: DataFrame, use_labels: bool = True,
     forest = iso.fit_isolation_forest(z, feat.FEATURES, trees=trees, sample=sample, seed=seed)
     model, split = None, None
     if use_labels and carry:
-        split = sinks.materialize(feat.stratified_split(cur, seed=seed))
-        weights = feat.balanced_weights(split)
-        classes = weights.select("is_fraud").distinct().count()
-        if classes == 2:
-            # The forest passes over its input several times: materialize it.
-            train = sinks.spread(z.drop("is_fraud").join(weights, "claim_id", "inner"))
-            model = clf.fit_fraud_classifier(train, feat.FEATURES, seed=seed)
+        own = feat.LabelSplit.fit(z, seed=seed, most=TRAINING_CLAIMS)
+        split = z.filter("is_fraud is not null").select("claim_id", "is_fraud", own.is_test().alias("is_test"))
+        model = fit_classifier(z, own, seed)
     return ScoringModels(vocab, threshold, scaling, forest, model), z, split
 
 
@@ -243,33 +252,39 @@ def all_scores(spark: SparkSession, path: str, added: str) -> DataFrame:
     return scores
 
 
-def score_new_claims(spark: SparkSession, path: str) -> DataFrame:
-    """Score the current claims that have no score yet, append their scores as the
-    next run and return the whole scores table, added runs included.
+def scores_of_new_claims(spark: SparkSession, path: str, current: DataFrame, scores: DataFrame) -> DataFrame | None:
+    """Rows to append to ``scores`` for the claims in ``current`` that have none, or
+    None if all have one.
 
     The models are those of the newest complete scoring run (fitted first if there
     is none). New claims are encoded, flagged and scaled with its vocabularies,
     threshold, statistics and anomaly bounds, so their scores are comparable with
-    earlier runs; a category never seen in training gets its own code. A call with
-    nothing new adds nothing, and a claim that was sent again keeps its score.
+    earlier runs; a category never seen in training gets its own code.
     """
-    added = f"{job_dir(spark, 'score_new_claims', path)}/claim_scores"
-    scores = all_scores(spark, path, added)
-    current = prepare.dedupe_claims(tables.claims(spark, path))
     fresh = sinks.materialize(current.join(scores.select("claim_id"), "claim_id", "left_anti"))
     if fresh.isEmpty():
-        return scores
+        return None
     out = sinks.latest_complete_run(spark, job_dir(spark, "score_claims", path)) or run_scoring(spark, path)
     models = load_models(spark, f"{out}/model")
     z, _, _, _ = model_features(fresh, models.vocab, models.threshold, models.scaling)
-    last = scores.agg(F.max("run_id")).first()[0] or 0
-    run = max(last, snapshots.latest_version(spark, added) or 0) + 1
-    new_scores = score(spark, z, models, fit_bounds=False).select(
+    run = (scores.agg(F.max("run_id")).first()[0] or 0) + 1
+    return score(spark, z, models, fit_bounds=False).select(
         "claim_id",
         F.lit(run).cast("bigint").alias("run_id"),
         "anomaly_score",
         "ml_fraud_probability",
         F.localtimestamp().alias("scored_at"),
     )
-    snapshots.write_version(new_scores, added, run)
+
+
+def score_new_claims(spark: SparkSession, path: str) -> DataFrame:
+    """Score the current claims that have no score yet, append their scores as the
+    next run and return the whole scores table, added runs included. A call with
+    nothing new adds nothing, and a claim that was sent again keeps its score."""
+    added = f"{job_dir(spark, 'score_new_claims', path)}/claim_scores"
+    scores = all_scores(spark, path, added)
+    new = scores_of_new_claims(spark, path, prepare.dedupe_claims(tables.claims(spark, path)), scores)
+    if new is None:
+        return scores
+    snapshots.write_version(new, added, (snapshots.latest_version(spark, added) or 0) + 1)
     return all_scores(spark, path, added)

@@ -103,6 +103,16 @@ POLICIES = T.StructType(
     ]
 )
 
+MODEL_SCORES = T.StructType(
+    [
+        T.StructField("claim_id", T.StringType(), True),
+        T.StructField("model_version", T.StringType(), True),
+        T.StructField("anomaly_score", T.DoubleType(), True),
+        T.StructField("ml_fraud_probability", T.DoubleType(), True),
+        T.StructField("scored_at", T.TimestampNTZType(), True),
+    ]
+)
+
 # Columns a scored claim carries after the risk derivation.
 SCORE_DERIVED = [
     "anomaly_score",
@@ -120,4 +130,5 @@ TABLE_SCHEMAS = {
     "claims_csv": CLAIMS_CSV,
     "policy_terms": POLICY_TERMS,
     "policies": POLICIES,
+    "model_scores": MODEL_SCORES,
 }

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ["claims_master", "policyholders", "claim_scores", "policy_terms", "claims_csv", "policies"]
+TABLES = ["claims_master", "policyholders", "claim_scores", "policy_terms", "claims_csv", "policies", "model_scores"]
 
 
 def table_dir(name: str) -> str:

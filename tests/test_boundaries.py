@@ -288,7 +288,7 @@ def test_exact_quantile_matches_sorting_with_a_hot_value(spark):
     values[:1000] = [250.0] * 1000
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "claim_amount double")
     for q in (0.0, 0.05, 0.25, 0.5, 0.75, 0.9, 0.95, 1.0):
-        got = exact_quantile(df, "claim_amount", q, probes=8, final_rows=5)
+        got = exact_quantile(df, "claim_amount", q, slices=8, final_values=5)
         assert got == pytest.approx(float(np.quantile(values, q)), rel=1e-12), q
     assert exact_quantile(df.filter("claim_amount is null"), "claim_amount", 0.9) is None
 

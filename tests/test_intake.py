@@ -138,3 +138,12 @@ def test_a_second_delivery_builds_on_the_first(spark, scratch):
     claims(spark, {"claim_id": "CLM3", "claim_status": "Closed"}).write.mode("append").parquet(
         f"{scratch}/claims_master.parquet")
     assert deliver(other) == first | {"CLM0000000102": "Approved", "CLM3": "Closed"}
+
+
+def test_merged_claims_take_their_label_from_the_newest_version(spark, scratch):
+    rows = [("made-up.csv", n, line) for n, line in enumerate([HEADER, GOOD], start=1)]
+    spark.createDataFrame(rows, "file_name string, line_no int, line string").write.parquet(f"{scratch}/claims_csv.parquet")
+    for month, label in ((1, False), (2, True), (3, None)):
+        row = {"claim_id": "CLM0000000101", "is_fraud": label, "loaded_at": dt.datetime(2024, month, 1)}
+        claims(spark, row).write.mode("append").parquet(f"{scratch}/claims_master.parquet")
+        assert [r.is_fraud for r in intake_job.merge_claim_intake(spark, scratch).collect()] == [label]

@@ -1,5 +1,6 @@
 """Properties of the isolation forest, the classifier and the scoring job."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -13,7 +14,7 @@ from claimscope.operators import features
 from claimscope.plans import modeling, scoring
 from claimscope.sources import sinks, tables
 from tests.conftest import table_dir
-from tests.rows import claims
+from tests.rows import cid, claims
 
 
 def _points(spark, n=600, outliers=5, seed=3):
@@ -190,3 +191,23 @@ def test_values_unknown_to_a_vocabulary_get_the_next_code(spark):
     later = claims(spark, {"province": "ZZ"}, {"province": "ON"})
     rows = features.with_codes(later, vocab, ["province"]).select("province", "province_encoded").collect()
     assert {tuple(r) for r in rows} == {("ZZ", 3), ("ON", 1)}
+
+
+def test_backtest_learns_only_from_earlier_claims(spark, scratch):
+    def rows(later_ratio):
+        """Invented claims; ratio and label of the last half-year vary."""
+        each = []
+        for k in range(240):
+            month, fraud = 1 + k % 18, k % 5 == 0
+            late = month > 12
+            each.append({"claim_id": cid(k), "claim_date": dt.date(2023 + (month - 1) // 12, (month - 1) % 12 + 1, 3),
+                         "is_fraud": fraud != (late and later_ratio > 5), "claim_type": "New" if late else "Fire", "amount_vs_avg_ratio": (4.0 if fraud else 1.0) * (later_ratio if late else 1) + k % 7 / 10})
+        return claims(spark, *each, {"claim_id": "X", "is_fraud": None})
+
+    found = []
+    for ratio in (1.0, 9.0):
+        rows(ratio).write.parquet(f"{scratch}/{ratio}/claims_master.parquet")
+        found.append([tuple(r) for r in modeling.backtest_fraud_model(spark, f"{scratch}/{ratio}").collect()])
+    assert [r[:3] for r in found[0]] == [("2023H2", 84, 78), ("2024H1", 162, 78)]
+    assert found[0][0] == found[1][0] and found[0][1] != found[1][1]
+    assert found[0][0][4] > 0.9 and found[0][1][4] > 0.9
