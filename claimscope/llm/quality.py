@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.samples import fold, label_weights, labelled_sample, logistic_fit, sigmoid
+from claimscope.llm.samples import fold, label_weights, labelled_sample, labels_of, logistic_fit, sigmoid
 from claimscope.llm.words import hash_words, text_bytes
 
 PER_CLASS = 4_000
@@ -113,9 +113,11 @@ def _inputs(docs: DataFrame) -> DataFrame:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, pool: int = POOL) -> QualityModel:
     """Fit on at most ``per_class`` documents of each label, weighted to the
-    proportion of the labels in all rows, and about ``pool`` unlabelled ones, chosen
+    proportion of the labels among ``docs``, and about ``pool`` unlabelled ones, chosen
     by the hash of their ids. ``docs``: doc_id, text,
-    source, lang; ``labels``: doc_id, quality (1 is good)."""
+    source, lang; ``labels``: doc_id, quality (1 is good), of which those of other
+    documents play no part."""
+    labels = labels_of(docs, labels)
     rows = _inputs(docs)
     sample = labelled_sample(rows, labels, "quality", per_class)
     unlabelled = rows.select("doc_id").join(labels.select(F.col("doc_id").cast("bigint").alias("doc_id")), "doc_id", "left_anti")

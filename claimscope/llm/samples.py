@@ -8,12 +8,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.session import settled
+
 
 def fold(doc_id: str, folds: int) -> Column:
     """The document's fold, 0 to ``folds`` - 1, from the CRC-32 of its id as text."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def labels_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels of documents in ``docs``: no others may shape what is fitted on them."""
+    ids = docs.select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct()
+    return settled(labels.withColumn("doc_id", F.col("doc_id").cast("bigint")).join(ids, "doc_id", "left_semi"))
+
+
 def _labelled(labels: DataFrame, label: str) -> DataFrame:
     """_id and _label of every id with the label 0 or 1 in column ``label``."""
     known = (labels.select(F.col("doc_id").cast("bigint").alias("_id"), F.col(label).cast("int").alias("_label"))

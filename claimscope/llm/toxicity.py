@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.samples import label_weights, labelled_sample, logistic_fit, sigmoid
+from claimscope.llm.samples import label_weights, labelled_sample, labels_of, logistic_fit, sigmoid
 from claimscope.llm.words import IS_PUNCTUATION, hash_beginnings, hash_words
 from claimscope.session import settled
 
@@ -100,8 +100,10 @@ def _curve_input(evidence: np.ndarray) -> np.ndarray:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
     """Fit on at most ``per_class`` documents of each label (columns doc_id, text;
-    labels: doc_id, toxic), weighted to the proportion of the labels in all rows. Only a bounded lexicon and a number for each sampled
-    document reach the driver. Without both labels, nothing is ever toxic."""
+    labels: doc_id, toxic), weighted to the proportion of the labels among ``docs``.
+    Labels of other documents play no part. Only a bounded lexicon and a number for
+    each sampled document reach the driver. Without both labels, nothing is ever toxic."""
+    labels = labels_of(docs, labels)
     sample = labelled_sample(docs.select("doc_id", F.col("text").cast("string").alias("text")), labels, "toxic", per_class)
     sample = settled(sample.groupBy(F.sha2("text", 256).alias("_text")).agg(
         F.max("_label").alias("_label"), F.first("text").alias("text")).select("_label", "text"))
