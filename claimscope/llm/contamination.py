@@ -27,8 +27,10 @@ EDIT_SHARE = 0.08
 LEAST_LENGTH = 40
 ITEMS_PER_BLOCK = 20_000
 TABLE_BITS = 22
-# Bytes of text searched at once; only a single longer text takes more.
+# Bytes of text searched at once; only a single longer text takes more. With more than
+# about ITEMS_AT_ONCE passages to find, fewer bytes, since each of them can match.
 BYTES_AT_ONCE = 1 << 22
+ITEMS_AT_ONCE = 500
 _bytes = np.arange(256, dtype=np.uint8)
 PLAIN = np.where(IS_SPACE, 32, np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes)).astype(np.uint8)
 
@@ -183,12 +185,12 @@ def _matches(index: PassageIndex, column: pa.Array, edit_share: float) -> Iterat
                 yield row, k, edits, int(at[first + a] - rows[row]), int(at[first + z - 1] - rows[row]) + 1
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of whole rows of at most BYTES_AT_ONCE of text, or one row."""
+def _slices(batch: pa.RecordBatch, most: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of whole rows of at most ``most`` bytes of text, or one row."""
     _, starts = text_bytes(batch.column(1))
     first = 0
     while first < batch.num_rows:
-        last = max(first + 1, int(np.searchsorted(starts, starts[first] + BYTES_AT_ONCE, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + most, side="right")) - 1)
         yield batch.slice(first, last - first)
         first = last
 
@@ -198,7 +200,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float
     text) with at most ``edit_share`` of its length in edits.
 
     Returns a row per occurrence: doc_id, item_id, edits, start and end (in UTF-8
-    bytes of the document's text). Benchmark texts of under 40 bytes are found only
+    bytes of the document's text) and share (of the document's bytes). Benchmark texts of under 40 bytes are found only
     unedited and as whole words; null and empty texts are left out. The benchmark is a
     query set: its texts are read in blocks of about 20,000 and each block is
     sent to all tasks and searched for in every document.
@@ -207,7 +209,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float
              .filter("text is not null").distinct())
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
-    schema = "doc_id bigint, item_id bigint, edits int, start bigint, end bigint"
+    schema = "doc_id bigint, item_id bigint, edits int, start bigint, end bigint, share double"
 
     def search(block: int) -> DataFrame:
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
@@ -215,15 +217,17 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
-            for batch in (part for batch in batches for part in _slices(batch)):
+            most = BYTES_AT_ONCE * ITEMS_AT_ONCE // max(ITEMS_AT_ONCE, len(index.passages))
+            for batch in (part for batch in batches for part in _slices(batch, most)):
                 found = [(row, index.ids[k], *x) for row, k, *x in _matches(index, batch.column(1), edit_share)] if index.passages else []
                 found.extend(_short_matches(index, batch.column(1)))
                 if found:
                     row, item, edits, start, end = zip(*found)
+                    share = np.subtract(end, start) / np.diff(text_bytes(batch.column(1))[1])[list(row)]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(row)), pa.array(item, pa.int64()),
-                         pa.array(edits, pa.int32()), pa.array(start, pa.int64()), pa.array(end, pa.int64())],
-                        names=["doc_id", "item_id", "edits", "start", "end"])
+                         pa.array(edits, pa.int32()), pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(share)],
+                        names=["doc_id", "item_id", "edits", "start", "end", "share"])
 
         return texts.mapInArrow(scan, schema)
 
