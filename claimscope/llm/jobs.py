@@ -6,6 +6,7 @@ tokenizer vocabularies defaults to the environment variable TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
@@ -34,6 +35,12 @@ def vocabulary(folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_text()
 
 
+def added_tokens(folder: str | None = None) -> dict[str, int]:
+    """The tokens that the byte-level vocabulary has beside its ranks, and their ids."""
+    listed = json.loads(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())["added_tokens"]
+    return {token["content"]: token["id"] for token in listed}
+
+
 def page_texts(spark: SparkSession, path: str) -> DataFrame:
     """The visible text of all pages."""
     return visible_text(table(spark, path, "pages"))
@@ -48,7 +55,7 @@ def document_likelihoods(spark: SparkSession, path: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, path: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 ids, a row a piece."""
-    return pack_sequences(table(spark, path, "documents"), vocabulary(), with_ids=False).drop("ids")
+    return pack_sequences(table(spark, path, "documents"), vocabulary(), with_ids=False, added=added_tokens()).drop("ids")
 
 
 def contaminated_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -74,14 +74,14 @@ def curve_places(column: pa.Array) -> np.ndarray:
     return hilbert_keys(np.clip((points + 0.5) * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64))
 
 
-def _encoder(vocabulary: str):
+def _encoder(vocabulary: str, added: dict[str, int] | None = None):
     import tiktoken
 
     ranks = {}
     for line in vocabulary.splitlines():
         token, rank = line.split()
         ranks[base64.b64decode(token)] = int(rank)
-    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added or {})
 
 
 def _lengths(left: int, most: int) -> Iterator[int]:
@@ -120,13 +120,14 @@ def packed(documents: Iterator[tuple[int, np.ndarray]], length: int, first_id: i
                 room, offset, sequence = next(sizes, 0), 0, sequence + 1
 
 
-def pack_sequences(docs: DataFrame, vocabulary: str, length: int = 2048, with_ids: bool = True) -> DataFrame:
+def pack_sequences(docs: DataFrame, vocabulary: str, length: int = 2048, with_ids: bool = True,
+                   added: dict[str, int] | None = None) -> DataFrame:
     """Pack all documents (doc_id, text) into sequences of at most ``length`` ids.
 
     ``vocabulary`` is the text of a byte-level vocabulary file: a base64 token and
     its rank on each line. A document is its text's ids, then the end id 1; a null
-    or empty text is the end id alone. Strings of special tokens inside a text
-    are ordinary text. Every id lies in one piece; a sequence has ``length`` ids
+    or empty text is the end id alone. ``added`` gives tokens beside the vocabulary
+    and their ids; where a text holds one, its id stands. Every id lies in one piece; a sequence has ``length`` ids
     or a power of two. Returns for each piece: doc_id, start (ids of its document
     before it), length, ids_crc32 (of the ids as little-endian 32 bits),
     doc_tokens, sequence_id, offset (in the sequence) and ids (those bytes; null
@@ -139,10 +140,10 @@ def pack_sequences(docs: DataFrame, vocabulary: str, length: int = 2048, with_id
         return __import__("pandas").Series(curve_places(pa.array(text, pa.string())))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        encoder = _encoder(shared.value)
+        encoder = _encoder(shared.value, added)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode_ordinary(text.as_py() or "")
+                ids = encoder.encode(text.as_py() or "", allowed_special="all")
                 ids.append(END_ID)
                 yield doc_id, np.array(ids, dtype="<u4")
 
