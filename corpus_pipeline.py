@@ -16,9 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm.contamination import benchmark_passages
+from claimscope.llm.contamination import LEAST_LENGTH, benchmark_passages
 from claimscope.llm.duplicates import near_duplicates
-from claimscope.llm.jobs import table, vocabulary
+from claimscope.llm.jobs import added_tokens, table, vocabulary
 from claimscope.llm.packing import pack_sequences
 from claimscope.llm.quality import fit_quality, score_quality
 from claimscope.llm.toxicity import fit_toxicity, score_toxicity
@@ -48,13 +48,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that contain a benchmark text."""
-    return without(docs, benchmark_passages(docs, table(spark, folder, "benchmark")))
+    """Leave out documents that contain a benchmark text. A short text, such as an
+    answer of one word, counts only where it is most of the document."""
+    found = benchmark_passages(docs, table(spark, folder, "benchmark"))
+    return without(docs, found.filter((F.col("end") - F.col("start") >= LEAST_LENGTH) | (F.col("share") > 0.5)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into training sequences of at most 2048 ids."""
-    return pack_sequences(docs, vocabulary())
+    return pack_sequences(docs, vocabulary(), added=added_tokens())
 
 
 STAGES = [
