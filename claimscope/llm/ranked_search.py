@@ -1,7 +1,7 @@
 """Exact ranked search of documents for a set of queries, with ball trees.
 
 A document is a sparse vector of its terms' scores, a query the set of its terms,
-and a document's score their inner product. Each batch of documents becomes a tree
+and a document's score their inner product. Each few megabytes of documents become a tree
 of balls: a node has the centroid of its documents and the largest distance from
 it, which bound the score of everything below. A query visits the nodes with the
 highest bound first, scores documents in integers at the leaves, and stops once no
@@ -195,14 +195,10 @@ def ranked_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = shared.value
             best: list[dict[int, int]] = [{} for _ in own.ids]
-            for batch in batches:
-                parts, first = [(np.zeros(0, np.int64),) * 3], 0
-                for part in _slices(batch):
-                    sizes, row, term, times = term_counts(own.terms, part.column(1))
-                    m = 10 + 90 * sizes * own.documents // max(own.tokens, 1)
-                    parts.append((row + first, term, 10**9 * times // (1000 * times + 8 * m[row])))
-                    first += len(part)
-                tree = BallTree(batch.column(0).to_numpy(), *map(np.concatenate, zip(*parts)), own.weights)
+            for part in (part for batch in batches for part in _slices(batch)):
+                sizes, row, term, times = term_counts(own.terms, part.column(1))
+                m = 10 + 90 * sizes * own.documents // max(own.tokens, 1)
+                tree = BallTree(part.column(0).to_numpy(), row, term, 10**9 * times // (1000 * times + 8 * m[row]), own.weights)
                 best = [tree.search(terms, own.weights, found, k) for terms, found in zip(own.own, best)]
             found = [(item, doc, score) for item, each in zip(own.ids, best) for doc, score in each.items()]
             if found:
