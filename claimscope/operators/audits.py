@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.money import exact_sum, exact_sum_or_zero, sum_when
-from claimscope.operators.prepare import dedupe_claims, scored_claims
+from claimscope.operators.prepare import cap_amounts, dedupe_claims, scored_claims, settle_claims
+from claimscope.session import settled
 
 
 def eligible_claims_by_customer(cl: DataFrame, cu: DataFrame) -> DataFrame:
@@ -35,16 +36,26 @@ def eligible_claims_by_customer(cl: DataFrame, cu: DataFrame) -> DataFrame:
     )
 
 
-def loss_ratio(policies: DataFrame, cl: DataFrame, cu: DataFrame, start: str, end: str) -> DataFrame:
-    """Approved payouts over the premium earned from ``start`` to ``end`` (both
-    included), per province and premium tier of the customer. A term earns its
-    annual premium by the day, up to the day before ``term_end``."""
+def earned_premium(policies: DataFrame, start: str, end: str, *keys: str) -> DataFrame:
+    """Premium earned from ``start`` to ``end`` (both included) per ``keys``, in cents
+    times days of a year's premium. A term earns by the day, up to the day before
+    ``term_end``."""
     first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
     days = F.greatest(F.lit(0), F.datediff(F.least("term_end", F.date_add(last, 1)), F.greatest("term_start", first)))
-    earned = policies.groupBy("customer_id").agg(
-        F.sum(F.rint(F.col("annual_premium") * 100).cast("bigint") * days).alias("cent_days"))
-    paid = (dedupe_claims(cl).filter((F.col("claim_status") == "Approved") & F.col("claim_date").between(first, last))
-            .groupBy("customer_id").agg(exact_sum("payout_amount").alias("paid")))
+    return policies.groupBy(*keys).agg(F.sum(F.rint(F.col("annual_premium") * 100).cast("bigint") * days).alias("cent_days"))
+
+
+def paid_claims(cl: DataFrame, start: str, end: str, *keys: str) -> DataFrame:
+    """Payouts of approved current claims dated ``start`` to ``end`` (both included)."""
+    dated = F.col("claim_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return dedupe_claims(cl).filter((F.col("claim_status") == "Approved") & dated).groupBy(*keys).agg(exact_sum("payout_amount").alias("paid"))
+
+
+def loss_ratio(policies: DataFrame, cl: DataFrame, cu: DataFrame, start: str, end: str) -> DataFrame:
+    """Approved payouts over the premium earned from ``start`` to ``end`` (both
+    included), per province and premium tier of the customer."""
+    earned = earned_premium(policies, start, end, "customer_id")
+    paid = paid_claims(cl, start, end, "customer_id")
     return (
         cu.select("customer_id", "province", "premium_tier")
         .join(earned, "customer_id", "left").join(paid, "customer_id", "left")
@@ -97,3 +108,24 @@ def review_thresholds(cl: DataFrame, cs: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide("frauds_caught", "reviewed"), F.lit(0.0)).alias("precision"),
         F.coalesce(F.try_divide("frauds_caught", "all_frauds"), F.lit(0.0)).alias("recall"),
         "amount_caught").orderBy("threshold")
+
+
+def audit_payouts(cl: DataFrame, policies: DataFrame, cu: DataFrame, terms: DataFrame) -> DataFrame:
+    """Approved current claims that were paid more or less than was due: the capped
+    amount less the deductible if a policy of the claim's type was in force on the day
+    of loss, else nothing.
+
+    Coverage is looked up once for each customer, policy type and day, so neither many
+    claims of one account nor overlapping terms multiply rows."""
+    approved = settled(dedupe_claims(cl).filter("claim_status = 'Approved' and claim_amount is not null and payout_amount is not null"))
+    day = ["customer_id", "policy_type", "claim_date"]
+    days, held = approved.select(*day).distinct(), policies.select("customer_id", "policy_type", "term_start", "term_end")
+    in_force = [days["customer_id"] == held["customer_id"], days["policy_type"] == held["policy_type"],
+                days["claim_date"] >= held["term_start"], days["claim_date"] < held["term_end"]]
+    covered = days.join(held, in_force, "left_semi").withColumn("covered", F.lit(True))
+    capped = cap_amounts(approved, terms).select("claim_id", F.col("capped_amount").alias("claim_amount"))
+    due = settle_claims(approved.drop("claim_amount").join(capped, "claim_id"), cu, terms).select("claim_id", F.col("payout_amount").alias("full"))
+    rows = approved.join(covered, day, "left").join(due, "claim_id").select(
+        "claim_id", "customer_id", F.col("covered").isNotNull().alias("in_force"), "payout_amount",
+        F.when(F.col("covered"), F.col("full")).otherwise(0.0).alias("due"))
+    return rows.withColumn("overpaid", F.round(F.col("payout_amount") - F.col("due"), 2)).filter("overpaid <> 0")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.operators import analytics, audits, fraud, portfolio, prepare, scoring, summary
+from claimscope.operators import analytics, audits, fraud, portfolio, prepare, pricing, scoring, summary
 from claimscope.session import job_dir
 from claimscope.sources import snapshots, tables
 from claimscope.sources.schemas import CLAIMS_MASTER
@@ -446,3 +446,20 @@ def review_thresholds(spark: SparkSession, path: str) -> DataFrame:
 def compare_model_versions(spark: SparkSession, path: str) -> DataFrame:
     """How well each released model version ranks known fraud, and how far scores moved since the one before."""
     return scoring.compare_model_versions(tables.read_table(spark, path, "model_scores"), prepare.dedupe_claims(tables.claims(spark, path)))
+
+
+def audit_payouts(spark: SparkSession, path: str) -> DataFrame:
+    """Approved claims paid too much or too little under the policy in force on the day of loss."""
+    return audits.audit_payouts(tables.claims(spark, path), tables.read_table(spark, path, "policies"),
+                                tables.policyholders(spark, path), tables.policy_terms(spark, path))
+
+
+def expected_fraud_loss(spark: SparkSession, path: str) -> DataFrame:
+    """True chance of fraud of each scored claim, and the money that may be lost to it."""
+    return pricing.expected_fraud_loss(tables.claims(spark, path), tables.claim_scores(spark, path))
+
+
+def review_premiums(spark: SparkSession, path: str, start: str = "2023-07-01", end: str = "2025-06-30") -> DataFrame:
+    """How premiums should move per policy type, province, tier and age band to match claims."""
+    return pricing.review_premiums(tables.read_table(spark, path, "policies"), tables.claims(spark, path),
+                                   tables.policyholders(spark, path), start, end)
