@@ -10,6 +10,7 @@ are marked and indented; the cells of a table's columns are aligned.
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -17,7 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A quote encloses a value only after an equals sign; elsewhere it is part of a name.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"""
+    r"""((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+)*+)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?", re.I)
 SPACES = re.compile(r"[ \t\r\n\f]+")
@@ -39,13 +43,23 @@ ENDS = {
 }
 MOST_NESTED = 200
 WIDEST_COLUMN = 60
+WIDEST_SPAN = 1000
 
 
 class Element:
-    __slots__ = ("name", "children", "start")
+    """``start`` is a list's first number; a cell has the columns and rows that it spans."""
 
-    def __init__(self, name: str, start: int = 1):
-        self.name, self.children, self.start = name, [], start
+    __slots__ = ("name", "children", "start", "columns", "rows")
+
+    def __init__(self, name: str, attributes: dict[str, str] | None = None):
+        self.name, self.children = name, []
+        self.start, self.columns, self.rows = (_number(attributes or {}, x) for x in ("start", "colspan", "rowspan"))
+
+
+def _number(attributes: dict[str, str], name: str) -> int:
+    """A whole number of at most 9 digits at the start of an attribute, else 1."""
+    found = re.match(r"\s*(-?\d{1,9})", attributes[name]) if name in attributes else None
+    return int(found[1]) if found else 1
 
 
 def attributes_of(tag: str) -> dict[str, str]:
@@ -65,26 +79,42 @@ def is_hidden(attributes: dict[str, str]) -> bool:
 
 def parse(page: str) -> Element:
     """The tree of displayed elements and texts. Deeper than 200 levels, elements
-    become siblings. An unclosed comment or tag runs to the end of the page."""
+    become siblings; one that is hidden there ends at its own end tag. An unclosed comment or tag runs to the end of the page."""
     root = Element("html")
     stack, hidden, at = [root], 0, 0
+    deeper: dict[str, int] = {}  # How many elements of each name are open below the deepest level.
+    buried, level = "", 0  # The hidden element below the deepest level, and how many of its name are open.
     while at < len(page):
         tag = TOKEN.search(page, at)
         end = tag.start() if tag else len(page)
-        if end > at and not hidden:
+        if end > at and not hidden and not buried:
             stack[-1].children.append(html.unescape(page[at:end]))
         if not tag:
             break
         at, name = tag.end(), (tag[2] or "").lower()
         if not name or name in ("html", "body") and (tag[1] or len(stack) > 1 and stack[-1].name != "head"):
             continue
+        ends, beyond = ENDS.get(name, ({"p"}, {"td", "th", "table", "button"}) if name in BLOCKS else ((), ()))
+        if buried and not tag[1] and level == 1 and buried in ends:
+            buried = ""
+        if buried:
+            if name == buried:
+                level += -1 if tag[1] else 1
+                buried = buried if level else ""
+            elif name in RAW and not tag[1]:
+                close = RAW[name].search(page, at)
+                at = close.start() if close else len(page)
+            continue
+        if tag[1] and deeper.get(name):
+            deeper[name] -= 1
+            continue
         if tag[1]:
             k = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name), 0)
             if k and not (name not in BLOCKS and any(x.name in CELLS for x in stack[k + 1:])):
                 hidden = 0 if hidden and k <= hidden else hidden
                 del stack[k:]
+                deeper.clear()
             continue
-        ends, beyond = ENDS.get(name, ({"p"}, {"td", "th", "table", "button"}) if name in BLOCKS else ((), ()))
         for k in range(len(stack) - 1, 0, -1) if ends else ():
             if stack[k].name in beyond:
                 break
@@ -94,8 +124,7 @@ def parse(page: str) -> Element:
                 break
         attributes = attributes_of(tag[3]) if tag[3] else {}
         dropped = name in NEVER_SHOWN or is_hidden(attributes)
-        first = re.match(r"\s*(-?\d{1,9})", attributes.get("start", "")) if name == "ol" else None
-        element = Element(name, int(first[1]) if first else 1)
+        element = Element(name, attributes)
         if name in RAW:
             close = RAW[name].search(page, at)
             text = page[at:close.start() if close else len(page)]
@@ -110,29 +139,51 @@ def parse(page: str) -> Element:
         if name not in VOID and len(stack) < MOST_NESTED:
             stack.append(element)
             hidden = hidden or (len(stack) - 1 if dropped else 0)
+        elif name not in VOID and dropped and not hidden:
+            buried, level = name, 1
+        elif name not in VOID:
+            deeper[name] = deeper.get(name, 0) + 1
     return root
 
 
 def _table(table: Element) -> str:
-    """Rows of aligned cells; captions and texts outside cells stand above."""
+    """Rows of aligned cells, those that span several columns or rows included;
+    captions and texts outside cells stand above."""
     above, rows, waiting = [], [], list(reversed(table.children))
+    taken: dict[int, int] = {}  # For how many more rows a cell from above takes a column.
     while waiting:
         child = waiting.pop()
         if isinstance(child, Element) and child.name in ROWS:
             waiting.extend(reversed(child.children))
         elif isinstance(child, Element) and child.name == "tr":
             cells = [c for c in child.children if isinstance(c, Element) and c.name in CELLS]
-            rows.append([SPACES.sub(" ", render(c)) for c in cells])
+            row, column = [], 0
+            for cell in cells:
+                while taken.get(column):
+                    taken[column] -= 1
+                    column += 1
+                columns = min(max(cell.columns, 1), WIDEST_SPAN)
+                row.append((column, columns, SPACES.sub(" ", render(cell))))
+                column += columns
+                taken.update((k, cell.rows - 1) for k in range(column - columns, column) if cell.rows > 1)
+            taken.update((k, n - 1) for k, n in taken.items() if k >= column and n)
+            rows.append(row)
             above.extend(c for c in child.children if c not in cells)
         else:
             above.append(child)
-    widths = [0] * max(map(len, rows), default=0)
+    widths = [0] * max((column + columns for row in rows for column, columns, _ in row), default=0)
+    for column, columns, cell in (x for row in rows for x in row):
+        if columns == 1:
+            widths[column] = max(widths[column], min(len(cell), WIDEST_COLUMN))
+    begins = list(itertools.accumulate((n + 2 for n in widths), initial=0))
+    lines = []
     for row in rows:
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], min(len(cell), WIDEST_COLUMN))
+        line = ""
+        for column, _, cell in row:
+            line = (line + "  " if line else "").ljust(begins[column]) + cell
+        lines.append(line.rstrip())
     other = Element("div")
     other.children = above
-    lines = ["  ".join(cell.ljust(widths[k]) for k, cell in enumerate(row)).rstrip() for row in rows]
     return "\n".join(x for x in (render(other), *lines) if x)
 
 
