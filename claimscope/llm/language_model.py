@@ -4,17 +4,18 @@ Word counts cover the whole training corpus. The most frequent words are the
 model's vocabulary; its other words share one symbol, and their counts tell them
 apart (unseen words together get the share that words seen once have). A gated
 recurrent network is trained by backpropagation through windows of 32 words, with
-a softmax over classes of words and one inside each class. It starts from a small
-sample; then all tasks train copies of it on all documents, and the copies are
-averaged after each quarter of the corpus. In scoring, the state is carried from window to window to the document's
-end, for many documents side by side.
+a softmax over classes of words and one inside each class. Documents are dealt by
+hash into groups of about a million words. The network starts from one group; then
+a copy of it is trained on each group, and the copies are averaged after each
+quarter of the corpus. In scoring, the state is carried from window to window to
+the document's end, for many documents side by side.
 """
 
 from __future__ import annotations
 
 import copy
 import heapq
-import itertools
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,21 +24,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.samples import fold, sigmoid
 from claimscope.llm.words import hash_words
-from claimscope.session import settled
+from claimscope.session import settled, work_dir
 
 VOCABULARY = 2048
 CLASS_SIZE = 46
 HIDDEN = 40
 WINDOW = 32
 LANES = 256
-SAMPLE_DOCUMENTS = 1500
-SAMPLE_WORDS = 1_000_000
+TRAINING_LANES = 128
 ROUNDS = 4
-RATE = 0.004
-# Words that a task trains on at once, and the most of a document in one lane then.
-WORDS_AT_ONCE = 1 << 22
+START_RATE, RATE = 0.01, 0.004
+# Words that a copy of the network is trained on in a round, and the most of a document in one lane then.
+WORDS_AT_ONCE = 1 << 20
 PART = 1 << 13
 # A word with at least this share of all tokens is known to every task: at most 500,000 words.
 FREQUENT_SHARE = 2e-6
@@ -46,7 +45,8 @@ END_WORD = -1
 
 
 class Network:
-    """The recurrent network; symbols are ids below VOCABULARY, classes runs of ids."""
+    """The recurrent network; symbols are ids below VOCABULARY, classes runs of ids.
+    States stand as (hidden, lanes), so that each gate is one stretch of memory."""
 
     def __init__(self, frequency: np.ndarray, seed: int = 3):
         rng = np.random.default_rng(seed)
@@ -54,136 +54,169 @@ class Network:
         self.bounds = np.arange(0, n + CLASS_SIZE, CLASS_SIZE).clip(max=n)
         share = (frequency + 0.5) / (frequency + 0.5).sum()
         in_class = np.add.reduceat(share, self.bounds[:-1])
-        self.p = {
+        values = {
             "input": rng.normal(0, 0.1, (n + 1, 3 * HIDDEN)),
-            "state": rng.normal(0, HIDDEN ** -0.5, (HIDDEN, 3 * HIDDEN)),
-            "class": np.zeros((HIDDEN, len(in_class))), "class_bias": np.log(in_class),
-            "word": np.zeros((HIDDEN, n)), "word_bias": np.log(share),
+            "state": rng.normal(0, HIDDEN ** -0.5, (3 * HIDDEN, HIDDEN)),
+            "class": np.zeros((len(in_class), HIDDEN)), "class_bias": np.log(in_class),
+            "word": np.zeros((n, HIDDEN)), "word_bias": np.log(share),
         }
-        self.p = {k: v.astype(np.float32) for k, v in self.p.items()}
+        self.start = n
+        self.shapes = {k: v.shape for k, v in values.items()}
+        self.flat = np.concatenate([v.ravel() for v in values.values()]).astype(np.float32)
+
+    def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """The parameters, or their slopes, by name; they share the memory of ``flat``."""
+        ends = np.cumsum([int(np.prod(shape)) for shape in self.shapes.values()])
+        return {k: x.reshape(shape) for (k, shape), x in zip(self.shapes.items(), np.split(flat, ends[:-1]))}
 
     def run(self, state: np.ndarray, before: np.ndarray, fresh: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """States (steps, lanes, hidden) from which each next symbol is predicted.
+        """States (steps, hidden, lanes) from which each next symbol is predicted.
         ``before`` holds the symbols just read; ``fresh`` marks first steps of documents."""
-        p, h = self.p, HIDDEN
-        out = np.empty((*before.shape, h), np.float32)
+        p, h = self.views(self.flat), HIDDEN
+        out = np.empty((len(before), h, before.shape[1]), np.float32)
         for t in range(len(before)):
-            state = state * ~fresh[t][:, None]
-            a, u = p["input"][before[t]], state @ p["state"]
-            gates = sigmoid(a[:, :2 * h] + u[:, :2 * h])
-            update, reset = gates[:, :h], gates[:, h:]
-            new = np.tanh(a[:, 2 * h:] + reset * u[:, 2 * h:])
+            state = state * ~fresh[t]
+            a, u = np.ascontiguousarray(p["input"].take(before[t], axis=0).T), p["state"] @ state
+            gates = a[:2 * h]
+            gates += u[:2 * h]
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            update, reset = gates[:h], gates[h:]
+            new = np.tanh(a[2 * h:] + reset * u[2 * h:])
             if trace is not None:
-                trace.append((state, update, reset, new, u[:, 2 * h:]))
+                trace.append((state, update, reset, new, u[2 * h:]))
             state = state + update * (new - state)
             out[t] = state
         return out
 
-    def log_likelihood(self, states: np.ndarray, symbols: np.ndarray, grads: dict | None = None) -> np.ndarray:
-        """Natural log-probability of each symbol; ``grads`` gets the slopes of
-        their negated sum, "states" among them."""
-        p = self.p
-        own = symbols // CLASS_SIZE
+    def log_likelihood(self, states: np.ndarray, symbols: np.ndarray, used: np.ndarray,
+                       grads: dict | None = None) -> np.ndarray:
+        """Natural log-probability of each symbol, 0 where ``used`` is false. ``grads``
+        is filled with the slopes of their negated sum, "states" among them."""
+        p = self.views(self.flat)
+        at = np.flatnonzero(used.ravel())
+        at = at[np.argsort((symbols.ravel()[at] // CLASS_SIZE).astype(np.uint16), kind="stable")]
+        target = symbols.ravel()[at]
+        own = target // CLASS_SIZE
+        x = states.transpose(0, 2, 1).reshape(-1, HIDDEN).take(at, axis=0)
 
         def softmax(x: np.ndarray, weights: np.ndarray, bias: np.ndarray, target: np.ndarray):
-            logits = x @ weights + bias
-            logits -= logits.max(axis=1, keepdims=True)
-            at, e = np.arange(len(x)), np.exp(logits)
-            total = e.sum(axis=1)
-            found = logits[at, target] - np.log(total)
-            if grads is None:
-                return found, None
-            e /= total[:, None]
-            e[at, target] -= 1
-            return found, e
-
-        result, slope = softmax(states, p["class"], p["class_bias"], own)
+            logits = weights @ x.T
+            logits += bias[:, None]
+            logits -= logits.max(axis=0)
+            lane = np.arange(len(x))
+            found = logits[target, lane]
+            e = np.exp(logits, out=logits)
+            total = e.sum(axis=0)
+            if grads is not None:
+                e /= total
+                e[target, lane] -= 1
+            return found - np.log(total), e
+
+        found, slope = softmax(x, p["class"], p["class_bias"], own)
         if grads is not None:
-            grads.update({k: np.zeros_like(v) for k, v in p.items()})
-            grads["class"], grads["class_bias"], grads["states"] = states.T @ slope, slope.sum(axis=0), slope @ p["class"].T
-        order = np.argsort(own, kind="stable")
-        cuts = np.searchsorted(own[order], np.arange(len(self.bounds)))
+            grads["class"][:], grads["class_bias"][:] = slope @ x, slope.sum(axis=1)
+            down = np.zeros((len(x) + 1, HIDDEN), np.float32)
+            down[:-1] = slope.T @ p["class"]
+        cuts = np.searchsorted(own, np.arange(len(self.bounds)))
         for k in np.flatnonzero(np.diff(cuts)):
-            rows, a, b = order[cuts[k]:cuts[k + 1]], self.bounds[k], self.bounds[k + 1]
-            found, slope = softmax(states[rows], p["word"][:, a:b], p["word_bias"][a:b], symbols[rows] - a)
-            result[rows] += found
+            rows, words = slice(cuts[k], cuts[k + 1]), slice(self.bounds[k], self.bounds[k + 1])
+            inside, slope = softmax(x[rows], p["word"][words], p["word_bias"][words], target[rows] - words.start)
+            found[rows] += inside
             if grads is not None:
-                grads["word"][:, a:b], grads["word_bias"][a:b] = states[rows].T @ slope, slope.sum(axis=0)
-                grads["states"][rows] += slope @ p["word"][:, a:b].T
-        return result
+                grads["word"][words], grads["word_bias"][words] = slope @ x[rows], slope.sum(axis=1)
+                down[rows] += slope.T @ p["word"][words]
+        if grads is not None:
+            place = np.full(used.size, len(x))
+            place[at] = np.arange(len(x))
+            grads["states"] = down.take(place, axis=0).reshape(*used.shape, HIDDEN).transpose(0, 2, 1)
+        result = np.zeros(used.size, np.float32)
+        result[at] = found
+        return result.reshape(used.shape)
 
     def slopes(self, state: np.ndarray, before: np.ndarray, fresh: np.ndarray, symbols: np.ndarray,
-               used: np.ndarray) -> tuple[dict, np.ndarray]:
+               used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Slopes of the mean negated log-likelihood over one window, by
         backpropagation to its start, and the state at its end."""
+        h, weights = HIDDEN, self.views(self.flat)["state"]
         trace: list = []
         states = self.run(state, before, fresh, trace)
-        grads: dict = {}
-        flat = np.flatnonzero(used.ravel())
-        self.log_likelihood(states.reshape(-1, HIDDEN)[flat], symbols.ravel()[flat], grads)
-        down = np.zeros((used.size, HIDDEN), np.float32)
-        down[flat] = grads.pop("states")
-        down = down.reshape(states.shape)
+        flat = np.zeros_like(self.flat)
+        grads = self.views(flat)
+        self.log_likelihood(states, symbols, used, grads)
         back = np.zeros_like(state)
-        inputs, inner = (np.empty((*before.shape, 3 * HIDDEN), np.float32) for _ in range(2))
+        inputs = np.empty((3 * h, *before.shape), np.float32)
         for t in range(len(before) - 1, -1, -1):
             old, update, reset, new, u = trace[t]
-            d = down[t] + back
+            d = grads["states"][t] + back
+            inner = np.empty((3 * h, before.shape[1]), np.float32)
             d_new = d * update * (1 - new * new)
-            inputs[t, :, :HIDDEN] = d * (new - old) * update * (1 - update)
-            inputs[t, :, HIDDEN:2 * HIDDEN] = d_new * u * reset * (1 - reset)
-            inputs[t, :, 2 * HIDDEN:] = d_new
-            inner[t] = inputs[t]
-            inner[t, :, 2 * HIDDEN:] *= reset
-            back = (d * (1 - update) + inner[t] @ self.p["state"].T) * ~fresh[t][:, None]
-        grads["state"] += np.concatenate([x[0] for x in trace]).T @ inner.reshape(-1, 3 * HIDDEN)
-        order = np.argsort(before.ravel(), kind="stable")
+            inner[:h] = d * (new - old) * update * (1 - update)
+            inner[h:2 * h] = d_new * u * reset * (1 - reset)
+            inner[2 * h:] = d_new
+            inputs[:, t] = inner
+            inner[2 * h:] *= reset
+            grads["state"] += inner @ old.T
+            back = (d * (1 - update) + weights.T @ inner) * ~fresh[t]
+        order = np.argsort(before.ravel().astype(np.uint16), kind="stable")
         read, first = np.unique(before.ravel()[order], return_index=True)
-        grads["input"][read] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
-        return {k: g / max(len(flat), 1) for k, g in grads.items()}, states[-1]
+        grads["input"][read] = np.add.reduceat(inputs.reshape(3 * h, -1).take(order, axis=1), first, axis=1).T
+        flat /= max(np.count_nonzero(used), 1)
+        return flat, states[-1]
 
-    def train(self, documents: list[np.ndarray], passes: int = 2, rate: float = 0.01, width: int = LANES // 4) -> None:
+    def train(self, documents: list[np.ndarray], passes: int = 1, rate: float = 0.01, width: int = TRAINING_LANES) -> None:
         """Adam over all windows of the documents, the state carried between them."""
-        first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        step = 0
-        windows = [w for _ in range(passes) for w in [list(lanes(documents, len(self.p["word_bias"]), width))]]
-        total = sum(map(len, windows))
-        for run in windows:
-            state = np.zeros((run[0][0].shape[1], HIDDEN), np.float32)
-            for before, fresh, symbols, _, used in run:
-                grads, state = self.slopes(state, before, fresh, symbols, used)
+        first, second, change = (np.zeros_like(self.flat) for _ in range(3))
+        total, step = passes * sum(1 for _ in lanes(documents, self.start, width)), 0
+        for _ in range(passes):
+            state = np.zeros((HIDDEN, width), np.float32)
+            for before, fresh, symbols, _, used in lanes(documents, self.start, width):
+                g, state = self.slopes(state[:, :before.shape[1]], before, fresh, symbols, used)
                 step += 1
-                now = rate * (1 - step / (total + 1))
-                for k, g in grads.items():
-                    g = np.clip(g, -0.1, 0.1)
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    self.p[k] -= now * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
+                np.clip(g, -0.1, 0.1, out=g)
+                first *= 0.9
+                first += np.multiply(g, 0.1, out=change)
+                g *= g
+                g *= 0.01
+                second *= 0.99
+                second += g
+                np.sqrt(second, out=g)
+                g += 1e-6
+                np.divide(first, g, out=change)
+                change *= rate * (1 - step / (total + 1)) * (1 - 0.99 ** step) ** 0.5 / (1 - 0.9 ** step)
+                self.flat -= change
 
 
 def lanes(documents: list[np.ndarray], start: int, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Windows of documents side by side: (symbols before, first steps, symbols,
     document of each, whether there is one). Each lane holds whole documents, one
-    after the other; the longest are dealt out first, to the emptiest lane."""
-    width = max(1, min(width, len(documents)))
-    heap, own = [(0, k) for k in range(width)], [[] for _ in range(width)]
+    after the other; the longest are dealt out first, to the emptiest lane. Lanes
+    that have ended are left out, the last ones first, so a very long document
+    takes no more memory than its symbols."""
+    if not documents:
+        return
+    heap, own = [(0, k) for k in range(min(width, len(documents)))], [[] for _ in range(min(width, len(documents)))]
     for k in sorted(range(len(documents)), key=lambda k: -len(documents[k])):
         size, lane = heapq.heappop(heap)
         own[lane].append(k)
         heapq.heappush(heap, (size + len(documents[k]), lane))
-    steps = -(-max(size for size, _ in heap) // WINDOW) * WINDOW
-    symbols, owner = np.zeros((width, steps), np.int32), np.full((width, steps), -1, np.int32)
-    before = np.full((width, steps), start, np.int32)
-    for lane, ids in enumerate(own):
-        at = 0
-        for k in ids:
-            n = len(documents[k])
-            symbols[lane, at:at + n], owner[lane, at:at + n] = documents[k], k
-            before[lane, at + 1:at + n] = documents[k][:-1]
-            at += n
-    for t in range(0, steps, WINDOW):
-        part = [np.ascontiguousarray(x[:, t:t + WINDOW].T) for x in (before, symbols, owner)]
-        yield part[0], part[0] == start, part[1], part[2], part[2] >= 0
+    heap.sort(key=lambda x: (-x[0], x[1]))
+    sizes, order = np.array([size for size, _ in heap]), [k for _, lane in heap for k in own[lane]]
+    lengths = np.array([len(documents[k]) for k in order])
+    symbols = np.concatenate([documents[k] for k in order]).astype(np.int32)
+    owner = np.repeat(np.array(order, np.int32), lengths)
+    before = np.append(np.int32(start), symbols[:-1])
+    before[np.cumsum(lengths)[:-1]] = start
+    begins = np.cumsum(sizes) - sizes
+    for t in range(0, int(sizes[0]), WINDOW):
+        left = sizes[sizes > t] - t
+        steps = np.arange(WINDOW)[:, None]
+        used = steps < left
+        at = np.where(used, begins[:len(left)] + t + steps, 0)
+        read = np.where(used, before[at], start)
+        yield read, read == start, np.where(used, symbols[at], 0), np.where(used, owner[at], -1), used
 
 
 @dataclass
@@ -225,10 +258,12 @@ def count_words(docs: DataFrame) -> DataFrame:
     return _texts(docs).mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).filter("n > 0")
 
 
-def fit_language_model(docs: DataFrame, counts: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """``counts`` are those of all of ``docs``. The network starts from the
-    ``sample_documents`` documents whose ids have the smallest hashes, up to a
-    million words of them, and is then trained on all of ``docs``."""
+def fit_language_model(docs: DataFrame, counts: DataFrame, words_at_once: int = WORDS_AT_ONCE,
+                       start_passes: int = 2) -> LanguageModel:
+    """``counts`` are those of all of ``docs``. All documents are dealt by hash into
+    groups of about ``words_at_once`` words, so what is learnt doesn't depend on how
+    ``docs`` is partitioned. The network starts with ``start_passes`` passes over one
+    group and is then trained on all of them."""
     tokens, types = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("n")).first())
     frequent = counts.filter((F.col("n") >= tokens * FREQUENT_SHARE) & (F.col("word") != END_WORD)).toPandas()
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True]).head(int(1 / FREQUENT_SHARE))
@@ -242,60 +277,57 @@ def fit_language_model(docs: DataFrame, counts: DataFrame, sample_documents: int
     network = Network(np.concatenate([[rare, ends], top]).astype(float))
     model = LanguageModel(network, words[order], frequent["n"].to_numpy(np.int64)[order], symbols[order],
                           tokens, types, rare, min((once + 0.5) / (rare + 1), 0.5))
-    chosen = docs.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x.astype(np.uint16).tobytes() for x in _encoded(shared.value, batch.column(1))[0]], pa.binary())],
-                names=["doc_id", "symbols"])
-
-    sample, left = [], SAMPLE_WORDS
-    rows = _texts(docs).join(F.broadcast(chosen), "doc_id").mapInArrow(encode, "doc_id bigint, symbols binary")
-    for row in rows.orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
-        sample.append(np.frombuffer(row["symbols"], np.uint16)[:left].astype(np.int32))
-        left -= len(sample[-1])
-        if left <= 0:
-            break
-    if sample:
-        network.train(sample)
-    for number in range(ROUNDS):
-        part = docs.filter(fold("doc_id", ROUNDS) == number)
-        network.p = averaged_training(part, model, RATE * (1 - number / ROUNDS))
+    groups = max(1, -(-tokens // words_at_once))
+    rounds = min(ROUNDS, groups)
+    parts = training_parts(docs, model, groups, rounds)
+    if start_passes:
+        network.flat = averaged_training(parts.filter("round = 0 and group = 0"), network, START_RATE, start_passes)
+    for number in range(rounds):
+        network.flat = averaged_training(parts.filter(F.col("round") == number), network, RATE * (1 - number / rounds))
     return model
 
 
-def averaged_training(docs: DataFrame, model: LanguageModel, rate: float) -> dict[str, np.ndarray]:
-    """The network's parameters after each task has trained a copy on all of its
-    documents: the mean of the copies, weighted by their words. Documents of more
-    than 8192 words are read in parts of that length, side by side."""
+def training_parts(docs: DataFrame, model: LanguageModel, groups: int, rounds: int) -> DataFrame:
+    """(key, symbols, group, round): the symbols of all documents, two bytes each, written
+    once to the shared folder. Documents of more than 8192 words are cut into parts of
+    that length; each part is dealt to a group by the hash of its document and symbols."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, waiting, size, total = copy.deepcopy(shared.value.network), [], 0, 0
-        for batch in itertools.chain(batches, [None]):
-            if batch is not None and batch.num_rows:
-                for symbols in _encoded(shared.value, batch.column(1))[0]:
-                    waiting.extend(symbols[k:k + PART].astype(np.uint16) for k in range(0, len(symbols), PART))
-                    size += len(symbols)
-            if size >= WORDS_AT_ONCE or batch is None and size:
-                network.train(waiting, 1, rate, LANES if size >= SAMPLE_WORDS else LANES // 4)
-                waiting, size, total = [], 0, total + size
-        if total:
-            flat = np.concatenate([v.ravel() for v in network.p.values()])
-            yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([flat.tobytes()], pa.binary())], names=["words", "parameters"])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found = [], []
+            for doc_id, symbols in zip(batch.column(0).to_pylist(), _encoded(shared.value, batch.column(1))[0]):
+                for k in range(0, len(symbols), PART):
+                    ids.append(doc_id)
+                    found.append(symbols[k:k + PART].astype(np.uint16).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.binary())], names=["doc_id", "symbols"])
+
+    parts = _texts(docs).mapInArrow(encode, "doc_id bigint, symbols binary")
+    parts = parts.select(F.xxhash64("doc_id", "symbols").alias("key"), "symbols")
+    parts = parts.withColumn("group", F.pmod("key", F.lit(groups))).withColumn("round", F.col("group") % rounds)
+    path = f"{work_dir(docs.sparkSession)}/language-model/{uuid.uuid4().hex}"
+    parts.write.partitionBy("round").parquet(path)
+    return docs.sparkSession.read.schema("key bigint, symbols binary, group bigint, round bigint").parquet(path)
+
+
+def averaged_training(parts: DataFrame, network: Network, rate: float, passes: int = 1) -> np.ndarray:
+    """The network's parameters after a copy was trained on each group of ``parts``:
+    the mean of the copies, weighted by their words."""
+    shared = parts.sparkSession.sparkContext.broadcast(network)
+
+    def learn(group: pa.Table) -> pa.Table:
+        own = copy.deepcopy(shared.value)
+        group = group.sort_by([("key", "ascending"), ("symbols", "ascending")])
+        symbols = [np.frombuffer(x, np.uint16) for x in group["symbols"].to_pylist()]
+        own.train(symbols, passes, rate)
+        return pa.table({"words": pa.array([sum(map(len, symbols))]), "parameters": pa.array([own.flat.tobytes()], pa.binary())})
 
     def add(a: tuple, b: tuple) -> tuple:
         return a[0] + b[0], a[1] + b[1]
 
-    copies = _texts(docs).mapInArrow(learn, "words bigint, parameters binary").rdd
+    copies = parts.groupBy("group").applyInArrow(learn, "words bigint, parameters binary").rdd
     words, flat = copies.map(lambda x: (x[0], np.frombuffer(x[1], np.float32) * float(x[0]))).treeAggregate((0, 0.0), add, add, depth=3)
-    if not words:
-        return model.network.p
-    ends = np.cumsum([v.size for v in model.network.p.values()])
-    mean = np.split((flat / words).astype(np.float32), ends[:-1])
-    return {k: x.reshape(v.shape) for (k, v), x in zip(model.network.p.items(), mean)}
+    return (flat / words).astype(np.float32) if words else network.flat
 
 
 def _encoded(model: LanguageModel, column: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
@@ -321,13 +353,11 @@ def score_documents(docs: DataFrame, counts: DataFrame, model: LanguageModel) ->
                 continue
             documents, words, counts, rows = _encoded(own, batch.column(1))
             total = np.zeros(len(documents))
-            state = None
-            for before, fresh, symbols, owner, used in lanes(documents, len(own.network.p["word_bias"]), LANES):
-                state = np.zeros((before.shape[1], HIDDEN), np.float32) if state is None else state
-                states = own.network.run(state, before, fresh)
-                state, at = states[-1], np.flatnonzero(used.ravel())
-                found = own.network.log_likelihood(states.reshape(-1, HIDDEN)[at], symbols.ravel()[at])
-                total += np.bincount(owner.ravel()[at], found, minlength=len(documents))
+            state = np.zeros((HIDDEN, LANES), np.float32)
+            for before, fresh, symbols, owner, used in lanes(documents, own.network.start, LANES):
+                states = own.network.run(state[:, :before.shape[1]], before, fresh)
+                state, found = states[-1], own.network.log_likelihood(states, symbols, used)
+                total += np.bincount(owner[used], found[used], minlength=len(documents))
             total /= np.log(10)
             frequent = counts > 0
             log = np.log10(np.maximum(counts, 1) / max(own.rare_tokens, 1) * (1 - own.unseen))
