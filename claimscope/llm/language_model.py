@@ -32,9 +32,10 @@ CLASS_SIZE = 46
 HIDDEN = 40
 WINDOW = 32
 LANES = 256
-TRAINING_LANES = 128
 ROUNDS = 4
-START_RATE, RATE = 0.01, 0.004
+RATE = 0.004
+# The start: few lanes and a higher rate, for at least this many windows.
+START_LANES, START_RATE, START_WINDOWS = 64, 0.01, 128
 # Words that a copy of the network is trained on in a round, and the most of a document in one lane then.
 WORDS_AT_ONCE = 1 << 20
 PART = 1 << 13
@@ -73,9 +74,9 @@ class Network:
         """States (steps, hidden, lanes) from which each next symbol is predicted.
         ``before`` holds the symbols just read; ``fresh`` marks first steps of documents."""
         p, h = self.views(self.flat), HIDDEN
-        out = np.empty((len(before), h, before.shape[1]), np.float32)
+        out, kept = np.empty((len(before), h, before.shape[1]), np.float32), (~fresh).astype(np.float32)
         for t in range(len(before)):
-            state = state * ~fresh[t]
+            state = state * kept[t]
             a, u = np.ascontiguousarray(p["input"].take(before[t], axis=0).T), p["state"] @ state
             gates = a[:2 * h]
             gates += u[:2 * h]
@@ -146,7 +147,7 @@ class Network:
         flat = np.zeros_like(self.flat)
         grads = self.views(flat)
         self.log_likelihood(states, symbols, used, grads)
-        back = np.zeros_like(state)
+        back, kept = np.zeros_like(state), (~fresh).astype(np.float32)
         inputs = np.empty((3 * h, *before.shape), np.float32)
         for t in range(len(before) - 1, -1, -1):
             old, update, reset, new, u = trace[t]
@@ -159,34 +160,36 @@ class Network:
             inputs[:, t] = inner
             inner[2 * h:] *= reset
             grads["state"] += inner @ old.T
-            back = (d * (1 - update) + weights.T @ inner) * ~fresh[t]
+            back = (d * (1 - update) + weights.T @ inner) * kept[t]
         order = np.argsort(before.ravel().astype(np.uint16), kind="stable")
         read, first = np.unique(before.ravel()[order], return_index=True)
         grads["input"][read] = np.add.reduceat(inputs.reshape(3 * h, -1).take(order, axis=1), first, axis=1).T
         flat /= max(np.count_nonzero(used), 1)
         return flat, states[-1]
 
-    def train(self, documents: list[np.ndarray], passes: int = 1, rate: float = 0.01, width: int = TRAINING_LANES) -> None:
-        """Adam over all windows of the documents, the state carried between them."""
-        first, second, change = (np.zeros_like(self.flat) for _ in range(3))
-        total, step = passes * sum(1 for _ in lanes(documents, self.start, width)), 0
+    def train(self, documents: list[np.ndarray], rate: float, width: int = LANES, least: int = 1) -> None:
+        """Adam over all windows of the documents, the state carried between them: one
+        pass, or as many as it takes to see ``least`` windows."""
+        first, second = np.zeros_like(self.flat), np.zeros_like(self.flat)
+        windows = sum(1 for _ in lanes(documents, self.start, width))
+        passes, step = -(-least // max(windows, 1)), 0
+        total = passes * windows
         for _ in range(passes):
             state = np.zeros((HIDDEN, width), np.float32)
             for before, fresh, symbols, _, used in lanes(documents, self.start, width):
-                g, state = self.slopes(state[:, :before.shape[1]], before, fresh, symbols, used)
+                slopes, state = self.slopes(state[:, :before.shape[1]], before, fresh, symbols, used)
                 step += 1
-                np.clip(g, -0.1, 0.1, out=g)
-                first *= 0.9
-                first += np.multiply(g, 0.1, out=change)
-                g *= g
-                g *= 0.01
-                second *= 0.99
-                second += g
-                np.sqrt(second, out=g)
-                g += 1e-6
-                np.divide(first, g, out=change)
-                change *= rate * (1 - step / (total + 1)) * (1 - 0.99 ** step) ** 0.5 / (1 - 0.9 ** step)
-                self.flat -= change
+                now = rate * (1 - step / (total + 1)) * (1 - 0.99 ** step) ** 0.5 / (1 - 0.9 ** step)
+                # Stretches that fit the processor's cache.
+                for k in range(0, len(slopes), 1 << 14):
+                    part = slice(k, k + (1 << 14))
+                    g, m, v = np.clip(slopes[part], -0.1, 0.1), first[part], second[part]
+                    m *= 0.9
+                    m += 0.1 * g
+                    v *= 0.99
+                    g *= g
+                    v += 0.01 * g
+                    self.flat[part] -= now * m / (np.sqrt(v) + 1e-6)
 
 
 def lanes(documents: list[np.ndarray], start: int, width: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -259,11 +262,11 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def fit_language_model(docs: DataFrame, counts: DataFrame, words_at_once: int = WORDS_AT_ONCE,
-                       start_passes: int = 2) -> LanguageModel:
+                       start_windows: int = START_WINDOWS) -> LanguageModel:
     """``counts`` are those of all of ``docs``. All documents are dealt by hash into
     groups of about ``words_at_once`` words, so what is learnt doesn't depend on how
-    ``docs`` is partitioned. The network starts with ``start_passes`` passes over one
-    group and is then trained on all of them."""
+    ``docs`` is partitioned. The network starts with whole passes over one
+    group, at least ``start_windows`` windows, and is then trained on all of them."""
     tokens, types = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("n")).first())
     frequent = counts.filter((F.col("n") >= tokens * FREQUENT_SHARE) & (F.col("word") != END_WORD)).toPandas()
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True]).head(int(1 / FREQUENT_SHARE))
@@ -280,8 +283,8 @@ def fit_language_model(docs: DataFrame, counts: DataFrame, words_at_once: int =
     groups = max(1, -(-tokens // words_at_once))
     rounds = min(ROUNDS, groups)
     parts = training_parts(docs, model, groups, rounds)
-    if start_passes:
-        network.flat = averaged_training(parts.filter("round = 0 and group = 0"), network, START_RATE, start_passes)
+    if start_windows:
+        network.flat = averaged_training(parts.filter("round = 0 and group = 0"), network, START_RATE, START_LANES, start_windows)
     for number in range(rounds):
         network.flat = averaged_training(parts.filter(F.col("round") == number), network, RATE * (1 - number / rounds))
     return model
@@ -310,7 +313,7 @@ def training_parts(docs: DataFrame, model: LanguageModel, groups: int, rounds: i
     return docs.sparkSession.read.schema("key bigint, symbols binary, group bigint, round bigint").parquet(path)
 
 
-def averaged_training(parts: DataFrame, network: Network, rate: float, passes: int = 1) -> np.ndarray:
+def averaged_training(parts: DataFrame, network: Network, rate: float, width: int = LANES, least: int = 1) -> np.ndarray:
     """The network's parameters after a copy was trained on each group of ``parts``:
     the mean of the copies, weighted by their words."""
     shared = parts.sparkSession.sparkContext.broadcast(network)
@@ -319,7 +322,7 @@ def averaged_training(parts: DataFrame, network: Network, rate: float, passes: i
         own = copy.deepcopy(shared.value)
         group = group.sort_by([("key", "ascending"), ("symbols", "ascending")])
         symbols = [np.frombuffer(x, np.uint16) for x in group["symbols"].to_pylist()]
-        own.train(symbols, passes, rate)
+        own.train(symbols, rate, width, least)
         return pa.table({"words": pa.array([sum(map(len, symbols))]), "parameters": pa.array([own.flat.tobytes()], pa.binary())})
 
     def add(a: tuple, b: tuple) -> tuple:
@@ -364,7 +367,7 @@ def score_documents(docs: DataFrame, counts: DataFrame, model: LanguageModel) ->
             shared_symbol = np.concatenate([d[:-1] for d in documents]) == RARE
             row = np.repeat(np.arange(len(documents)), np.diff(rows))
             total += np.bincount(row, log * (frequent & shared_symbol), minlength=len(documents))
-            base = np.bincount(row, np.log10(counts + 0.1) * frequent, minlength=len(documents))
+            base = np.bincount(row, np.log10(counts + 0.1) * frequent, minlength=len(documents)).astype(float)
             open_words = [np.unique(words[a:b][~frequent[a:b]].view(np.int64), return_counts=True) for a, b in zip(rows[:-1], rows[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.diff(rows) + 1), pa.array(np.bincount(row, frequent, minlength=len(documents)).astype(np.int64)),

@@ -205,11 +205,11 @@ def test_language_model_beats_word_frequencies_on_unseen_documents(spark):
     assert rows["score"].sum() > 0.95 * rows["base_score"].sum()
 
 
-def test_language_model_learns_from_documents_outside_its_first_sample(spark):
-    # Two invented languages again; the first sample is a single document.
+def test_language_model_learns_from_averaged_copies_alone(spark):
+    # Two invented languages again; nothing is learnt before the copies are averaged.
     texts = [" ".join(np.random.default_rng(k).choice(WORDS[:40] if k % 2 else WORDS[40:80], 200)) for k in range(2000)]
     docs = frame(spark, texts).repartition(2, "doc_id")
     counts = language_model.count_words(docs)
-    model = language_model.fit_language_model(docs, counts, sample_documents=1)
+    model = language_model.fit_language_model(docs, counts, words_at_once=200_000, start_windows=0)
     sums = language_model.score_documents(docs.filter("doc_id < 200"), counts, model).agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[0] > 0.92 * sums[1]
