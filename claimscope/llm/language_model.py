@@ -33,7 +33,7 @@ HIDDEN = 40
 WINDOW = 32
 LANES = 256
 ROUNDS = 4
-RATE = 0.004
+TRAINING_LANES, RATE = 128, 0.004
 # The start: few lanes and a higher rate, for at least this many windows.
 START_LANES, START_RATE, START_WINDOWS = 64, 0.01, 128
 # Words that a copy of the network is trained on in a round, and the most of a document in one lane then.
@@ -167,7 +167,7 @@ class Network:
         flat /= max(np.count_nonzero(used), 1)
         return flat, states[-1]
 
-    def train(self, documents: list[np.ndarray], rate: float, width: int = LANES, least: int = 1) -> None:
+    def train(self, documents: list[np.ndarray], rate: float, width: int = TRAINING_LANES, least: int = 1) -> None:
         """Adam over all windows of the documents, the state carried between them: one
         pass, or as many as it takes to see ``least`` windows."""
         first, second = np.zeros_like(self.flat), np.zeros_like(self.flat)
@@ -313,7 +313,7 @@ def training_parts(docs: DataFrame, model: LanguageModel, groups: int, rounds: i
     return docs.sparkSession.read.schema("key bigint, symbols binary, group bigint, round bigint").parquet(path)
 
 
-def averaged_training(parts: DataFrame, network: Network, rate: float, width: int = LANES, least: int = 1) -> np.ndarray:
+def averaged_training(parts: DataFrame, network: Network, rate: float, width: int = TRAINING_LANES, least: int = 1) -> np.ndarray:
     """The network's parameters after a copy was trained on each group of ``parts``:
     the mean of the copies, weighted by their words."""
     shared = parts.sparkSession.sparkContext.broadcast(network)
