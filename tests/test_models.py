@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +56,30 @@ def test_forest_is_independent_of_partitioning(spark):
     assert a.sort_values(key).reset_index(drop=True).equals(b.sort_values(key).reset_index(drop=True))
 
 
+def test_scores_are_those_of_a_plain_walk_and_need_little_memory():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(10_000, 4))
+    x[:, 1] = x[:, 1] > 0
+    nodes = pd.concat([iso.grow_tree(x[t * 40:t * 40 + 64], t, 1, 6) for t in range(200)])
+    forest = iso.IsolationForestModel(list("abcd"), 64, nodes).arrays()
+    tracemalloc.start()
+    got = iso.score_batch(x, forest)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # One number for each row and tree would be 16 MB.
+    assert peak < 4_000_000
+
+    trees = [{n.node_id: n for n in tree.itertuples()} for _, tree in nodes.groupby("tree_id")]
+    for row in range(0, len(x), 500):
+        lengths = []
+        for tree in trees:
+            node = tree[0]
+            while node.feature >= 0:
+                node = tree[node.left if x[row, node.feature] < node.threshold else node.right]
+            lengths.append(node.depth + float(iso.average_path_length(float(node.size))))
+        assert got[row] == pytest.approx(2 ** (-np.mean(lengths) / float(iso.average_path_length(64.0))))
+
+
 def test_one_row_batch_has_no_anomaly_score(spark):
     df = _points(spark, n=1, outliers=0)
     model = iso.fit_isolation_forest(df, ["a", "b", "c"], trees=5, sample=256)
