@@ -80,6 +80,15 @@ def test_scores_are_those_of_a_plain_walk_and_need_little_memory():
         assert got[row] == pytest.approx(2 ** (-np.mean(lengths) / float(iso.average_path_length(64.0))))
 
 
+def test_training_partitions_hold_a_bounded_number_of_claims(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(scoring, "TRAINING_PARTITION", 50)
+    monkeypatch.setattr(clf, "fit_fraud_classifier", lambda train, *_, **__: sizes.extend(train.rdd.glom().map(len).collect()))
+    z = spark.range(3000).selectExpr("concat('K', id) as claim_id", "id % 5 = 0 as is_fraud").coalesce(1)
+    scoring.fit_classifier(z, features.LabelSplit.fit(z))
+    assert sum(sizes) == 2400 and max(sizes) <= 60
+
+
 def test_one_row_batch_has_no_anomaly_score(spark):
     df = _points(spark, n=1, outliers=0)
     model = iso.fit_isolation_forest(df, ["a", "b", "c"], trees=5, sample=256)
