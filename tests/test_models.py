@@ -89,6 +89,12 @@ def test_training_partitions_hold_a_bounded_number_of_claims(spark, monkeypatch)
     assert sum(sizes) == 2400 and max(sizes) <= 60
 
 
+def test_stored_rows_are_read_by_column(spark):
+    rows = sinks.stored(spark.range(5).selectExpr("id", "id * 2 as twice", "cast(null as string) as none"))
+    assert sorted(map(tuple, rows.collect())) == [(i, 2 * i, None) for i in range(5)]
+    assert "ReadSchema: struct<twice:bigint>" in rows.select("twice")._jdf.queryExecution().toString()
+
+
 def test_one_row_batch_has_no_anomaly_score(spark):
     df = _points(spark, n=1, outliers=0)
     model = iso.fit_isolation_forest(df, ["a", "b", "c"], trees=5, sample=256)
