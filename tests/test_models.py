@@ -95,6 +95,14 @@ def test_stored_rows_are_read_by_column(spark):
     assert "ReadSchema: struct<twice:bigint>" in rows.select("twice")._jdf.queryExecution().toString()
 
 
+def test_scoring_leaves_nothing_in_the_executors_memory(spark):
+    df = _points(spark, n=40)
+    model = iso.fit_isolation_forest(df, ["a", "b", "c"], trees=3, sample=16)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert iso.anomaly_scores(spark, df, model).count() == 40
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
 def test_one_row_batch_has_no_anomaly_score(spark):
     df = _points(spark, n=1, outliers=0)
     model = iso.fit_isolation_forest(df, ["a", "b", "c"], trees=5, sample=256)
