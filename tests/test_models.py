@@ -260,3 +260,12 @@ def test_backtest_learns_only_from_earlier_claims(spark, scratch):
     assert [r[:3] for r in found[0]] == [("2023H2", 84, 78), ("2024H1", 162, 78)]
     assert found[0][0] == found[1][0] and found[0][1] != found[1][1]
     assert found[0][0][4] > 0.9 and found[0][1][4] > 0.9
+
+
+def test_fitting_stores_only_columns_that_the_models_read(spark, monkeypatch):
+    stored, materialize = [], sinks.materialize
+    monkeypatch.setattr(sinks, "materialize", lambda df: stored.append(set(df.columns)) or materialize(df))
+    cur = claims(spark, *[{"claim_id": cid(i), "claim_amount": 100.0 + i} for i in range(20)])
+    models, z, _ = scoring.fit_models(spark, cur, use_labels=False, trees=2, sample=8)
+    assert stored and not stored[0] & {"customer_id", "adjuster_id", "payout_amount", "deductible", "claim_date"}
+    assert set(features.FEATURES) <= set(z.columns) and z.count() == 20
