@@ -52,9 +52,8 @@ class Network:
     def __init__(self, frequency: np.ndarray, seed: int = 3):
         rng = np.random.default_rng(seed)
         n = len(frequency)
-        self.bounds = np.arange(0, n + CLASS_SIZE, CLASS_SIZE).clip(max=n)
         share = (frequency + 0.5) / (frequency + 0.5).sum()
-        in_class = np.add.reduceat(share, self.bounds[:-1])
+        in_class = np.add.reduceat(share, np.arange(0, n, CLASS_SIZE))
         values = {
             "input": rng.normal(0, 0.1, (n + 1, 3 * HIDDEN)),
             "state": rng.normal(0, HIDDEN ** -0.5, (3 * HIDDEN, HIDDEN)),
@@ -62,13 +61,13 @@ class Network:
             "word": np.zeros((n, HIDDEN)), "word_bias": np.log(share),
         }
         self.start = n
-        self.shapes = {k: v.shape for k, v in values.items()}
+        ends = np.cumsum([v.size for v in values.values()]).tolist()
+        self.places = {k: (slice(end - v.size, end), v.shape) for (k, v), end in zip(values.items(), ends)}
         self.flat = np.concatenate([v.ravel() for v in values.values()]).astype(np.float32)
 
     def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """The parameters, or their slopes, by name; they share the memory of ``flat``."""
-        ends = np.cumsum([int(np.prod(shape)) for shape in self.shapes.values()])
-        return {k: x.reshape(shape) for (k, shape), x in zip(self.shapes.items(), np.split(flat, ends[:-1]))}
+        return {k: flat[place].reshape(shape) for k, (place, shape) in self.places.items()}
 
     def run(self, state: np.ndarray, before: np.ndarray, fresh: np.ndarray, trace: list | None = None) -> np.ndarray:
         """States (steps, hidden, lanes) from which each next symbol is predicted.
@@ -95,41 +94,53 @@ class Network:
     def log_likelihood(self, states: np.ndarray, symbols: np.ndarray, used: np.ndarray,
                        grads: dict | None = None) -> np.ndarray:
         """Natural log-probability of each symbol, 0 where ``used`` is false. ``grads``
-        is filled with the slopes of their negated sum, "states" among them."""
+        is filled with the slopes of their negated sum, "states" among them.
+
+        Predictions are sorted by class, so each class multiplies one run of them by its
+        words; all other steps take all classes at once. Biases are weights of a last 1."""
         p = self.views(self.flat)
         at = np.flatnonzero(used.ravel())
         at = at[np.argsort((symbols.ravel()[at] // CLASS_SIZE).astype(np.uint16), kind="stable")]
         target = symbols.ravel()[at]
         own = target // CLASS_SIZE
-        x = states.transpose(0, 2, 1).reshape(-1, HIDDEN).take(at, axis=0)
-
-        def softmax(x: np.ndarray, weights: np.ndarray, bias: np.ndarray, target: np.ndarray):
-            logits = weights @ x.T
-            logits += bias[:, None]
+        x = np.ones((len(at), HIDDEN + 1), np.float32)
+        x[:, :HIDDEN] = states.transpose(0, 2, 1).reshape(-1, HIDDEN).take(at, axis=0)
+        classes = np.column_stack([p["class"], p["class_bias"]])
+        # Places behind the last word get no share.
+        words = np.zeros((len(classes) * CLASS_SIZE, HIDDEN + 1), np.float32)
+        words[:, HIDDEN] = -1e30
+        words[:self.start, :HIDDEN], words[:self.start, HIDDEN] = p["word"], p["word_bias"]
+        words = words.reshape(len(classes), CLASS_SIZE, HIDDEN + 1)
+        runs = class_runs(own, len(classes))
+        lane = np.arange(len(at))
+
+        def softmax(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
+            """Log-probability of each target; ``logits`` become the slopes."""
             logits -= logits.max(axis=0)
-            lane = np.arange(len(x))
             found = logits[target, lane]
-            e = np.exp(logits, out=logits)
-            total = e.sum(axis=0)
+            total = np.exp(logits, out=logits).sum(axis=0)
             if grads is not None:
-                e /= total
-                e[target, lane] -= 1
-            return found - np.log(total), e
-
-        found, slope = softmax(x, p["class"], p["class_bias"], own)
+                logits /= total
+                logits[target, lane] -= 1
+            return found - np.log(total)
+
+        slope = classes @ x.T
+        found = softmax(slope, own)
+        inside = np.empty((CLASS_SIZE, len(at)), np.float32)
+        for k, rows in runs:
+            np.matmul(words[k], x[rows].T, out=inside[:, rows])
+        found += softmax(inside, target - own * CLASS_SIZE)
         if grads is not None:
-            grads["class"][:], grads["class_bias"][:] = slope @ x, slope.sum(axis=1)
+            each = slope @ x
+            grads["class"][:], grads["class_bias"][:] = each[:, :HIDDEN], each[:, HIDDEN]
             down = np.zeros((len(x) + 1, HIDDEN), np.float32)
-            down[:-1] = slope.T @ p["class"]
-        cuts = np.searchsorted(own, np.arange(len(self.bounds)))
-        for k in np.flatnonzero(np.diff(cuts)):
-            rows, words = slice(cuts[k], cuts[k + 1]), slice(self.bounds[k], self.bounds[k + 1])
-            inside, slope = softmax(x[rows], p["word"][words], p["word_bias"][words], target[rows] - words.start)
-            found[rows] += inside
-            if grads is not None:
-                grads["word"][words], grads["word_bias"][words] = slope @ x[rows], slope.sum(axis=1)
-                down[rows] += slope.T @ p["word"][words]
-        if grads is not None:
+            np.matmul(slope.T, p["class"], out=down[:-1])
+            each = np.zeros_like(words)
+            for k, rows in runs:
+                np.matmul(inside[:, rows], x[rows], out=each[k])
+                down[rows] += inside[:, rows].T @ words[k, :, :HIDDEN]
+            each = each.reshape(-1, HIDDEN + 1)[:self.start]
+            grads["word"][:], grads["word_bias"][:] = each[:, :HIDDEN], each[:, HIDDEN]
             place = np.full(used.size, len(x))
             place[at] = np.arange(len(x))
             grads["states"] = down.take(place, axis=0).reshape(*used.shape, HIDDEN).transpose(0, 2, 1)
@@ -148,22 +159,29 @@ class Network:
         grads = self.views(flat)
         self.log_likelihood(states, symbols, used, grads)
         back, kept = np.zeros_like(state), (~fresh).astype(np.float32)
-        inputs = np.empty((3 * h, *before.shape), np.float32)
+        inputs = np.empty((*before.shape, 3 * h), np.float32)
         for t in range(len(before) - 1, -1, -1):
             old, update, reset, new, u = trace[t]
             d = grads["states"][t] + back
+            d_update = d * update
+            d_new = d_update * (1 - new * new)
             inner = np.empty((3 * h, before.shape[1]), np.float32)
-            d_new = d * update * (1 - new * new)
-            inner[:h] = d * (new - old) * update * (1 - update)
-            inner[h:2 * h] = d_new * u * reset * (1 - reset)
-            inner[2 * h:] = d_new
-            inputs[:, t] = inner
-            inner[2 * h:] *= reset
+            np.multiply(d_update * (new - old), 1 - update, out=inner[:h])
+            d_reset = np.multiply(d_new, reset, out=inner[2 * h:])
+            np.multiply(d_reset * u, 1 - reset, out=inner[h:2 * h])
+            inputs[t, :, :2 * h], inputs[t, :, 2 * h:] = inner[:2 * h].T, d_new.T
             grads["state"] += inner @ old.T
-            back = (d * (1 - update) + weights.T @ inner) * kept[t]
+            d -= d_update
+            d += weights.T @ inner
+            back = np.multiply(d, kept[t], out=d)
+        # The sum over all steps that read a symbol, a product with a 0/1 matrix for each run of symbols.
         order = np.argsort(before.ravel().astype(np.uint16), kind="stable")
-        read, first = np.unique(before.ravel()[order], return_index=True)
-        grads["input"][read] = np.add.reduceat(inputs.reshape(3 * h, -1).take(order, axis=1), first, axis=1).T
+        read, rows = before.ravel()[order], inputs.reshape(-1, 3 * h).take(order, axis=0)
+        chosen = np.zeros((CLASS_SIZE, len(read)), np.float32)
+        chosen[read % CLASS_SIZE, np.arange(len(read))] = 1
+        for k, run in class_runs(read // CLASS_SIZE, self.start // CLASS_SIZE + 1):
+            part = grads["input"][k * CLASS_SIZE:(k + 1) * CLASS_SIZE]
+            np.matmul(chosen[:len(part), run], rows[run], out=part)
         flat /= max(np.count_nonzero(used), 1)
         return flat, states[-1]
 
@@ -171,7 +189,7 @@ class Network:
         """Adam over all windows of the documents, the state carried between them: one
         pass, or as many as it takes to see ``least`` windows."""
         first, second = np.zeros_like(self.flat), np.zeros_like(self.flat)
-        windows = sum(1 for _ in lanes(documents, self.start, width))
+        windows = -(-int(dealt(documents, width)[0].max(initial=0)) // WINDOW)
         passes, step = -(-least // max(windows, 1)), 0
         total = passes * windows
         for _ in range(passes):
@@ -184,29 +202,45 @@ class Network:
                 for k in range(0, len(slopes), 1 << 14):
                     part = slice(k, k + (1 << 14))
                     g, m, v = np.clip(slopes[part], -0.1, 0.1), first[part], second[part]
+                    # Ten times the mean slope, a hundred times the mean square: the factors cancel.
                     m *= 0.9
-                    m += 0.1 * g
+                    m += g
                     v *= 0.99
                     g *= g
-                    v += 0.01 * g
-                    self.flat[part] -= now * m / (np.sqrt(v) + 1e-6)
+                    v += g
+                    np.sqrt(v, out=g)
+                    g += 1e-5
+                    np.divide(m, g, out=g)
+                    g *= now
+                    self.flat[part] -= g
 
 
-def lanes(documents: list[np.ndarray], start: int, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Windows of documents side by side: (symbols before, first steps, symbols,
-    document of each, whether there is one). Each lane holds whole documents, one
-    after the other; the longest are dealt out first, to the emptiest lane. Lanes
-    that have ended are left out, the last ones first, so a very long document
-    takes no more memory than its symbols."""
-    if not documents:
-        return
+def class_runs(own: np.ndarray, classes: int) -> list[tuple[int, slice]]:
+    """Each class that occurs in ``own``, which is sorted, and where it stands."""
+    cuts = np.searchsorted(own, np.arange(classes + 1)).tolist()
+    return [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+
+
+def dealt(documents: list[np.ndarray], width: int) -> tuple[np.ndarray, list[int]]:
+    """(words of each lane, from the longest, and the documents of all lanes in order):
+    the longest documents are dealt out first, to the emptiest lane."""
     heap, own = [(0, k) for k in range(min(width, len(documents)))], [[] for _ in range(min(width, len(documents)))]
     for k in sorted(range(len(documents)), key=lambda k: -len(documents[k])):
         size, lane = heapq.heappop(heap)
         own[lane].append(k)
         heapq.heappush(heap, (size + len(documents[k]), lane))
     heap.sort(key=lambda x: (-x[0], x[1]))
-    sizes, order = np.array([size for size, _ in heap]), [k for _, lane in heap for k in own[lane]]
+    return np.array([size for size, _ in heap], np.int64), [k for _, lane in heap for k in own[lane]]
+
+
+def lanes(documents: list[np.ndarray], start: int, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Windows of documents side by side: (symbols before, first steps, symbols,
+    document of each, whether there is one). Each lane holds whole documents, one
+    after the other. Lanes that have ended are left out, the last ones first, so a
+    very long document takes no more memory than its symbols."""
+    if not documents:
+        return
+    sizes, order = dealt(documents, width)
     lengths = np.array([len(documents[k]) for k in order])
     symbols = np.concatenate([documents[k] for k in order]).astype(np.int32)
     owner = np.repeat(np.array(order, np.int32), lengths)
@@ -237,13 +271,26 @@ class LanguageModel:
     rare_tokens: int
     unseen: float
 
+    def __post_init__(self):
+        # A last entry behind all words, and where the words of each first bits begin: eight
+        # such places a word, so that nearly every word stands at the first one looked at.
+        self.shift = np.uint64(61 - len(self.words).bit_length())
+        begins = np.arange(1 << (64 - int(self.shift)), dtype=np.uint64) << self.shift
+        self.begins = np.searchsorted(self.words, begins).astype(np.int32)
+        self.table = (np.append(self.words, np.uint64(2**64 - 1)), np.append(self.counts, 0), np.append(self.symbols, RARE))
+
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(count, symbol) of each word; the count is 0 unless it is frequent."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64), np.full(len(words), RARE)
-        slot = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        found = self.words[slot] == words
-        return np.where(found, self.counts[slot], 0), np.where(found, self.symbols[slot], RARE)
+        known, counts, symbols = self.table
+        slot = self.begins.take((words >> self.shift).view(np.int64)).astype(np.int64)
+        found = known.take(slot)
+        later = np.flatnonzero(found < words)
+        while len(later):
+            slot[later] += 1
+            found[later] = known[slot[later]]
+            later = later[found[later] < words[later]]
+        slot[found != words] = len(known) - 1
+        return counts.take(slot), symbols.take(slot)
 
 
 def _texts(docs: DataFrame) -> DataFrame:

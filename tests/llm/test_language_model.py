@@ -71,3 +71,43 @@ def test_windows_hold_every_symbol_once_and_long_documents_take_little_memory():
     tracemalloc.stop()
     assert all((np.concatenate(found[k]) == d).all() for k, d in enumerate(documents))
     assert peak < 100 << 20
+
+
+def test_slopes_are_those_of_the_likelihood():
+    rng = np.random.default_rng(2)
+    network = language_model.Network(rng.integers(1, 90, 100).astype(float))
+    network.flat += rng.normal(0, 0.1, len(network.flat)).astype(np.float32)
+    documents = [rng.integers(0, 100, n).astype(np.uint16) for n in (5, 20, 31, 9, 12)]
+    before, fresh, symbols, _, used = next(language_model.lanes(documents, network.start, 3))
+    state = np.zeros((language_model.HIDDEN, 3), np.float32)
+    slopes, _ = network.slopes(state, before, fresh, symbols, used)
+    start = network.flat
+    for name, (place, _) in network.places.items():
+        along, found = np.zeros_like(start), []
+        along[place] = np.sign(slopes[place])
+        for step in (1e-3, -1e-3):
+            network.flat = start + np.float32(step) * along
+            found.append(network.log_likelihood(network.run(state, before, fresh), symbols, used).sum(dtype=float) / used.sum())
+        assert (found[1] - found[0]) / 2e-3 == pytest.approx(np.abs(slopes[place]).sum(), rel=0.02), name
+
+
+def test_training_lays_windows_out_once_a_pass(monkeypatch):
+    passes, lanes = [], language_model.lanes
+    monkeypatch.setattr(language_model, "lanes", lambda *a: passes.append(1) or lanes(*a))
+    network = language_model.Network(np.ones(10))
+    network.train([np.arange(10, dtype=np.uint16)] * 3, 0.01, least=4)
+    assert len(passes) == 4
+
+
+def test_only_frequent_words_are_found():
+    rng = np.random.default_rng(4)
+    words = np.unique(np.append(rng.integers(0, 2**64, 3000, dtype=np.uint64), np.arange(2**63, 2**63 + 40, dtype=np.uint64)))
+    known = words[::2]
+    for own in (known, known[:1], known[:0]):
+        n = np.arange(1, len(own) + 1)
+        model = language_model.LanguageModel(None, own, n, n + 1, 1, 1, 1, 0.5)
+        place = {w: k for k, w in zip(n.tolist(), own.tolist())}
+        asked = np.append(words, np.array([0, 2**64 - 1], np.uint64))
+        counts, symbols = model.look_up(asked)
+        assert counts.tolist() == [place.get(w, 0) for w in asked.tolist()]
+        assert symbols.tolist() == [place[w] + 1 if w in place else language_model.RARE for w in asked.tolist()]
