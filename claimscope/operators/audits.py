audit_payouts: stop joining claims to themselves

Symptom: The audit shuffled about three times as much data as it read.
Evidence: Over 76 MB of tables with 1.03 million claim rows it wrote and read 224 MB of shuffle data: 106 MB for whole claims when only seven columns are used, and most of the rest for joins of approved claims to their own capped amounts and payouts.
Fix: Only the columns that are used are kept. Capping and settling can hand on further columns, so their results need no join back by claim id.
Effect: at 1 GB of input CPU 549 -> 394 s, shuffle 2.32 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.43 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 302 -> 203 MB; at 6 GB of input CPU 2056 -> 1429 s, shuffle 14.11 -> 8.13 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.58 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 575 -> 608 MB; with hot keys, at 1 GB of input CPU 509 -> 408 s, shuffle 2.24 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.42 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -117,15 +117,20 @@ def audit_payouts(cl: DataFrame, policies: DataFrame, cu: DataFrame, terms: Data
 
     Coverage is looked up once for each customer, policy type and day, so neither many
     claims of one account nor overlapping terms multiply rows."""
-    approved = settled(dedupe_claims(cl).filter("claim_status = 'Approved' and claim_amount is not null and payout_amount is not null"))
     day = ["customer_id", "policy_type", "claim_date"]
+    approved = settled(
+        dedupe_claims(cl)
+        .filter("claim_id is not null and claim_status = 'Approved' and claim_amount is not null and payout_amount is not null")
+        .select("claim_id", "loaded_at", *day, "claim_amount", F.col("payout_amount").alias("paid")))
     days, held = approved.select(*day).distinct(), policies.select("customer_id", "policy_type", "term_start", "term_end")
     in_force = [days["customer_id"] == held["customer_id"], days["policy_type"] == held["policy_type"],
                 days["claim_date"] >= held["term_start"], days["claim_date"] < held["term_end"]]
     covered = days.join(held, in_force, "left_semi").withColumn("covered", F.lit(True))
-    capped = cap_amounts(approved, terms).select("claim_id", F.col("capped_amount").alias("claim_amount"))
-    due = settle_claims(approved.drop("claim_amount").join(capped, "claim_id"), cu, terms).select("claim_id", F.col("payout_amount").alias("full"))
-    rows = approved.join(covered, day, "left").join(due, "claim_id").select(
-        "claim_id", "customer_id", F.col("covered").isNotNull().alias("in_force"), "payout_amount",
+    # Each step hands on what the next ones read, so claims are never joined to themselves.
+    capped = cap_amounts(approved, terms, carry=("customer_id", "claim_date", "paid"))
+    capped = capped.drop("claim_amount").withColumnRenamed("capped_amount", "claim_amount")
+    due = settle_claims(capped, cu, terms, carry=(*day, "paid")).withColumnRenamed("payout_amount", "full")
+    rows = due.join(covered, day, "left").select(
+        "claim_id", "customer_id", F.col("covered").isNotNull().alias("in_force"), F.col("paid").alias("payout_amount"),
         F.when(F.col("covered"), F.col("full")).otherwise(0.0).alias("due"))
     return rows.withColumn("overpaid", F.round(F.col("payout_amount") - F.col("due"), 2)).filter("overpaid <> 0")

@@ -77,12 +77,12 @@ def enrich_claims(cl: DataFrame, cu: DataFrame) -> DataFrame:
     )
 
 
-def cap_amounts(cl: DataFrame, terms: DataFrame) -> DataFrame:
+def cap_amounts(cl: DataFrame, terms: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cap each amount at its policy type's limit; a type without a limit, or a
-    missing amount, keeps its value."""
+    missing amount, keeps its value. The ``carry`` columns come along."""
     limits = F.broadcast(terms.groupBy("policy_type").agg(F.min("amount_cap").alias("_cap")))
     return (
-        cl.select("claim_id", "loaded_at", "policy_type", "claim_amount")
+        cl.select("claim_id", "loaded_at", "policy_type", "claim_amount", *carry)
         .join(limits, "policy_type", "left")
         .select(
             "claim_id",
@@ -92,6 +92,7 @@ def cap_amounts(cl: DataFrame, terms: DataFrame) -> DataFrame:
             F.when(F.col("_cap").isNull() | F.col("claim_amount").isNull(), F.col("claim_amount"))
             .otherwise(F.least("claim_amount", "_cap"))
             .alias("capped_amount"),
+            *carry,
         )
     )
 
@@ -101,15 +102,15 @@ DEFAULT_DEDUCTIBLE = 500
 
 
 def settle_claims(cl: DataFrame, cu: DataFrame, terms: DataFrame,
-                  default_deductible: int = DEFAULT_DEDUCTIBLE) -> DataFrame:
+                  default_deductible: int = DEFAULT_DEDUCTIBLE, carry: tuple[str, ...] = ()) -> DataFrame:
     """Recompute the deductible from policy type and the customer's tier, and
     the payout max(0, amount - deductible) to cents, halves away from zero.
-    Status is ignored, as in the claims system."""
+    Status is ignored, as in the claims system. The ``carry`` columns come along."""
     tiers = cu.select("customer_id", "premium_tier")
     schedule = F.broadcast(
         terms.groupBy("policy_type", "premium_tier").agg(F.min("deductible").alias("_deductible"))
     )
-    facts = cl.select("claim_id", "loaded_at", "customer_id", "policy_type", "claim_amount")
+    facts = cl.select(*dict.fromkeys(["claim_id", "loaded_at", "customer_id", "policy_type", "claim_amount", *carry]))
     joined = lookup_join(facts, tiers, "customer_id", "left").join(schedule, ["policy_type", "premium_tier"], "left")
     deductible = F.coalesce(F.col("_deductible"), F.lit(default_deductible)).cast("int")
     amount = F.col("claim_amount")
@@ -120,6 +121,7 @@ def settle_claims(cl: DataFrame, cu: DataFrame, terms: DataFrame,
         "premium_tier",
         deductible.alias("deductible"),
         payout.alias("payout_amount"),
+        *carry,
     )
 
 
